@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -23,7 +24,7 @@ def fold_key_text(value: str | None) -> str | None:
     return stripped.rstrip(" ")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _fold_key_udf(values: pd.Series) -> pd.Series:
     return values.map(fold_key_text, na_action="ignore")
 

@@ -172,12 +172,12 @@ def normalize_valuations_job(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the four tables over a view named
 # listing_feed, with the default run clock. Cents come from the double's
 # shortest decimal text, rounded half away from zero.
-def _sql_cents(col: str, precision: int) -> str:
+def sql_cents(col: str, precision: int) -> str:
     exact = f"CAST(CAST({col} AS VARCHAR) AS DECIMAL(38,10))"
     return f"TRY_CAST(round({exact}, 2) AS DECIMAL({precision},2))"
 
 
-def _sql_int_above(col: str, floor: int) -> str:
+def sql_int_above(col: str, floor: int) -> str:
     return f"(CASE WHEN {col} > {floor} THEN TRY_CAST(trunc({col}) AS INTEGER) END)"
 
 
@@ -195,10 +195,10 @@ first_rows AS (
   FROM clean)
 SELECT CAST(row_number() OVER (ORDER BY source_line) AS BIGINT) AS id,
   property_title AS property_id, address,
-  {_sql_int_above('year_built', 1800)} AS year_built, city, state, zip AS zip_code,
-  property_type, {_sql_int_above('bed', 0)} AS bedrooms,
-  {_sql_int_above('bath', 0)} AS bathrooms, {_sql_int_above('sqft_total', 0)} AS sqft_total,
-  {_sql_int_above('sqft_basement', 0)} AS sqft_basement, parking,
+  {sql_int_above('year_built', 1800)} AS year_built, city, state, zip AS zip_code,
+  property_type, {sql_int_above('bed', 0)} AS bedrooms,
+  {sql_int_above('bath', 0)} AS bathrooms, {sql_int_above('sqft_total', 0)} AS sqft_total,
+  {sql_int_above('sqft_basement', 0)} AS sqft_basement, parking,
   CAST(NULL AS VARCHAR) AS pool, CAST(NULL AS VARCHAR) AS commercial,
   {_SQL_LOADED_AT} AS created_at
 FROM first_rows WHERE rn = 1
@@ -207,7 +207,7 @@ FROM first_rows WHERE rn = 1
 NORMALIZE_HOA_DETAILS_SQL = f"""
 WITH clean AS ({CLEAN_FEED_SQL})
 SELECT CAST(row_number() OVER (ORDER BY source_line) AS BIGINT) AS id,
-  property_title AS property_id, {_sql_cents('hoa', 10)} AS dues,
+  property_title AS property_id, {sql_cents('hoa', 10)} AS dues,
   coalesce(hoa_flag, '{DEFAULT_HOA_FREQUENCY}') AS frequency, {_SQL_LOADED_AT} AS created_at
 FROM clean WHERE hoa > 0
 """
@@ -216,8 +216,8 @@ NORMALIZE_REHAB_ESTIMATES_SQL = f"""
 WITH clean AS ({CLEAN_FEED_SQL})
 SELECT CAST(row_number() OVER (ORDER BY source_line) AS BIGINT) AS id,
   property_title AS property_id,
-  CASE WHEN underwriting_rehab > 0 THEN {_sql_cents('underwriting_rehab', 12)} END AS estimate_amount,
-  CASE WHEN rehab_calculation > 0 THEN {_sql_cents('rehab_calculation', 12)} END AS calculation_amount,
+  CASE WHEN underwriting_rehab > 0 THEN {sql_cents('underwriting_rehab', 12)} END AS estimate_amount,
+  CASE WHEN rehab_calculation > 0 THEN {sql_cents('rehab_calculation', 12)} END AS calculation_amount,
   'Underwriting: $' || {_sql_money('underwriting_rehab')} || ', Calculation: $'
     || {_sql_money('rehab_calculation')} AS scope,
   {_SQL_LOADED_AT} AS created_at
@@ -234,7 +234,7 @@ NORMALIZE_VALUATIONS_SQL = f"""
 WITH clean AS ({CLEAN_FEED_SQL}),
 long AS ({_SQL_LONG_VALUES})
 SELECT CAST(row_number() OVER (ORDER BY label_order, source_line) AS BIGINT) AS id,
-  property_title AS property_id, valuation_type, {_sql_cents('value', 12)} AS estimated_value,
+  property_title AS property_id, valuation_type, {sql_cents('value', 12)} AS estimated_value,
   source, {_SQL_AS_OF} AS valuation_date, {_SQL_LOADED_AT} AS created_at
 FROM long WHERE value > 0
 """
