@@ -84,22 +84,22 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-_SQL_TOKENS = ", ".join(_sql_text(t) for t in NULL_TOKENS)
-_SQL_WS = r"[\x{09}-\x{0D}\x{85}\p{Z}]"
+SQL_TOKENS = ", ".join(_sql_text(t) for t in NULL_TOKENS)
+SQL_WHITE_SPACE = r"[\x{09}-\x{0D}\x{85}\p{Z}]"
 
 
-def _sql_untokened(col: str) -> str:
-    return f"(CASE WHEN {col} IN ({_SQL_TOKENS}) THEN NULL ELSE {col} END)"
+def sql_untokened(col: str) -> str:
+    return f"(CASE WHEN {col} IN ({SQL_TOKENS}) THEN NULL ELSE {col} END)"
 
 
 def _sql_number(col: str) -> str:
-    core = f"regexp_extract({_sql_untokened(col)}, '^{_SQL_WS}*({NUMBER_CORE}){_SQL_WS}*$', 1)"
+    core = f"regexp_extract({sql_untokened(col)}, '^{SQL_WHITE_SPACE}*({NUMBER_CORE}){SQL_WHITE_SPACE}*$', 1)"
     value = f"TRY_CAST(NULLIF({core}, '') AS DOUBLE)"
     return f"(CASE WHEN isinf({value}) THEN NULL ELSE {value} END)"
 
 
 def _sql_trimmed(col: str) -> str:
-    stripped = f"regexp_replace({_sql_untokened(col)}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+    stripped = f"regexp_replace({sql_untokened(col)}, '^{SQL_WHITE_SPACE}+|{SQL_WHITE_SPACE}+$', '', 'g')"
     return f"(CASE WHEN {stripped} IN ('nan', 'NaN', 'None', '') THEN NULL ELSE {stripped} END)"
 
 
@@ -108,15 +108,15 @@ def _sql_cleaned(col: str) -> str:
         return f"{_sql_number(col)} AS {col}"
     if col in TRIMMED_COLUMNS:
         return f"{_sql_trimmed(col)} AS {col}"
-    return f"{_sql_untokened(col)} AS {col}"
+    return f"{sql_untokened(col)} AS {col}"
 
 
 CLEAN_FEED_SQL = (
     "SELECT source_line, batch_name, captured_at, "
     + ", ".join(_sql_cleaned(c) for c in FEED_TEXT_COLUMNS)
     + " FROM listing_feed WHERE "
-    + f"{_sql_untokened('property_title')} IS NOT NULL "
-    + f"AND {_sql_untokened('property_title')} <> 'nan'"
+    + f"{sql_untokened('property_title')} IS NOT NULL "
+    + f"AND {sql_untokened('property_title')} <> 'nan'"
 )
 
 CLEAN_LISTINGS_SQL = (

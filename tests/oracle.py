@@ -7,7 +7,6 @@ import decimal
 import glob
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -26,24 +25,32 @@ def _norm(value):
     if value is None:
         return None
     if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.9g}")
+        return "nan" if math.isnan(value) else value
     if isinstance(value, decimal.Decimal):
-        return float(f"{float(value):.12g}") if value == value else "nan"
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, int):
-        return value
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
+        return value.normalize() if value.is_finite() else str(value)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return value
 
 
-def normalize_rows(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+def _split(row):
+    """(exact part, float part) of a normalized row."""
+    exact = tuple(v if not isinstance(v, float) else "<f>" for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _grouped(rows):
+    groups: dict = {}
+    for row in rows:
+        exact, floats = _split(tuple(_norm(v) for v in row))
+        groups.setdefault(exact, []).append(floats)
+    return {k: sorted(v) for k, v in groups.items()}
+
+
+def _close(a, b) -> bool:
+    return len(a) == len(b) and all(
+        math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
 
 
 def spark_rows(df):
@@ -55,13 +62,18 @@ def duck_rows(con, sql: str):
 
 
 def assert_same_rows(df, con, sql: str, columns: list[str] | None = None) -> None:
-    """The Spark frame and the SQL result hold the same rows, any order."""
+    """The Spark frame and the SQL result hold the same rows, any order.
+
+    Non-float values must be equal; floats match within a relative 1e-9.
+    """
     if columns is not None:
         assert df.columns == columns, f"columns {df.columns} != {columns}"
-    got = normalize_rows(spark_rows(df))
-    want = normalize_rows(duck_rows(con, sql))
-    missing = want - got
-    extra = got - want
+    got = _grouped(spark_rows(df))
+    want = _grouped(duck_rows(con, sql))
+    missing = [k for k in want if k not in got or len(got[k]) < len(want[k])]
+    extra = [k for k in got if k not in want or len(want[k]) < len(got[k])]
     assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected, e.g. {list(extra)[:3]}")
+        f"{len(missing)} row groups missing, e.g. {missing[:3]}; "
+        f"{len(extra)} unexpected, e.g. {extra[:3]}")
+    bad = [k for k in want if not all(_close(a, b) for a, b in zip(got[k], want[k]))]
+    assert not bad, f"float values differ for {bad[:3]}: {[(got[k], want[k]) for k in bad[:2]]}"
