@@ -16,11 +16,35 @@ NUMBER_TEXT = f"^{WHITE_SPACE}*({NUMBER_CORE}){WHITE_SPACE}*$"
 _INF = float("inf")
 
 
-def lenient_double(col: Column | str) -> Column:
-    """Parse text as a double; null when it is not a plain finite number."""
+PLAIN_NUMBER = f"^{NUMBER_CORE}$"
+
+
+def number_core(col: Column | str) -> Column:
+    """The plain-number text inside optional white space, or '' when none."""
     c = F.col(col) if isinstance(col, str) else col
-    value = F.regexp_extract(c, NUMBER_TEXT, 1).try_cast("double")
-    return F.when(F.abs(value) < F.lit(_INF), value)
+    return F.regexp_extract(c, NUMBER_TEXT, 1)
+
+
+def parse_plain_number(trimmed: Column | str) -> Column:
+    """A double from text already stripped of white space; null unless the
+    text is a plain number (the value may still be infinite)."""
+    c = F.col(trimmed) if isinstance(trimmed, str) else trimmed
+    return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
+
+
+def finite(col: Column | str) -> Column:
+    """The value when it is finite, else null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(F.abs(c) < F.lit(_INF), c)
+
+
+def lenient_double(col: Column | str) -> Column:
+    """Parse text as a double; null when it is not a plain finite number.
+
+    As one expression the parsed value is referenced twice; bulk cleaning
+    uses ``number_core`` and ``finite`` in separate projections instead.
+    """
+    return finite(number_core(col).try_cast("double"))
 
 
 def int_above(col: Column | str, floor: float) -> Column:

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatekit.functions.numbers import NUMBER_CORE, lenient_double
-from estatekit.functions.text import clean_text, null_tokens
+from estatekit.functions.numbers import NUMBER_CORE, finite, parse_plain_number
+from estatekit.functions.text import null_if_in, null_tokens, strip_white_space
 from estatekit.schemas import (FEED_TEXT_COLUMNS, MISSING_TITLE, NULL_TOKENS,
                                NUMERIC_COLUMNS, TRIMMED_COLUMNS)
 from estatekit.sources.tables import read_feed
@@ -36,16 +36,9 @@ def require_title(feed: DataFrame) -> None:
         raise MissingTitleColumn("the listing feed has no property_title column")
 
 
-def _cleaned(name: str, present: set[str]) -> Column:
-    if name not in present:
-        kind = "double" if name in NUMERIC_COLUMNS else "string"
-        return F.lit(None).cast(kind).alias(name)
-    raw = null_tokens(F.col(name))
-    if name in NUMERIC_COLUMNS:
-        return lenient_double(raw).alias(name)
-    if name in TRIMMED_COLUMNS:
-        return clean_text(raw).alias(name)
-    return raw.alias(name)
+def _missing(name: str) -> Column:
+    kind = "double" if name in NUMERIC_COLUMNS else "string"
+    return F.lit(None).cast(kind).alias(name)
 
 
 def title_kept(title: Column) -> Column:
@@ -59,13 +52,40 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     Keeps ``source_line``, ``batch_name`` and ``captured_at`` as they are;
     extra attributes (``street_address`` and the others no load reads) only
     lose their null tokens. Columns absent from the input come out null.
+
+    The work runs as three stacked projections (strip, parse, guards) so
+    each value is stripped and matched once; Catalyst keeps them apart
+    rather than duplicate an expensive expression, and all three share one
+    whole-stage code generation span.
     """
     require_title(feed)
     present = set(feed.columns)
-    passthrough = [F.col(c) for c in ("source_line", "batch_name", "captured_at")
-                   if c in present]
-    cols = passthrough + [_cleaned(c, present) for c in FEED_TEXT_COLUMNS]
-    return feed.select(*cols).filter(title_kept(F.col("property_title")))
+    passthrough = [c for c in ("source_line", "batch_name", "captured_at") if c in present]
+
+    def first(name: str) -> Column:
+        if name not in present:
+            return _missing(name)
+        raw = null_tokens(F.col(name))
+        if name in NUMERIC_COLUMNS or name in TRIMMED_COLUMNS:
+            return strip_white_space(raw).alias(name)
+        return raw.alias(name)
+
+    def second(name: str) -> Column:
+        if name in NUMERIC_COLUMNS:
+            return parse_plain_number(name).alias(name)
+        return F.col(name)
+
+    def third(name: str) -> Column:
+        if name in NUMERIC_COLUMNS:
+            return finite(name).alias(name)
+        if name in TRIMMED_COLUMNS:
+            return null_if_in(name).alias(name)
+        return F.col(name)
+
+    stage1 = feed.select(*passthrough, *[first(c) for c in FEED_TEXT_COLUMNS]) \
+        .filter(title_kept(F.col("property_title")))
+    stage2 = stage1.select(*passthrough, *[second(c) for c in FEED_TEXT_COLUMNS])
+    return stage2.select(*passthrough, *[third(c) for c in FEED_TEXT_COLUMNS])
 
 
 def clean_listings(feed: DataFrame) -> DataFrame:

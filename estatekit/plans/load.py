@@ -4,7 +4,8 @@ The job checks its input before touching any table, builds the four tables
 lazily from the cleaned feed, writes them under a new version folder
 (parent first) and only then commits the version, so readers see either the
 previous load or the new one. Each table's write reads only the feed
-columns it needs, so the cleaned feed is never materialized whole.
+columns it needs; the cleaned feed is persisted (memory, spilling to disk)
+for the four writes and recomputed from the feed if an executor is lost.
 
 A run can be restarted with the same ``run_id``: tables that a stopped
 attempt already finished (Spark wrote their success marker) are kept, the
@@ -17,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +74,16 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
     version = run_id or publish.new_version()
     if run_id and version in committed_versions(spark, root):
         return audit_counts(spark, root, version)
-    tables = normalize_all(feed, as_of, loaded_at, clean=clean_feed(feed))
-    for name, df in tables.items():
-        done = f"{publish.table_path(root, version, name)}/_SUCCESS"
-        if run_id and path_exists(spark, done):
-            continue
-        publish.write_version(root, version, {name: df})
+    clean = clean_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = normalize_all(feed, as_of, loaded_at, clean=clean)
+        for name, df in tables.items():
+            done = f"{publish.table_path(root, version, name)}/_SUCCESS"
+            if run_id and path_exists(spark, done):
+                continue
+            publish.write_version(root, version, {name: df})
+    finally:
+        clean.unpersist()
     publish.commit_version(spark, root, version, list(tables))
     return audit_counts(spark, root, version)
 

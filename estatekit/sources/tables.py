@@ -25,8 +25,22 @@ def read_dataset(spark: SparkSession, folder: str, key: str) -> DataFrame:
     return spark.read.parquet(dataset_path(folder, RECORD_FILES[key]))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism.
+
+    A feed delivered as a few large files scans in a few tasks, and the
+    cleaning that follows is CPU-bound; a round-robin spread lets every core
+    work. With many input splits (the normal case at scale) this is a no-op.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_dataset(spark, folder, "feed")
+    """The raw listing feed, spread so cleaning runs on every core."""
+    return spread(read_dataset(spark, folder, "feed"))
 
 
 @dataclass(frozen=True)
