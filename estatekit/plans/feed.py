@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatekit.functions.numbers import NUMBER_CORE, lenient_double
-from estatekit.functions.text import is_blank, null_tokens
+from estatekit.functions.numbers import NUMBER_CORE, PLAIN_NUMBER
+from estatekit.functions.text import null_tokens, strip_white_space
 from estatekit.operators.dedup import drop_copies
 from estatekit.operators.sequence import with_previous
 from estatekit.plans.cleaning import (CLEAN_FEED_SQL, SQL_TOKENS, SQL_WHITE_SPACE,
@@ -27,19 +27,28 @@ LINE_CHUNK = 1 << 16
 
 
 def feed_column_profile(feed: DataFrame) -> DataFrame:
-    """Per text column: rows, nulls, null tokens, blanks and unparsed numbers."""
+    """Per text column: rows, nulls, null tokens, blanks and unparsed numbers.
+
+    Per-row flags come from one projection (each value stripped once), then
+    a single global aggregation counts them.
+    """
     tokens = list(NULL_TOKENS)
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_total")]
+    stripped = feed.select(*[c for c in FEED_TEXT_COLUMNS],
+                           *[strip_white_space(c).alias(f"{c}__s") for c in FEED_TEXT_COLUMNS])
+    flags = []
     for c in FEED_TEXT_COLUMNS:
-        col = F.col(c)
+        col, s = F.col(c), F.col(f"{c}__s")
         is_token = col.isin(tokens)
-        aggs.append(F.count(F.when(col.isNull(), 1)).alias(f"{c}__null"))
-        aggs.append(F.count(F.when(is_token, 1)).alias(f"{c}__token"))
-        aggs.append(F.count(F.when(~is_token & is_blank(col), 1)).alias(f"{c}__blank"))
+        flags.append(col.isNull().alias(f"{c}__null"))
+        flags.append(is_token.alias(f"{c}__token"))
+        flags.append((~is_token & (s == "")).alias(f"{c}__blank"))
         if c in NUMERIC_COLUMNS:
-            unparsed = ~is_token & lenient_double(col).isNull()
-            aggs.append(F.count(F.when(unparsed, 1)).alias(f"{c}__unparsed"))
-    one = feed.agg(*aggs)
+            number = s.try_cast("double")
+            parses = s.rlike(PLAIN_NUMBER) & (F.abs(number) < F.lit(float("inf")))
+            flags.append((~is_token & ~F.coalesce(parses, F.lit(False))).alias(f"{c}__unparsed"))
+    counted = stripped.select(*flags).agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count(F.when(F.col(name), 1)).alias(name) for name in _flag_names()])
     rows = F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),
@@ -50,7 +59,16 @@ def feed_column_profile(feed: DataFrame) -> DataFrame:
             (F.col(f"{c}__unparsed") if c in NUMERIC_COLUMNS
              else F.lit(None).cast("long")).alias("unparsed_count"),
         ) for c in FEED_TEXT_COLUMNS])
-    return one.select(F.inline(rows))
+    return counted.select(F.inline(rows))
+
+
+def _flag_names() -> list[str]:
+    names = []
+    for c in FEED_TEXT_COLUMNS:
+        names += [f"{c}__null", f"{c}__token", f"{c}__blank"]
+        if c in NUMERIC_COLUMNS:
+            names.append(f"{c}__unparsed")
+    return names
 
 
 def rejected_rows(feed: DataFrame) -> DataFrame:

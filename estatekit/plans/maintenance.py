@@ -82,15 +82,19 @@ def cascade_delete_published(spark: SparkSession, t: ListingTables, predicate: C
     parts = []
     for name, before in t.named():
         after = publish.read_published(spark, root, name, version)
-        b = before.agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after.agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(b.crossJoin(a).select(
-            F.lit(name).alias("table_name"), "rows_before",
-            (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after"))
-    out = parts[0]
+        parts.append(before.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit("before").alias("when"), "rows"))
+        parts.append(after.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit("after").alias("when"), "rows"))
+    counts = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        counts = counts.unionByName(p)
+    per_table = counts.groupBy("table_name").agg(
+        F.max(F.when(F.col("when") == "before", F.col("rows"))).alias("rows_before"),
+        F.max(F.when(F.col("when") == "after", F.col("rows"))).alias("rows_after"))
+    return per_table.select(
+        "table_name", "rows_before",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after")
 
 
 def state_is(value: str) -> Column:

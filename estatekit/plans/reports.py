@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatekit.functions.display import (bed_bath, exact_share, first_chars,
@@ -198,15 +198,20 @@ def high_rehab_burden(t: ListingTables, n: int = 5,
 # --- property profiles ------------------------------------------------------
 
 def property_type_shares(t: ListingTables) -> DataFrame:
-    """Rows per property type and their share of all properties."""
-    total = t.properties.agg(F.count(F.lit(1)).alias("_total"))
+    """Rows per property type and their share of all properties.
+
+    One aggregation over every row (untyped ones included) gives the counts;
+    the total is a sum over that small per-type result.
+    """
     ptype = F.col("property_type")
-    groups = t.properties.filter(ptype.isNotNull() & (ptype != "")) \
-        .groupBy("property_type").agg(F.count(F.lit(1)).alias("count"))
-    shares = groups.crossJoin(F.broadcast(total)).select(
+    per_type = t.properties.groupBy("property_type").agg(F.count(F.lit(1)).alias("count"))
+    everything = Window.partitionBy()
+    shares = per_type.select(
         "property_type", "count",
-        F.round(exact_share("count", "_total"), 2).cast("double").alias("percentage"))
-    return shares.orderBy(F.col("count").desc(), "property_type")
+        F.round(exact_share(F.col("count"), F.sum("count").over(everything)), 2)
+        .cast("double").alias("percentage"))
+    return shares.filter(ptype.isNotNull() & (ptype != "")) \
+        .orderBy(F.col("count").desc(), "property_type")
 
 
 def decade_bucket(year: Column) -> Column:
@@ -251,40 +256,46 @@ def rehab_statistics(t: ListingTables) -> DataFrame:
 
 def data_completeness(t: ListingTables) -> DataFrame:
     """Five completeness metrics as counts and percents of all properties."""
-    p = t.properties
     address = F.col("address")
     complete = (address.isNotNull() & (address != "") & F.col("city").isNotNull()
                 & F.col("state").isNotNull())
-    total = p.agg(F.count(F.lit(1)).alias("_p"),
-                  F.count(F.when(complete, F.lit(1))).alias("_complete"))
-    valued = t.valuations.agg(F.count_distinct("property_id").alias("_valued"))
-    hoa = t.hoa.agg(F.count(F.lit(1)).alias("_hoa"))
-    rehab = t.rehab.agg(F.count(F.lit(1)).alias("_rehab"))
-    one = total.crossJoin(valued).crossJoin(hoa).crossJoin(rehab)
-    metrics = [
-        ("Properties with Valuations", "_valued"),
-        ("Properties with HOA Data", "_hoa"),
-        ("Properties with Rehab Data", "_rehab"),
-        ("Properties with Complete Address", "_complete"),
+    props = t.properties.agg(F.count(F.lit(1)).alias("total"),
+                             F.count(F.when(complete, F.lit(1))).alias("complete"))
+    parts = [
+        props.select(F.lit(1).alias("pos"), F.lit("Total Properties").alias("metric"),
+                     F.col("total").alias("count")),
+        t.valuations.agg(F.count_distinct("property_id").alias("count")).select(
+            F.lit(2).alias("pos"), F.lit("Properties with Valuations").alias("metric"), "count"),
+        t.hoa.agg(F.count(F.lit(1)).alias("count")).select(
+            F.lit(3).alias("pos"), F.lit("Properties with HOA Data").alias("metric"), "count"),
+        t.rehab.agg(F.count(F.lit(1)).alias("count")).select(
+            F.lit(4).alias("pos"), F.lit("Properties with Rehab Data").alias("metric"), "count"),
+        props.select(F.lit(5).alias("pos"),
+                     F.lit("Properties with Complete Address").alias("metric"),
+                     F.col("complete").alias("count")),
     ]
-    rows = F.array(
-        F.struct(F.lit("Total Properties").alias("metric"), F.col("_p").alias("count"),
-                 F.lit("100%").alias("completeness")),
-        *[F.struct(F.lit(label).alias("metric"), F.col(c).alias("count"),
-                   percent_text(exact_share(c, "_p"), 1).alias("completeness"))
-          for label, c in metrics],
-    )
-    return one.select(F.inline(rows))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    total = F.max(F.when(F.col("pos") == 1, F.col("count"))).over(Window.partitionBy())
+    shown = F.when(F.col("pos") == 1, F.lit("100%")).otherwise(
+        percent_text(exact_share(F.col("count"), total), 1))
+    return rows.select("pos", "metric", "count", shown.alias("completeness")) \
+        .orderBy("pos").drop("pos")
 
 
 def summary_line(t: ListingTables) -> DataFrame:
     """One sentence with the property, state and valuation counts."""
-    props = t.properties.agg(F.count(F.lit(1)).alias("_n"),
-                             F.count_distinct("state").alias("_s"))
-    vals = t.valuations.agg(F.count(F.lit(1)).alias("_v"))
-    return props.crossJoin(vals).select(F.concat(
-        F.lit("Database contains "), F.col("_n").cast("string"), F.lit(" properties across "),
-        F.col("_s").cast("string"), F.lit(" states with "), F.col("_v").cast("string"),
+    props = t.properties.agg(F.count(F.lit(1)).alias("n"),
+                             F.count_distinct("state").alias("s"))
+    vals = t.valuations.agg(F.count(F.lit(1)).alias("v"))
+    figures = props.select(F.col("n"), F.col("s"), F.lit(None).cast("long").alias("v")) \
+        .unionByName(vals.select(F.lit(None).cast("long").alias("n"),
+                                 F.lit(None).cast("long").alias("s"), "v")) \
+        .agg(F.max("n").alias("n"), F.max("s").alias("s"), F.max("v").alias("v"))
+    return figures.select(F.concat(
+        F.lit("Database contains "), F.col("n").cast("string"), F.lit(" properties across "),
+        F.col("s").cast("string"), F.lit(" states with "), F.col("v").cast("string"),
         F.lit(" total valuations")).alias("summary_info"))
 
 
