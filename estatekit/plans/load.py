@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.plans.cleaning import clean_feed, require_title
-from estatekit.plans.normalize import (DEFAULT_AS_OF, DEFAULT_LOADED_AT,
+from estatekit.plans.normalize import (RUN_AS_OF, RUN_LOADED_AT, Day, Instant, resolve_clock,
                                       NORMALIZE_HOA_DETAILS_SQL, NORMALIZE_PROPERTIES_SQL,
                                       NORMALIZE_REHAB_ESTIMATES_SQL,
                                       NORMALIZE_VALUATIONS_SQL, normalize_all)
@@ -57,13 +57,12 @@ def committed_versions(spark: SparkSession, root: str) -> set[str]:
     commits = f"{root.rstrip('/')}/commits"
     if not path_exists(spark, commits):
         return set()
-    rows = spark.read.schema(publish.COMMIT_SCHEMA).json(commits).select("version").collect()
+    rows = spark.read.schema(publish.COMMIT_SCHEMA).parquet(commits).select("version").collect()
     return {r.version for r in rows}
 
 
 def run_load(spark: SparkSession, feed: DataFrame, root: str,
-             as_of: str | dt.date = DEFAULT_AS_OF,
-             loaded_at: str | dt.datetime = DEFAULT_LOADED_AT,
+             as_of: Day = None, loaded_at: Instant = None,
              run_id: str | None = None) -> DataFrame:
     """Load the feed into the four tables under ``root`` and report the counts.
 
@@ -71,6 +70,7 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
     it every run writes a fresh version.
     """
     require_title(feed)
+    as_of, loaded_at = resolve_clock(as_of, loaded_at)
     version = run_id or publish.new_version()
     if run_id and version in committed_versions(spark, root):
         return audit_counts(spark, root, version)
@@ -91,19 +91,21 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
 def listing_load_full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed of ``folder`` into a fresh published location."""
     root = new_work_dir(spark, "listing-load")
-    return run_load(spark, read_feed(spark, folder), root)
+    return run_load(spark, read_feed(spark, folder), root, RUN_AS_OF, RUN_LOADED_AT)
 
 
 def listing_load_restartable(spark: SparkSession, feed: DataFrame, root: str,
-                             as_of: str | dt.date = DEFAULT_AS_OF,
-                             loaded_at: str | dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
-    """Run (or resume) the load under the run id of this input and parameters."""
+                             as_of: Day, loaded_at: Instant) -> DataFrame:
+    """Run (or resume) the load under the run id of this input and parameters.
+
+    The run date and load time are required: a restart must repeat them.
+    """
     return run_load(spark, feed, root, as_of, loaded_at,
                     run_id=run_identity(feed, as_of, loaded_at))
 
 
 # Reference SQL (DuckDB dialect): rows each table of a load over the view
-# listing_feed holds, with the default run clock.
+# listing_feed holds, with the fixed run clock of the folder jobs.
 LOAD_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS record_count FROM ({sql}) AS t"
     for name, sql in (("properties", NORMALIZE_PROPERTIES_SQL),

@@ -11,7 +11,7 @@ from estatekit.operators.dedup import keep_first
 from estatekit.operators.ids import line_bucket, with_dense_ids
 from estatekit.functions.numbers import int_above
 from estatekit.plans.cleaning import CLEAN_FEED_SQL, clean_feed
-from estatekit.plans.normalize import DEFAULT_LOADED_AT, sql_int_above, timestamp_literal
+from estatekit.plans.normalize import RUN_LOADED_AT, Instant, sql_int_above, timestamp_literal
 from estatekit.schemas import (EXTENDED_TYPES, PROPERTY_ATTRIBUTES,
                                PROPERTY_EXTENDED_COLUMNS, RECORD_FILES)
 from estatekit.session import new_work_dir
@@ -22,7 +22,7 @@ from estatekit.sources.tables import ListingTables, read_feed, read_tables
 # --- extended schema ----------------------------------------------------------
 
 def conform_extended(properties: DataFrame,
-                     loaded_at: str | dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+                     loaded_at: Instant = None) -> DataFrame:
     """The property table in the extended column set.
 
     Flags default to false, a missing created_at to ``loaded_at`` and a
@@ -51,7 +51,7 @@ def conform_extended(properties: DataFrame,
 
 
 def extended_schema_conform_job(spark: SparkSession, folder: str) -> DataFrame:
-    return conform_extended(read_tables(spark, folder).properties)
+    return conform_extended(read_tables(spark, folder).properties, RUN_LOADED_AT)
 
 
 # --- cascading delete -----------------------------------------------------------
@@ -178,13 +178,13 @@ def feed_upsert_properties_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over views named like the stored tables,
-# with the default run clock.
+# with the fixed run clock of the folder jobs.
 CONFORM_EXTENDED_SQL = f"""
 SELECT id, property_id, address, year_built, city, state, zip_code, property_type, bedrooms,
   bathrooms, sqft_total, sqft_basement, parking, pool, commercial, flood_zone,
   coalesce(highway_nearby, false) AS highway_nearby, coalesce(train_nearby, false) AS train_nearby,
-  occupancy, source, coalesce(created_at, TIMESTAMP '{DEFAULT_LOADED_AT}') AS created_at,
-  coalesce(updated_at, created_at, TIMESTAMP '{DEFAULT_LOADED_AT}') AS updated_at
+  occupancy, source, coalesce(created_at, TIMESTAMP '{RUN_LOADED_AT}') AS created_at,
+  coalesce(updated_at, created_at, TIMESTAMP '{RUN_LOADED_AT}') AS updated_at
 FROM property_records
 """
 

@@ -25,9 +25,20 @@ from estatekit.schemas import (DEFAULT_HOA_FREQUENCY, HOA_DETAILS, PROPERTIES,
                                REHAB_ESTIMATES, VALUATION_LABELS, VALUATIONS)
 from estatekit.sources.tables import read_feed
 
-# Fixed run clock used when a job is run without explicit dates.
-DEFAULT_AS_OF = dt.date(2025, 6, 29)
-DEFAULT_LOADED_AT = "2025-06-29 00:00:00"
+# Fixed run clock of the folder jobs (``*_job``), so their results can be
+# reproduced; library calls without dates use the current date and time.
+RUN_AS_OF = dt.date(2025, 6, 29)
+RUN_LOADED_AT = "2025-06-29 00:00:00"
+
+Day = str | dt.date | None
+Instant = str | dt.datetime | None
+
+
+def resolve_clock(as_of: Day = None, loaded_at: Instant = None) -> tuple[Day, Instant]:
+    """Concrete run date and load time: one value for the whole run."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return (as_of if as_of is not None else now.date(),
+            loaded_at if loaded_at is not None else now)
 
 PROPERTY_COLUMNS = (
     "id", "property_id", "address", "year_built", "city", "state", "zip_code",
@@ -41,13 +52,16 @@ VALUATION_COLUMNS = ("id", "property_id", "valuation_type", "estimated_value",
                      "source", "valuation_date", "created_at")
 
 
-def timestamp_literal(value: str | dt.datetime) -> Column:
-    """A timestamp literal read in the session time zone."""
+def timestamp_literal(value: Instant) -> Column:
+    """A timestamp literal read in the session time zone (now when None)."""
+    value = resolve_clock(None, value)[1]
     text = value.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(value, dt.datetime) else value
     return F.to_timestamp(F.lit(text))
 
 
-def date_literal(value: str | dt.date) -> Column:
+def date_literal(value: Day) -> Column:
+    """A date literal (today, UTC, when None)."""
+    value = resolve_clock(value, None)[0]
     text = value.isoformat() if isinstance(value, dt.date) else value
     return F.to_date(F.lit(text))
 
@@ -57,7 +71,7 @@ def _by_line(df: DataFrame) -> DataFrame:
 
 
 def normalize_properties(clean: DataFrame,
-                         loaded_at: str | dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+                         loaded_at: Instant = None) -> DataFrame:
     """One row per exact title from its smallest source line, with
     range-guarded integers (year above 1800, counts and areas above 0)."""
     wanted = ["address", "year_built", "city", "state", "zip", "property_type",
@@ -84,7 +98,7 @@ def normalize_properties(clean: DataFrame,
 
 
 def normalize_hoa_details(clean: DataFrame,
-                          loaded_at: str | dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+                          loaded_at: Instant = None) -> DataFrame:
     """One dues row per cleaned row with positive dues; frequency defaults to Monthly."""
     shaped = clean.filter(F.col("hoa") > 0).select(
         "source_line",
@@ -103,7 +117,7 @@ def rehab_scope(underwriting: Column, calculation: Column) -> Column:
 
 
 def normalize_rehab_estimates(clean: DataFrame,
-                              loaded_at: str | dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+                              loaded_at: Instant = None) -> DataFrame:
     """One row per cleaned row with a positive estimate or calculation."""
     u, c = F.col("underwriting_rehab"), F.col("rehab_calculation")
     shaped = clean.filter((u > 0) | (c > 0)).select(
@@ -118,8 +132,8 @@ def normalize_rehab_estimates(clean: DataFrame,
 
 
 def normalize_valuations(clean: DataFrame,
-                         as_of: str | dt.date = DEFAULT_AS_OF,
-                         loaded_at: str | dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+                         as_of: Day = None,
+                         loaded_at: Instant = None) -> DataFrame:
     """Five value columns to long rows labelled (valuation_type, source),
     positive values only, numbered by column order, then feed order."""
     long = labelled_unpivot(
@@ -140,10 +154,11 @@ def normalize_valuations(clean: DataFrame,
     return numbered.select(*VALUATION_COLUMNS)
 
 
-def normalize_all(feed: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF,
-                  loaded_at: str | dt.datetime = DEFAULT_LOADED_AT,
+def normalize_all(feed: DataFrame, as_of: Day = None,
+                  loaded_at: Instant = None,
                   clean: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four tables of one load, parent first, keyed by stored name."""
+    as_of, loaded_at = resolve_clock(as_of, loaded_at)
     rows = clean if clean is not None else clean_feed(feed)
     return {
         PROPERTIES: normalize_properties(rows, loaded_at),
@@ -154,23 +169,23 @@ def normalize_all(feed: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF,
 
 
 def normalize_properties_job(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_properties(clean_feed(read_feed(spark, folder)))
+    return normalize_properties(clean_feed(read_feed(spark, folder)), RUN_LOADED_AT)
 
 
 def normalize_hoa_details_job(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_hoa_details(clean_feed(read_feed(spark, folder)))
+    return normalize_hoa_details(clean_feed(read_feed(spark, folder)), RUN_LOADED_AT)
 
 
 def normalize_rehab_estimates_job(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_rehab_estimates(clean_feed(read_feed(spark, folder)))
+    return normalize_rehab_estimates(clean_feed(read_feed(spark, folder)), RUN_LOADED_AT)
 
 
 def normalize_valuations_job(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_valuations(clean_feed(read_feed(spark, folder)))
+    return normalize_valuations(clean_feed(read_feed(spark, folder)), RUN_AS_OF, RUN_LOADED_AT)
 
 
 # Reference SQL (DuckDB dialect) for the four tables over a view named
-# listing_feed, with the default run clock. Cents come from the double's
+# listing_feed, with the fixed run clock of the folder jobs. Cents come from the double's
 # shortest decimal text, rounded half away from zero.
 def sql_cents(col: str, precision: int) -> str:
     exact = f"CAST(CAST({col} AS VARCHAR) AS DECIMAL(38,10))"
@@ -185,8 +200,8 @@ def _sql_money(col: str) -> str:
     return f"coalesce(format('{{:,.2f}}', {col}), 'nan')"
 
 
-_SQL_LOADED_AT = f"TIMESTAMP '{DEFAULT_LOADED_AT}'"
-_SQL_AS_OF = f"DATE '{DEFAULT_AS_OF.isoformat()}'"
+_SQL_LOADED_AT = f"TIMESTAMP '{RUN_LOADED_AT}'"
+_SQL_AS_OF = f"DATE '{RUN_AS_OF.isoformat()}'"
 
 NORMALIZE_PROPERTIES_SQL = f"""
 WITH clean AS ({CLEAN_FEED_SQL}),

@@ -105,8 +105,14 @@ def valuation_sample(t: ListingTables, n: int = 10) -> DataFrame:
 
 # --- summary-based listings -------------------------------------------------
 
-def listing_cards(t: ListingTables, n: int = 8, summary: DataFrame | None = None) -> DataFrame:
-    """Top listings by list price as display cards."""
+def listing_cards(t: ListingTables, n: int = 8, summary: DataFrame | None = None,
+                  sort_as_text: bool = False) -> DataFrame:
+    """Top listings by list price as display cards.
+
+    ``sort_as_text`` orders by the formatted price text instead of the number
+    (so '900' outranks '1,000,000'), for output that must match a report
+    which sorted its display column.
+    """
     view = summary if summary is not None else property_summary(t)
     cards = view.filter(F.col("address").isNotNull()).select(
         F.col("list_price").alias("_price"),
@@ -124,7 +130,8 @@ def listing_cards(t: ListingTables, n: int = 8, summary: DataFrame | None = None
     )
     rest = ["property_id", "address", "location", "property_type", "year_built", "bed_bath",
             "sqft", "list_price", "monthly_rent", "zestimate", "hoa_dues", "rehab_cost"]
-    return _by_value(cards, [F.col("_price").desc_nulls_last()], rest, n).drop("_price")
+    first = F.col("list_price") if sort_as_text else F.col("_price")
+    return _by_value(cards, [first.desc_nulls_last()], rest, n).drop("_price")
 
 
 def properties_by_state(t: ListingTables, min_count: int = 5, n: int = 10,
@@ -232,17 +239,21 @@ def properties_by_decade(t: ListingTables) -> DataFrame:
 
 # --- valuation and renovation figures --------------------------------------
 
-def valuation_type_stats(t: ListingTables) -> DataFrame:
-    """Per valuation type: positive rows and their average, minimum, maximum."""
+def valuation_type_stats(t: ListingTables, sort_as_text: bool = False) -> DataFrame:
+    """Per valuation type: positive rows and their average, minimum, maximum.
+
+    ``sort_as_text`` orders by the formatted average instead of the number.
+    """
     value = F.col("estimated_value")
     groups = t.valuations.filter(value > 0).groupBy("valuation_type").agg(
         F.count(F.lit(1)).alias("property_count"),
         F.avg(value).alias("_avg"), F.min(value).alias("_min"), F.max(value).alias("_max"))
-    return groups.orderBy(F.col("_avg").desc(), F.col("valuation_type").asc_nulls_last()) \
-        .select("valuation_type", "property_count",
-                whole_money("_avg").alias("avg_value"),
-                whole_money("_min").alias("min_value"),
-                whole_money("_max").alias("max_value"))
+    shown = groups.select("valuation_type", "property_count", "_avg",
+                          whole_money("_avg").alias("avg_value"),
+                          whole_money("_min").alias("min_value"),
+                          whole_money("_max").alias("max_value"))
+    first = F.col("avg_value") if sort_as_text else F.col("_avg")
+    return shown.orderBy(first.desc(), F.col("valuation_type").asc_nulls_last()).drop("_avg")
 
 
 def rehab_statistics(t: ListingTables) -> DataFrame:

@@ -7,6 +7,8 @@ The load job reads one wide listing feed and splits it into four tables:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 # Text that the feed uses for "no value". A field equal to one of these,
@@ -137,3 +139,60 @@ PROPERTY_ATTRIBUTES = (
     "address", "year_built", "city", "state", "zip_code", "property_type",
     "bedrooms", "bathrooms", "sqft_total", "sqft_basement", "parking",
 )
+
+
+def _fields(spec: str, required: tuple[str, ...] = ()) -> list[T.StructField]:
+    out = []
+    for item in re.split(r",\s*(?![^()]*\))", spec):
+        name, kind = item.split()
+        out.append(T.StructField(name, _TYPES[kind], nullable=name not in required))
+    return out
+
+
+_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+    "boolean": T.BooleanType(), "timestamp": T.TimestampType(), "date": T.DateType(),
+    "decimal(10,2)": T.DecimalType(10, 2), "decimal(12,2)": T.DecimalType(12, 2),
+    "decimal(3,2)": T.DecimalType(3, 2),
+}
+
+# Column sets of the four tables as the load creates them ("core") and with
+# the columns no loader fills ("extended", where child keys are required).
+CORE_TABLE_SPECS = {
+    PROPERTIES: "id bigint, property_id string, address string, year_built int, city string, "
+                "state string, zip_code string, property_type string, bedrooms int, "
+                "bathrooms int, sqft_total int, sqft_basement int, parking string, "
+                "pool string, commercial string, created_at timestamp",
+    HOA_DETAILS: "id bigint, property_id string, dues decimal(10,2), frequency string, "
+                 "created_at timestamp",
+    REHAB_ESTIMATES: "id bigint, property_id string, estimate_amount decimal(12,2), "
+                     "calculation_amount decimal(12,2), scope string, created_at timestamp",
+    VALUATIONS: "id bigint, property_id string, valuation_type string, "
+                "estimated_value decimal(12,2), source string, valuation_date date, "
+                "created_at timestamp",
+}
+EXTENDED_TABLE_SPECS = {
+    PROPERTIES: "flood_zone string, highway_nearby boolean, train_nearby boolean, "
+                "occupancy string, source string, updated_at timestamp",
+    HOA_DETAILS: "hoa_flag string",
+    REHAB_ESTIMATES: "paint_needed string, flooring_needed string, kitchen_needed string, "
+                     "bathroom_needed string, hvac_needed string",
+    VALUATIONS: "confidence_score decimal(3,2)",
+}
+
+
+def table_schema(table: str, extended: bool = False) -> T.StructType:
+    """The declared schema of one of the four tables.
+
+    Extended property columns sit before the timestamps, as in
+    ``PROPERTY_EXTENDED_COLUMNS``; other tables append theirs.
+    """
+    required = ("id", "property_id") if extended or table == PROPERTIES else ("id",)
+    spec = CORE_TABLE_SPECS[table]
+    if extended and table == PROPERTIES:
+        head = spec.rsplit(", created_at timestamp", 1)[0]
+        extra = EXTENDED_TABLE_SPECS[table].rsplit(", updated_at timestamp", 1)[0]
+        spec = f"{head}, {extra}, created_at timestamp, updated_at timestamp"
+    elif extended:
+        spec = spec + ", " + EXTENDED_TABLE_SPECS[table]
+    return T.StructType(_fields(spec, required))

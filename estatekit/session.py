@@ -47,22 +47,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be configured (a folder every executor can reach).
     Only a local-mode session without the setting gets a fresh folder of its
-    own, which is then registered as the session's checkpoint folder.
+    own, registered as the context's checkpoint folder (the setting itself is
+    fixed once the session has started).
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and current.isDefined():
+        root = current.get().rsplit("/", 1)[0]
     if not root:
-        jsc = spark.sparkContext._jsc
-        current = jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            root = current.get()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="estatekit-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not current.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

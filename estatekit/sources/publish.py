@@ -3,7 +3,7 @@
 Layout under a root folder::
 
     root/loads/<version>/<table>/   Parquet files of one table of one load
-    root/commits/                   append-only JSON log, one row per load
+    root/commits/                   append-only Parquet log, one row per load
 
 A load writes all its tables under a fresh version folder, then appends one
 commit row naming that version. Readers take the newest committed version,
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estatekit.schemas import LOAD_TABLES, table_schema
 from estatekit.session import path_exists
 
 COMMIT_SCHEMA = T.StructType([
@@ -53,9 +54,11 @@ def write_version(root: str, version: str, tables: Mapping[str, DataFrame]) -> N
 
 def commit_version(spark: SparkSession, root: str, version: str, names: list[str]) -> None:
     """Make a written version the published one."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    row = spark.createDataFrame([(version, now, list(names))], COMMIT_SCHEMA)
-    row.coalesce(1).write.mode("append").json(f"{_root(root)}/commits")
+    row = spark.range(1).select(
+        F.lit(version).alias("version"),
+        F.current_timestamp().alias("committed_at"),
+        F.array(*[F.lit(n) for n in names]).cast("array<string>").alias("tables"))
+    row.write.mode("append").parquet(f"{_root(root)}/commits")
 
 
 def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
@@ -72,7 +75,7 @@ def published_version(spark: SparkSession, root: str) -> str | None:
     commits = f"{_root(root)}/commits"
     if not path_exists(spark, commits):
         return None
-    latest = (spark.read.schema(COMMIT_SCHEMA).json(commits)
+    latest = (spark.read.schema(COMMIT_SCHEMA).parquet(commits)
               .orderBy(F.col("committed_at").desc(), F.col("version").desc())
               .limit(1).collect())
     return latest[0].version if latest else None
@@ -85,3 +88,11 @@ def read_published(spark: SparkSession, root: str, table: str,
     if version is None:
         raise FileNotFoundError(f"nothing is published under {root}")
     return spark.read.parquet(table_path(root, version, table))
+
+
+def create_tables(spark: SparkSession, root: str, extended: bool = False) -> str:
+    """Create (or replace, for readers) the four tables, typed and empty,
+    published together as one version."""
+    empty = {name: spark.createDataFrame([], table_schema(name, extended))
+             for name in LOAD_TABLES}
+    return publish(spark, root, empty)

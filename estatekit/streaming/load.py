@@ -12,12 +12,10 @@ rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from estatekit.plans import load
-from estatekit.plans.normalize import DEFAULT_AS_OF, DEFAULT_LOADED_AT
+from estatekit.plans.normalize import Day, Instant, resolve_clock
 from estatekit.schemas import FEED_SCHEMA
 from estatekit.session import path_exists
 from estatekit.streaming.feed_stream import feed_stream, run_to_end
@@ -30,10 +28,10 @@ def staged_rows(spark: SparkSession, staged: str) -> DataFrame:
 
 
 def stream_listing_load(spark: SparkSession, source_dir: str, root: str,
-                        as_of: str | dt.date = DEFAULT_AS_OF,
-                        loaded_at: str | dt.datetime = DEFAULT_LOADED_AT,
+                        as_of: Day = None, loaded_at: Instant = None,
                         max_files_per_trigger: int = 1) -> DataFrame:
     """Run the stream over all files now in ``source_dir``; report the final counts."""
+    as_of, loaded_at = resolve_clock(as_of, loaded_at)
     staged = f"{root.rstrip('/')}/staged"
     tables = f"{root.rstrip('/')}/tables"
 

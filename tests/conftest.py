@@ -13,7 +13,7 @@ import time
 
 import pytest
 
-from estatekit.session import build_session
+from estatekit.session import build_session, checkpoint_root
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -29,10 +29,7 @@ def _data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", app_name="estatekit-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="estatekit-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    checkpoint_root(session)
     yield session
     session.stop()
 

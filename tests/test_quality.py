@@ -18,7 +18,7 @@ CASES = [
     ("domain_violations", Q.domain_violations, Q.DOMAIN_VIOLATIONS_SQL),
     ("orphan_children", Q.orphan_children, Q.ORPHAN_CHILDREN_SQL),
     ("strict_load_gate", Q.load_gate, Q.STRICT_LOAD_GATE_SQL),
-    ("extended_schema_conform", lambda t: M.conform_extended(t.properties),
+    ("extended_schema_conform", lambda t: M.conform_extended(t.properties, M.RUN_LOADED_AT),
      M.CONFORM_EXTENDED_SQL),
 ]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from estatekit.plans import reports as R
 from estatekit.plans import summary as S
@@ -51,3 +52,19 @@ def test_table_overview_lists_four_tables(spark, small):
     assert [r.table_name for r in rows] == [
         "property_records", "hoa_records", "rehab_records", "valuation_records"]
     assert all(r.size_mb >= 0 for r in rows)
+
+
+def test_text_sort_switch_ranks_short_money_text_first(spark):
+    from estatekit.sources.tables import ListingTables
+    # Made-up valuation rows for the test.
+    vals = spark.createDataFrame(
+        [(1, "a", "Zestimate", 900.0), (2, "b", "List Price", 1000000.0),
+         (3, "c", "Redfin Estimate", 25000.0)],
+        "id long, property_id string, valuation_type string, estimated_value double",
+    ).withColumn("estimated_value", F.col("estimated_value").cast("decimal(12,2)"))
+    empty = spark.createDataFrame([], "id long, property_id string")
+    t = ListingTables(properties=empty, hoa=empty, rehab=empty, valuations=vals)
+    numeric = [r.avg_value for r in R.valuation_type_stats(t).collect()]
+    text = [r.avg_value for r in R.valuation_type_stats(t, sort_as_text=True).collect()]
+    assert numeric == ["1,000,000", "25,000", "900"]
+    assert text == ["900", "25,000", "1,000,000"]

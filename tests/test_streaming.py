@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from estatekit.operators.dedup import drop_copies, keep_first
 from estatekit.plans.cleaning import clean_feed
-from estatekit.plans.normalize import normalize_all
+from estatekit.plans.normalize import RUN_AS_OF, RUN_LOADED_AT, normalize_all
 from estatekit.sources import publish
 from estatekit.sources.tables import read_dataset
 from estatekit.streaming.alerts import stream_new_listing_alerts
@@ -38,8 +38,9 @@ def staged(spark, small, scratch):
 def test_stream_load_equals_batch_load(spark, staged):
     feed, source, run = staged
     counts = {r.table_name: r.record_count
-              for r in stream_listing_load(spark, source, run, max_files_per_trigger=2).collect()}
-    expected = normalize_all(feed)
+              for r in stream_listing_load(spark, source, run, RUN_AS_OF, RUN_LOADED_AT,
+                                                       max_files_per_trigger=2).collect()}
+    expected = normalize_all(feed, RUN_AS_OF, RUN_LOADED_AT)
     for name, df in expected.items():
         stored = publish.read_published(spark, os.path.join(run, "tables"), name)
         assert counts[name] == df.count()
