@@ -29,46 +29,35 @@ LINE_CHUNK = 1 << 16
 def feed_column_profile(feed: DataFrame) -> DataFrame:
     """Per text column: rows, nulls, null tokens, blanks and unparsed numbers.
 
-    Per-row flags come from one projection (each value stripped once), then
-    a single global aggregation counts them.
+    Each row is unpivoted inside its task to (column, value) pairs, every
+    value is stripped and tested once, and a grouped count per column
+    (combined map-side to one row per column and task) gives the profile.
     """
-    tokens = list(NULL_TOKENS)
-    stripped = feed.select(*[c for c in FEED_TEXT_COLUMNS],
-                           *[strip_white_space(c).alias(f"{c}__s") for c in FEED_TEXT_COLUMNS])
-    flags = []
-    for c in FEED_TEXT_COLUMNS:
-        col, s = F.col(c), F.col(f"{c}__s")
-        is_token = col.isin(tokens)
-        flags.append(col.isNull().alias(f"{c}__null"))
-        flags.append(is_token.alias(f"{c}__token"))
-        flags.append((~is_token & (s == "")).alias(f"{c}__blank"))
-        if c in NUMERIC_COLUMNS:
-            number = s.try_cast("double")
-            parses = s.rlike(PLAIN_NUMBER) & (F.abs(number) < F.lit(float("inf")))
-            flags.append((~is_token & ~F.coalesce(parses, F.lit(False))).alias(f"{c}__unparsed"))
-    counted = stripped.select(*flags).agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count(F.when(F.col(name), 1)).alias(name) for name in _flag_names()])
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("_total").alias("total"),
-            F.col(f"{c}__null").alias("null_count"),
-            F.col(f"{c}__token").alias("token_count"),
-            F.col(f"{c}__blank").alias("blank_count"),
-            (F.col(f"{c}__unparsed") if c in NUMERIC_COLUMNS
-             else F.lit(None).cast("long")).alias("unparsed_count"),
-        ) for c in FEED_TEXT_COLUMNS])
-    return counted.select(F.inline(rows))
-
-
-def _flag_names() -> list[str]:
-    names = []
-    for c in FEED_TEXT_COLUMNS:
-        names += [f"{c}__null", f"{c}__token", f"{c}__blank"]
-        if c in NUMERIC_COLUMNS:
-            names.append(f"{c}__unparsed")
-    return names
+    pairs = feed.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
+                 F.lit(c in NUMERIC_COLUMNS).alias("numeric"))
+        for c in FEED_TEXT_COLUMNS])))
+    stripped = pairs.select("column_name", "value", "numeric",
+                            strip_white_space("value").alias("stripped"))
+    value, text = F.col("value"), F.col("stripped")
+    is_token = value.isin(list(NULL_TOKENS))
+    parses = text.rlike(PLAIN_NUMBER) & (F.abs(text.try_cast("double")) < F.lit(float("inf")))
+    flags = stripped.select(
+        "column_name", "numeric",
+        value.isNull().alias("is_null"),
+        is_token.alias("is_token"),
+        (~is_token & (text == "")).alias("is_blank"),
+        (~is_token & ~F.coalesce(parses, F.lit(False))).alias("is_unparsed"))
+    counts = flags.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count(F.when(F.col("is_null"), 1)).alias("null_count"),
+        F.count(F.when(F.col("is_token"), 1)).alias("token_count"),
+        F.count(F.when(F.col("is_blank"), 1)).alias("blank_count"),
+        F.count(F.when(F.col("is_unparsed"), 1)).alias("_unparsed"),
+        F.max("numeric").alias("_numeric"))
+    return counts.select(
+        "column_name", "total", "null_count", "token_count", "blank_count",
+        F.when(F.col("_numeric"), F.col("_unparsed")).alias("unparsed_count"))
 
 
 def rejected_rows(feed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from estatekit.functions.display import (bed_bath, exact_share, first_chars,
                                          location, percent_text, whole_money)
 from estatekit.plans.summary import PROPERTY_SUMMARY_SQL, property_summary
-from estatekit.sources.tables import ListingTables, read_tables
+from estatekit.sources.tables import ListingTables, dataset_path, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -352,11 +352,17 @@ def stored_bytes(spark: SparkSession, paths: list[str]) -> int:
     return total
 
 
-def table_overview(spark: SparkSession, t: ListingTables) -> DataFrame:
-    """Per base table: name, exact row count and stored size in megabytes."""
+def table_overview(spark: SparkSession, t: ListingTables,
+                   locations: dict[str, str] | None = None) -> DataFrame:
+    """Per base table: name, exact row count and stored size in megabytes.
+
+    Sizes come from one file-system summary per table location (its folder),
+    or from the table's input files when no location is given.
+    """
     parts = []
     for name, df in t.named():
-        size_mb = round(stored_bytes(spark, df.inputFiles()) / 1048576, 2)
+        paths = [locations[name]] if locations and name in locations else df.inputFiles()
+        size_mb = round(stored_bytes(spark, paths) / 1048576, 2)
         parts.append(df.agg(F.count(F.lit(1)).alias("table_rows")).select(
             F.lit(name).alias("table_name"), "table_rows",
             F.lit(size_mb).cast("double").alias("size_mb")))
@@ -441,7 +447,8 @@ def top_rehab_costs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_overview_job(spark: SparkSession, folder: str) -> DataFrame:
-    return table_overview(spark, read_tables(spark, folder))
+    t = read_tables(spark, folder)
+    return table_overview(spark, t, {name: dataset_path(folder, name) for name, _ in t.named()})
 
 
 # --- reference SQL (DuckDB dialect) over views named like the stored tables ---
