@@ -42,6 +42,12 @@ def _counts(t: ListingTables, names) -> DataFrame:
     return out
 
 
+def _grouping(name: str, collation: str | None) -> Column:
+    """A grouping key: the exact text, or its collated form (for example
+    'UNICODE_CI_AI' to group case and accent variants together)."""
+    return F.collate(F.col(name), collation) if collation else F.col(name)
+
+
 def _by_value(df: DataFrame, first: list[Column], rest: list[str], n: int) -> DataFrame:
     return df.orderBy(*first, *[F.col(c).asc_nulls_last() for c in rest]).limit(n)
 
@@ -135,11 +141,18 @@ def listing_cards(t: ListingTables, n: int = 8, summary: DataFrame | None = None
 
 
 def properties_by_state(t: ListingTables, min_count: int = 5, n: int = 10,
-                        summary: DataFrame | None = None) -> DataFrame:
-    """States with at least ``min_count`` summary rows, busiest first."""
+                        summary: DataFrame | None = None,
+                        collation: str | None = None) -> DataFrame:
+    """States with at least ``min_count`` summary rows, busiest first.
+
+    With ``collation`` the states are grouped under that collation and shown
+    by their smallest exact spelling.
+    """
     view = summary if summary is not None else property_summary(t)
     state = F.col("state")
-    groups = view.filter(state.isNotNull() & (state != "")).groupBy("state").agg(
+    groups = view.filter(state.isNotNull() & (state != "")).groupBy(
+        _grouping("state", collation).alias("_key")).agg(
+        F.min(F.col("state").cast("string")).alias("state"),
         F.count(F.lit(1)).alias("property_count"),
         F.avg("list_price").alias("_avg_price"),
         F.avg("expected_rent").alias("_avg_rent"),
@@ -204,14 +217,17 @@ def high_rehab_burden(t: ListingTables, n: int = 5,
 
 # --- property profiles ------------------------------------------------------
 
-def property_type_shares(t: ListingTables) -> DataFrame:
+def property_type_shares(t: ListingTables, collation: str | None = None) -> DataFrame:
     """Rows per property type and their share of all properties.
 
     One aggregation over every row (untyped ones included) gives the counts;
-    the total is a sum over that small per-type result.
+    the total is a sum over that small per-type result. With ``collation``
+    types are grouped under it and shown by their smallest exact spelling.
     """
     ptype = F.col("property_type")
-    per_type = t.properties.groupBy("property_type").agg(F.count(F.lit(1)).alias("count"))
+    per_type = t.properties.groupBy(_grouping("property_type", collation).alias("_key")).agg(
+        F.min(F.col("property_type").cast("string")).alias("property_type"),
+        F.count(F.lit(1)).alias("count"))
     everything = Window.partitionBy()
     shares = per_type.select(
         "property_type", "count",
@@ -295,10 +311,11 @@ def data_completeness(t: ListingTables) -> DataFrame:
         .orderBy("pos").drop("pos")
 
 
-def summary_line(t: ListingTables) -> DataFrame:
-    """One sentence with the property, state and valuation counts."""
+def summary_line(t: ListingTables, collation: str | None = None) -> DataFrame:
+    """One sentence with the property, state and valuation counts (states
+    compared exactly, or under ``collation``)."""
     props = t.properties.agg(F.count(F.lit(1)).alias("n"),
-                             F.count_distinct("state").alias("s"))
+                             F.count_distinct(_grouping("state", collation)).alias("s"))
     vals = t.valuations.agg(F.count(F.lit(1)).alias("v"))
     figures = props.select(F.col("n"), F.col("s"), F.lit(None).cast("long").alias("v")) \
         .unionByName(vals.select(F.lit(None).cast("long").alias("n"),
@@ -310,7 +327,7 @@ def summary_line(t: ListingTables) -> DataFrame:
         F.lit(" total valuations")).alias("summary_info"))
 
 
-def avg_list_price_by_state(t: ListingTables) -> DataFrame:
+def avg_list_price_by_state(t: ListingTables, collation: str | None = None) -> DataFrame:
     """Average list price per state over property x list-price pairs.
 
     List-price rows are first reduced to (key, rows, value sum, value count),
@@ -323,10 +340,12 @@ def avg_list_price_by_state(t: ListingTables) -> DataFrame:
             F.sum("estimated_value").alias("_sum"),
             F.count("estimated_value").alias("_valued"))
     pairs = t.properties.select("property_id", "state").join(per_key, "property_id")
-    groups = pairs.groupBy("state").agg(
+    groups = pairs.groupBy(_grouping("state", collation).alias("_key")).agg(
+        F.min(F.col("state").cast("string")).alias("state"),
         F.sum("_rows").alias("properties"),
         F.try_divide(F.sum("_sum"), F.sum("_valued")).cast("decimal(16,6)").alias("avg_price"))
-    return groups.orderBy(F.col("properties").desc(), F.col("state").asc_nulls_last())
+    return groups.select("state", "properties", "avg_price") \
+        .orderBy(F.col("properties").desc(), F.col("state").asc_nulls_last())
 
 
 def top_rehab_costs(t: ListingTables, n: int = 10) -> DataFrame:

@@ -68,3 +68,20 @@ def test_text_sort_switch_ranks_short_money_text_first(spark):
     text = [r.avg_value for r in R.valuation_type_stats(t, sort_as_text=True).collect()]
     assert numeric == ["1,000,000", "25,000", "900"]
     assert text == ["900", "25,000", "1,000,000"]
+
+
+def test_collation_groups_case_and_accent_variants(spark):
+    from estatekit.sources.tables import ListingTables
+    # Made-up properties for the test: one state spelled three ways.
+    props = spark.createDataFrame(
+        [(1, "a", "TX", "Condo"), (2, "b", "tx", "condo"), (3, "c", "Tx", "Condo"),
+         (4, "d", "CA", "Land")],
+        "id long, property_id string, state string, property_type string")
+    vals = spark.createDataFrame([], "id long, property_id string, valuation_type string")
+    t = ListingTables(properties=props, hoa=vals, rehab=vals, valuations=vals)
+    exact = R.summary_line(t).first().summary_info
+    folded = R.summary_line(t, collation="UNICODE_CI_AI").first().summary_info
+    assert "across 4 states" in exact and "across 2 states" in folded
+    shares = {r.property_type: r["count"] for r in
+              R.property_type_shares(t, collation="UNICODE_CI_AI").collect()}
+    assert shares == {"Condo": 3, "Land": 1}
