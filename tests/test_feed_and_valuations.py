@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from estatekit.plans import feed as FD
+from estatekit.plans import market as M
 from estatekit.plans import valuations as V
 from estatekit.sources.tables import read_feed, read_tables
 from oracle import assert_same_rows, duck_connection
@@ -52,3 +53,17 @@ def test_quarantine_writes_and_reads_back(spark, small, scratch):
     feed = read_feed(spark, small)
     stored = FD.quarantine_rejected(feed, scratch + "/quarantine")
     assert stored.count() == FD.rejected_rows(feed).count()
+
+
+MARKET_CASES = [
+    ("rent_yield_by_state", M.rent_yield_by_state, M.RENT_YIELD_BY_STATE_SQL),
+    ("stale_valuations", lambda t: M.stale_valuations(t, M.RUN_AS_OF), M.STALE_VALUATIONS_SQL),
+    ("hoa_monthly_dues", M.hoa_monthly_dues, M.HOA_MONTHLY_DUES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,build,sql", MARKET_CASES, ids=[c[0] for c in MARKET_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_market_query_matches_reference_sql(spark, request, which, name, build, sql):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(build(read_tables(spark, folder)), duck_connection(folder), sql)
