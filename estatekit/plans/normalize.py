@@ -116,10 +116,17 @@ def rehab_scope(underwriting: Column, calculation: Column) -> Column:
                     F.lit(", Calculation: $"), money_text(calculation))
 
 
-def normalize_rehab_estimates(clean: DataFrame,
-                              loaded_at: Instant = None) -> DataFrame:
-    """One row per cleaned row with a positive estimate or calculation."""
+def normalize_rehab_estimates(clean: DataFrame, loaded_at: Instant = None,
+                              feed_columns: set[str] | None = None) -> DataFrame:
+    """One row per cleaned row with a positive estimate or calculation.
+
+    With ``feed_columns`` (the raw feed's columns), a rehab column the feed
+    lacks counts as 0 (printed as $0.00); lacking both gives no rows.
+    """
     u, c = F.col("underwriting_rehab"), F.col("rehab_calculation")
+    if feed_columns is not None:
+        u = u if "underwriting_rehab" in feed_columns else F.lit(0.0)
+        c = c if "rehab_calculation" in feed_columns else F.lit(0.0)
     shaped = clean.filter((u > 0) | (c > 0)).select(
         "source_line",
         F.col("property_title").alias("property_id"),
@@ -163,7 +170,7 @@ def normalize_all(feed: DataFrame, as_of: Day = None,
     return {
         PROPERTIES: normalize_properties(rows, loaded_at),
         HOA_DETAILS: normalize_hoa_details(rows, loaded_at),
-        REHAB_ESTIMATES: normalize_rehab_estimates(rows, loaded_at),
+        REHAB_ESTIMATES: normalize_rehab_estimates(rows, loaded_at, set(feed.columns)),
         VALUATIONS: normalize_valuations(rows, as_of, loaded_at),
     }
 
