@@ -48,3 +48,13 @@ def percent_text(share: Column, places: int = 1) -> Column:
 def first_chars(col: Column | str, n: int) -> Column:
     """The first ``n`` characters; null stays null."""
     return F.substring(_c(col), 1, n)
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_midnight_micros(day: Column | str) -> Column:
+    """Epoch microseconds of a date's UTC midnight."""
+    return F.unix_date(_c(day)).cast("long") * F.lit(86_400_000_000)

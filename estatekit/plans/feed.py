@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatekit.functions.display import utc_midnight_micros
 from estatekit.functions.numbers import NUMBER_CORE, PLAIN_NUMBER
 from estatekit.functions.text import null_tokens, strip_white_space
 from estatekit.operators.dedup import drop_copies
@@ -97,14 +98,13 @@ def resent_line_dedup(feed: DataFrame) -> DataFrame:
 def delivery_day(batch_name: Column) -> Column:
     """The yyyymmdd date in a 'listings_yyyymmdd.csv' file name."""
     digits = F.regexp_extract(batch_name, r"listings_([0-9]{8})\.csv", 1)
-    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
+    return F.try_to_date(digits, "yyyyMMdd")
 
 
 def late_rows(feed: DataFrame, lag_hours: int = 24) -> DataFrame:
     """Per delivery file: lines captured more than ``lag_hours`` before its day."""
     day = delivery_day(F.col("batch_name"))
-    midnight = day.cast("timestamp")
-    lag_micros = F.unix_micros(midnight) - F.unix_micros(F.col("captured_at"))
+    lag_micros = utc_midnight_micros(day) - F.unix_micros(F.col("captured_at"))
     late = feed.select("batch_name", "source_line", day.alias("delivery_day"),
                        lag_micros.alias("_lag")) \
         .filter(F.col("_lag") > F.lit(lag_hours * 3600 * 1_000_000))

@@ -53,10 +53,19 @@ VALUATION_COLUMNS = ("id", "property_id", "valuation_type", "estimated_value",
 
 
 def timestamp_literal(value: Instant) -> Column:
-    """A timestamp literal read in the session time zone (now when None)."""
+    """A timestamp literal for a UTC wall-clock time (now when None).
+
+    Built from epoch microseconds, so it names the same instant whatever the
+    session time zone.
+    """
     value = resolve_clock(None, value)[1]
-    text = value.strftime("%Y-%m-%d %H:%M:%S.%f") if isinstance(value, dt.datetime) else value
-    return F.to_timestamp(F.lit(text))
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (value - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def date_literal(value: Day) -> Column:

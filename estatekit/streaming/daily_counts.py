@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatekit.functions.display import utc_day
 from estatekit.plans.cleaning import clean_feed
 from estatekit.sources import publish
 from estatekit.streaming.feed_stream import feed_stream, run_to_end
@@ -23,7 +24,7 @@ RESULT = "daily_state_counts"
 def daily_state_counts(lines: DataFrame) -> DataFrame:
     """Per (capture_day, state): lines and average positive list price."""
     price = F.col("list_price")
-    return lines.groupBy(F.to_date("captured_at").alias("capture_day"), "state").agg(
+    return lines.groupBy(utc_day("captured_at").alias("capture_day"), "state").agg(
         F.count(F.lit(1)).alias("lines"),
         F.avg(F.when(price > 0, price)).alias("avg_list_price"))
 

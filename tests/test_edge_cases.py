@@ -168,3 +168,30 @@ def test_no_input_rows_give_empty_tables(spark):
     feed = spark.createDataFrame([], FEED_SCHEMA)
     tables = N.normalize_all(feed, N.RUN_AS_OF, AT)
     assert all(df.count() == 0 for df in tables.values())
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small):
+    from estatekit.plans import feed as FD
+    from estatekit.sources.tables import read_feed
+    from estatekit.streaming.daily_counts import daily_state_counts
+
+    def run():
+        feed = read_feed(spark, small)
+        clean = clean_feed(feed)
+        return (
+            sorted((tuple(r) for r in FD.late_rows(feed).collect()), key=repr),
+            sorted((tuple(r) for r in daily_state_counts(
+                clean.select("source_line", "captured_at", "state", "list_price")
+                .dropDuplicates(["source_line"])).collect()), key=repr),
+            {r.created_at for r in N.normalize_hoa_details(clean, AT).collect()},
+        )
+
+    before = run()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
+    assert before[2] == {dt.datetime(2025, 6, 29, 0, 0)}
