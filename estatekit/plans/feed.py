@@ -72,7 +72,7 @@ def rejected_rows(feed: DataFrame) -> DataFrame:
 
 def quarantine_rejected(feed: DataFrame, path: str) -> DataFrame:
     """Write the rejected rows to a quarantine table and read it back."""
-    rejected_rows(feed).write.mode("overwrite").parquet(path)
+    rejected_rows(feed).write.mode("errorifexists").parquet(path)
     return feed.sparkSession.read.parquet(path)
 
 

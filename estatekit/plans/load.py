@@ -8,9 +8,9 @@ columns it needs; the cleaned feed is persisted (memory, spilling to disk)
 for the four writes and recomputed from the feed if an executor is lost.
 
 A run can be restarted with the same ``run_id``: tables that a stopped
-attempt already finished (Spark wrote their success marker) are kept, the
-rest are rewritten, and the ids come out the same because numbering is a
-pure function of the input.
+attempt logged as finished are kept, the rest are written again to new
+attempt folders (nothing is overwritten), and the ids come out the same
+because numbering is a pure function of the input.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from estatekit.plans.normalize import (RUN_AS_OF, RUN_LOADED_AT, Day, Instant, r
                                       NORMALIZE_REHAB_ESTIMATES_SQL,
                                       NORMALIZE_VALUATIONS_SQL, normalize_all)
 from estatekit.schemas import LOAD_TABLES
-from estatekit.session import new_work_dir, path_exists
+from estatekit.session import new_work_dir
 from estatekit.sources import publish
 from estatekit.sources.tables import read_feed
 
@@ -53,38 +53,30 @@ def audit_counts(spark: SparkSession, root: str, version: str | None = None) ->
     return out
 
 
-def committed_versions(spark: SparkSession, root: str) -> set[str]:
-    commits = f"{root.rstrip('/')}/commits"
-    if not path_exists(spark, commits):
-        return set()
-    rows = spark.read.schema(publish.COMMIT_SCHEMA).parquet(commits).select("version").collect()
-    return {r.version for r in rows}
-
-
 def run_load(spark: SparkSession, feed: DataFrame, root: str,
              as_of: Day = None, loaded_at: Instant = None,
              run_id: str | None = None) -> DataFrame:
     """Load the feed into the four tables under ``root`` and report the counts.
 
-    With ``run_id`` the run resumes a stopped attempt of the same id; without
-    it every run writes a fresh version.
+    With ``run_id`` the run resumes a stopped attempt of the same id (tables
+    it logged as finished are kept); without it every run writes a fresh
+    version.
     """
     require_title(feed)
     as_of, loaded_at = resolve_clock(as_of, loaded_at)
     version = run_id or publish.new_version()
-    if run_id and version in committed_versions(spark, root):
+    if run_id and version in publish.committed_versions(spark, root):
         return audit_counts(spark, root, version)
+    done = publish.finished_tables(spark, root, version) if run_id else {}
     clean = clean_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = normalize_all(feed, as_of, loaded_at, clean=clean)
-        for name, df in tables.items():
-            done = f"{publish.table_path(root, version, name)}/_SUCCESS"
-            if run_id and path_exists(spark, done):
-                continue
-            publish.write_version(root, version, {name: df})
+        paths = {name: done[name] if name in done
+                 else publish.write_table(spark, root, version, name, df)
+                 for name, df in tables.items()}
     finally:
         clean.unpersist()
-    publish.commit_version(spark, root, version, list(tables))
+    publish.commit_version(spark, root, version, paths)
     return audit_counts(spark, root, version)
 
 

@@ -64,7 +64,7 @@ def read_listing_csv(spark: SparkSession, candidates: Sequence[str],
 def write_listing_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write rows as CSV with a header, every field quoted, quotes doubled and
     edge white space kept; null is an empty field."""
-    writer = df.write.mode("overwrite").options(**_COMMON).options(
+    writer = df.write.mode("errorifexists").options(**_COMMON).options(
         quoteAll="true", nullValue="", emptyValue='""')
     if partition_by:
         writer = writer.partitionBy(partition_by)

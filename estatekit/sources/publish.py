@@ -2,14 +2,16 @@
 
 Layout under a root folder::
 
-    root/loads/<version>/<table>/   Parquet files of one table of one load
-    root/commits/                   append-only Parquet log, one row per load
-
-A load writes all its tables under a fresh version folder, then appends one
-commit row naming that version. Readers take the newest committed version,
-so until the commit is written they keep seeing the complete previous
-load, and a stopped run's folder (never committed) is never read. Spark's
-file committer makes each write appear whole, and nothing is ever deleted.
+    root/loads/<version>/<table>/attempt-<id>/   Parquet files of one write
+    root/loads/<version>/progress/               log: table -> finished attempt
+    root/commits/                                log: one row per published load
+
+Every write goes to a new attempt folder and never replaces files. After a
+table's write finishes, one progress row names its folder. After all of a
+load's tables are written, one commit row names the version and its table
+folders. Readers take the newest committed version, so until the commit is
+written they keep seeing the complete previous load. A stopped run's
+folders, never logged, are never read, and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -28,7 +30,12 @@ from estatekit.session import path_exists
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
-    T.StructField("tables", T.ArrayType(T.StringType())),
+    T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+])
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("table", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("written_at", T.TimestampType()),
 ])
 
 
@@ -42,52 +49,103 @@ def new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(root: str, version: str, table: str) -> str:
-    return f"{_root(root)}/loads/{version}/{table}"
+def write_once(df: DataFrame, folder: str) -> str:
+    """Write a frame to a new attempt folder under ``folder``; return its path."""
+    path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def append_log(spark: SparkSession, log: str, schema: T.StructType, values: tuple) -> None:
+    """Append one row to an append-only Parquet log (a null timestamp means now)."""
+    cols = []
+    for field, value in zip(schema.fields, values):
+        if isinstance(field.dataType, T.TimestampType) and value is None:
+            cols.append(F.current_timestamp().alias(field.name))
+        elif isinstance(field.dataType, T.MapType):
+            keys = F.array(*[F.lit(k) for k in value]).cast("array<string>")
+            vals = F.array(*[F.lit(v) for v in value.values()]).cast("array<string>")
+            cols.append(F.map_from_arrays(keys, vals).alias(field.name))
+        else:
+            cols.append(F.lit(value).cast(field.dataType).alias(field.name))
+    spark.range(1).select(*cols).write.mode("append").parquet(log)
+
+
+def read_log(spark: SparkSession, log: str, schema: T.StructType) -> DataFrame | None:
+    """An append-only log, or None before its first row."""
+    if not path_exists(spark, log):
+        return None
+    return spark.read.schema(schema).parquet(log)
+
+
+def progress_log(root: str, version: str) -> str:
+    return f"{_root(root)}/loads/{version}/progress"
+
 
+def finished_tables(spark: SparkSession, root: str, version: str) -> dict[str, str]:
+    """Tables of a version whose write finished, with their folders."""
+    log = read_log(spark, progress_log(root, version), PROGRESS_SCHEMA)
+    if log is None:
+        return {}
+    return {r.table: r.path for r in log.orderBy("written_at").collect()}
 
-def write_version(root: str, version: str, tables: Mapping[str, DataFrame]) -> None:
-    """Write every table of one load under its version folder, in order."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(root, version, name))
 
+def write_table(spark: SparkSession, root: str, version: str, name: str,
+                df: DataFrame) -> str:
+    """Write one table of a version and log it as finished."""
+    path = write_once(df, f"{_root(root)}/loads/{version}/{name}")
+    append_log(spark, progress_log(root, version), PROGRESS_SCHEMA, (name, path, None))
+    return path
 
-def commit_version(spark: SparkSession, root: str, version: str, names: list[str]) -> None:
+
+def write_version(spark: SparkSession, root: str, version: str,
+                  tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Write every table of one load, in order; return their folders."""
+    return {name: write_table(spark, root, version, name, df) for name, df in tables.items()}
+
+
+def commit_version(spark: SparkSession, root: str, version: str,
+                   paths: Mapping[str, str]) -> None:
     """Make a written version the published one."""
-    row = spark.range(1).select(
-        F.lit(version).alias("version"),
-        F.current_timestamp().alias("committed_at"),
-        F.array(*[F.lit(n) for n in names]).cast("array<string>").alias("tables"))
-    row.write.mode("append").parquet(f"{_root(root)}/commits")
+    append_log(spark, f"{_root(root)}/commits", COMMIT_SCHEMA, (version, None, dict(paths)))
 
 
 def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
             version: str | None = None) -> str:
     """Write all tables, then commit them as one new published version."""
     version = version or new_version()
-    write_version(root, version, tables)
-    commit_version(spark, root, version, list(tables))
+    commit_version(spark, root, version, write_version(spark, root, version, tables))
     return version
 
 
+def _commit(spark: SparkSession, root: str, version: str | None):
+    log = read_log(spark, f"{_root(root)}/commits", COMMIT_SCHEMA)
+    if log is None:
+        return None
+    if version is not None:
+        log = log.filter(F.col("version") == version)
+    latest = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect()
+    return latest[0] if latest else None
+
+
 def published_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version, or None before the first commit."""
-    commits = f"{_root(root)}/commits"
-    if not path_exists(spark, commits):
-        return None
-    latest = (spark.read.schema(COMMIT_SCHEMA).parquet(commits)
-              .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-              .limit(1).collect())
-    return latest[0].version if latest else None
+    commit = _commit(spark, root, None)
+    return commit.version if commit else None
+
+
+def committed_versions(spark: SparkSession, root: str) -> set[str]:
+    log = read_log(spark, f"{_root(root)}/commits", COMMIT_SCHEMA)
+    return set() if log is None else {r.version for r in log.select("version").collect()}
 
 
 def read_published(spark: SparkSession, root: str, table: str,
                    version: str | None = None) -> DataFrame:
     """Read one table of the published (or a given committed) version."""
-    version = version or published_version(spark, root)
-    if version is None:
+    commit = _commit(spark, root, version)
+    if commit is None:
         raise FileNotFoundError(f"nothing is published under {root}")
-    return spark.read.parquet(table_path(root, version, table))
+    return spark.read.parquet(commit.tables[table])
 
 
 def create_tables(spark: SparkSession, root: str, extended: bool = False) -> str:

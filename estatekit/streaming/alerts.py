@@ -4,8 +4,9 @@ Each micro-batch is reduced to one candidate per title (its smallest line,
 combined map-side so a hot title stays cheap) and compared with the alerts
 already raised by earlier batches. A title gets an alert when it is new, or
 a correction when a late line with a smaller number arrives; re-sent and
-later lines never add rows. Alerts are stored per batch id, so a replayed
-batch rewrites its own alerts and never reads them as earlier ones.
+later lines never add rows. Alerts are staged and logged per batch id, so a
+replayed batch stores its alerts again, counted once, and never reads them
+as earlier ones.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.plans.cleaning import clean_feed
-from estatekit.session import path_exists
-from estatekit.streaming.feed_stream import feed_stream, run_to_end
+from estatekit.streaming.feed_stream import feed_stream, run_to_end, stage_batch, staged_paths
 
 ALERT_FIELDS = ("source_line", "captured_at", "city", "state", "list_price")
 
@@ -34,14 +34,14 @@ def stream_new_listing_alerts(spark: SparkSession, source_dir: str, root: str,
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         candidates = _first_per_title(batch)
-        if path_exists(spark, alerts):
-            known = (spark.read.option("basePath", alerts).parquet(alerts)
-                     .filter(F.col("batch") < batch_id)
+        earlier = staged_paths(spark, alerts, before=batch_id)
+        if earlier:
+            known = (spark.read.parquet(*earlier)
                      .groupBy("property_title").agg(F.min("source_line").alias("_known")))
             candidates = candidates.join(known, "property_title", "left").filter(
                 F.col("_known").isNull() | (F.col("source_line") < F.col("_known"))
             ).drop("_known")
-        candidates.write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
+        stage_batch(spark, candidates, alerts, batch_id)
 
     clean = clean_feed(feed_stream(spark, source_dir, max_files_per_trigger)) \
         .select("property_title", *ALERT_FIELDS)
@@ -53,7 +53,12 @@ def stream_new_listing_alerts(spark: SparkSession, source_dir: str, root: str,
 
 def current_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """One row per alerted title with its smallest line so far."""
-    stored = spark.read.option("basePath", alerts).parquet(alerts).drop("batch")
+    paths = staged_paths(spark, alerts)
+    if not paths:
+        return spark.createDataFrame(
+            [], "property_title string, first_line bigint, captured_at timestamp, "
+                "city string, state string, list_price double")
+    stored = spark.read.parquet(*paths)
     return _first_per_title(stored).select(
         "property_title", F.col("source_line").alias("first_line"), "captured_at", "city",
         "state", "list_price")

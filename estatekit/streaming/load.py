@@ -1,7 +1,8 @@
 """Continuous load of the listing feed into the four published tables.
 
-Each micro-batch is first staged as Parquet under its batch id (rewritten
-whole if the batch is replayed after a failure), then the four tables are
+Each micro-batch is first staged as Parquet and logged under its batch id
+(a batch replayed after a failure is staged again and counted once), then
+the four tables are
 rebuilt from every staged row and published as one version named after the
 batch. Because ids and first lines depend on the whole feed order, a late
 line can renumber later rows; rebuilding from the staged rows keeps the
@@ -17,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from estatekit.plans import load
 from estatekit.plans.normalize import Day, Instant, resolve_clock
 from estatekit.schemas import FEED_SCHEMA
-from estatekit.session import path_exists
-from estatekit.streaming.feed_stream import feed_stream, run_to_end
+from estatekit.sources import publish
+from estatekit.streaming.feed_stream import feed_stream, run_to_end, stage_batch, staged_paths
 
 
 def staged_rows(spark: SparkSession, staged: str) -> DataFrame:
-    """All feed rows staged so far (committed batch folders only)."""
-    return (spark.read.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
-            .parquet(staged))
+    """All feed rows staged so far, each micro-batch once."""
+    paths = staged_paths(spark, staged)
+    if not paths:
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return spark.read.schema(FEED_SCHEMA).parquet(*paths)
 
 
 def stream_listing_load(spark: SparkSession, source_dir: str, root: str,
@@ -36,7 +39,7 @@ def stream_listing_load(spark: SparkSession, source_dir: str, root: str,
     tables = f"{root.rstrip('/')}/tables"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staged}/batch={batch_id:012d}")
+        stage_batch(spark, batch, staged, batch_id)
         load.run_load(spark, staged_rows(spark, staged), tables, as_of, loaded_at,
                       run_id=f"stream-batch-{batch_id:012d}")
 
@@ -44,6 +47,6 @@ def stream_listing_load(spark: SparkSession, source_dir: str, root: str,
               .foreachBatch(each_batch)
               .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
     run_to_end(writer, "listing_load")
-    if not path_exists(spark, f"{tables}/commits"):
+    if publish.published_version(spark, tables) is None:
         load.run_load(spark, spark.createDataFrame([], FEED_SCHEMA), tables, as_of, loaded_at)
     return load.audit_counts(spark, tables)

@@ -61,7 +61,7 @@ def test_restart_after_a_stop_equals_one_uninterrupted_run(spark, small, scratch
     before = publish.published_version(spark, scratch)
     # A stopped attempt: only the first two tables were written, nothing committed.
     tables = normalize_all(feed, RUN_AS_OF, RUN_LOADED_AT, clean=clean_feed(feed))
-    publish.write_version(scratch, run_id, {k: tables[k] for k in LOAD_TABLES[:2]})
+    publish.write_version(spark, scratch, run_id, {k: tables[k] for k in LOAD_TABLES[:2]})
     assert publish.published_version(spark, scratch) == before
     counts = _counts(load.listing_load_restartable(spark, feed, scratch,
                                                    RUN_AS_OF, RUN_LOADED_AT))
