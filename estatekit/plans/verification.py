@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estatekit.plans import reports as R
 from estatekit.plans.summary import property_summary
-from estatekit.sources.tables import ListingTables, read_tables
+from estatekit.sources.tables import ListingTables, dataset_path, read_tables
 
 
 def _lines(section: str, report: str, df: DataFrame) -> DataFrame:
@@ -25,11 +25,16 @@ def _lines(section: str, report: str, df: DataFrame) -> DataFrame:
                            F.row_number().over(order).alias("position"), "line")
 
 
-def verification_report(spark: SparkSession, t: ListingTables) -> DataFrame:
-    """(section, report, position, line) for every line of the verification run."""
+def verification_report(spark: SparkSession, t: ListingTables,
+                        locations: dict[str, str] | None = None) -> DataFrame:
+    """(section, report, position, line) for every line of the verification run.
+
+    ``locations`` (table name to folder) lets the overview size each table
+    with one file-system summary.
+    """
     view = property_summary(t)
     parts = [
-        ("overview", "table_overview", R.table_overview(spark, t)),
+        ("overview", "table_overview", R.table_overview(spark, t, locations)),
         ("counts", "record_counts", R.record_counts(t)),
         ("integrity", "integrity_checks", R.integrity_checks(t)),
         ("samples", "property_sample", R.property_sample(t)),
@@ -54,4 +59,6 @@ def verification_report(spark: SparkSession, t: ListingTables) -> DataFrame:
 
 
 def verification_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return verification_report(spark, read_tables(spark, folder))
+    t = read_tables(spark, folder)
+    return verification_report(
+        spark, t, {name: dataset_path(folder, name) for name, _ in t.named()})

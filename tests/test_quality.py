@@ -80,3 +80,40 @@ def test_upsert_matches_reference_and_is_idempotent(spark, small, scratch):
     cols = list(M.UPSERT_COLUMNS)
     assert again.select(*cols).exceptAll(merged.select(*cols)).count() == 0
     assert again.count() == merged.count()
+
+
+def test_upsert_moves_updated_at_only_on_real_change(spark):
+    import datetime as dt
+    from estatekit.schemas import FEED_SCHEMA, FEED_TEXT_COLUMNS
+    stamp = dt.datetime(2024, 1, 1)
+    # Made-up property rows and feed lines for the test.
+    target = spark.createDataFrame(
+        [(1, "same", "1 A St", 2000, "Town", "TX", "75001", "Condo", 2, 1, 900, None, None,
+          stamp, stamp),
+         (2, "moved", "2 B St", 1990, "Town", "TX", "75001", "Condo", 3, 2, 1200, None, None,
+          stamp, None)],
+        "id long, property_id string, address string, year_built int, city string, "
+        "state string, zip_code string, property_type string, bedrooms int, bathrooms int, "
+        "sqft_total int, sqft_basement int, parking string, created_at timestamp, "
+        "updated_at timestamp")
+
+    def line(n, title, address, year, bed, bath, sqft, at):
+        values = {c: None for c in FEED_TEXT_COLUMNS}
+        values.update(property_title=title, address=address, year_built=year, city="Town",
+                      state="TX", zip="75001", property_type="Condo", bed=bed, bath=bath,
+                      sqft_total=sqft)
+        return (n, "listings_20240601.csv", at, *[values[c] for c in FEED_TEXT_COLUMNS])
+
+    june = dt.datetime(2024, 6, 1)
+    feed = spark.createDataFrame([
+        line(1, "same", "1 A St", "2000", "2", "1", "900", june),
+        line(2, "moved", "2 B St", "1990", "3", "2", "1200", june),
+        line(3, "moved", "9 New Rd", "1990", "3", "2", "1200", june + dt.timedelta(hours=1)),
+        line(4, "fresh", "5 C St", "2010", "1", "1", "500", june + dt.timedelta(hours=2)),
+    ], FEED_SCHEMA)
+    merged = {r.property_id: r for r in
+              M.upsert_properties(target, M.latest_changes(feed)).collect()}
+    assert merged["same"].updated_at == stamp
+    assert merged["moved"].address == "9 New Rd"
+    assert merged["moved"].updated_at == june + dt.timedelta(hours=1)
+    assert merged["fresh"].id == 3 and merged["fresh"].created_at == june + dt.timedelta(hours=2)

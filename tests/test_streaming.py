@@ -80,3 +80,19 @@ def test_alerts_resume_from_saved_progress(spark, small, scratch):
     assert second.count() == clean.select("property_title").distinct().count()
     assert second.count() >= first_count
     assert second.groupBy("property_title").count().filter("count > 1").count() == 0
+
+
+def test_stream_load_resumes_and_ends_equal_to_batch(spark, small, scratch):
+    feed = read_dataset(spark, small, "feed")
+    source = os.path.join(scratch, "source")
+    run = os.path.join(scratch, "run")
+    parts = feed.withColumn("_half", F.abs(F.hash("batch_name")) % 2)
+    parts.filter("_half = 0").drop("_half").write.parquet(os.path.join(source, "a"))
+    stream_listing_load(spark, os.path.join(source, "*"), run, RUN_AS_OF, RUN_LOADED_AT)
+    parts.filter("_half = 1").drop("_half").write.parquet(os.path.join(source, "b"))
+    counts = {r.table_name: r.record_count for r in stream_listing_load(
+        spark, os.path.join(source, "*"), run, RUN_AS_OF, RUN_LOADED_AT).collect()}
+    expected = normalize_all(feed, RUN_AS_OF, RUN_LOADED_AT)
+    for name, df in expected.items():
+        assert counts[name] == df.count()
+        assert _same(publish.read_published(spark, os.path.join(run, "tables"), name), df)
