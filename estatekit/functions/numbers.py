@@ -42,7 +42,8 @@ def lenient_double(col: Column | str) -> Column:
     """Parse text as a double; null when it is not a plain finite number.
 
     As one expression the parsed value is referenced twice; bulk cleaning
-    uses ``number_core`` and ``finite`` in separate projections instead.
+    strips, parses (``parse_plain_number``) and guards (``finite``) in
+    separate projections instead, so each step runs once per value.
     """
     return finite(number_core(col).try_cast("double"))
 

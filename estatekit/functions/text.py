@@ -44,14 +44,6 @@ def null_if_in(col: Column | str, values: Iterable[str] = TEXT_SENTINELS) -> Col
     return F.when(~c.isin(list(values)), c)
 
 
-def clean_text(col: Column | str) -> Column:
-    """Trim, then clear the sentinel values that mean "missing"."""
-    return null_if_in(strip_white_space(col))
-
-
-def is_blank(col: Column | str) -> Column:
-    """True for text that is empty after stripping white space (null stays null)."""
-    return strip_white_space(col) == F.lit("")
 
 
 def fold_spaces_lower(col: Column | str) -> Column:

@@ -22,7 +22,7 @@ def null_violations(df: DataFrame, table: str, columns: Sequence[str],
     parts = [df.filter(F.col(c).isNull()).select(
         F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
         F.col(id_col).cast("long").alias("id")) for c in columns]
-    return _union(parts)
+    return union_all(parts)
 
 
 def duplicate_values(df: DataFrame, table: str, column: str) -> DataFrame:
@@ -56,12 +56,9 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
         parent.select(key), key, "left_anti")
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Stack frames with the same columns, by name."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return _union(parts)

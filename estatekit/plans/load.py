@@ -42,8 +42,8 @@ def run_identity(feed: DataFrame, as_of, loaded_at) -> str:
 
 def audit_counts(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
     """(table_name, record_count) of the four tables of a published load."""
-    version = version or publish.published_version(spark, root)
-    parts = [publish.read_published(spark, root, name, version)
+    paths = publish.committed_tables(spark, root, version)
+    parts = [spark.read.parquet(paths[name])
              .agg(F.count(F.lit(1)).alias("record_count"))
              .select(F.lit(name).alias("table_name"), "record_count")
              for name in LOAD_TABLES]
@@ -69,6 +69,9 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
         return audit_counts(spark, root, version)
     done = publish.finished_tables(spark, root, version) if run_id else {}
     clean = clean_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    # Build the cache once before the writes: their independent stages would
+    # otherwise each compute the cleaning while the cache is still empty.
+    clean.count()
     try:
         tables = normalize_all(feed, as_of, loaded_at, clean=clean)
         paths = {name: done[name] if name in done

@@ -88,12 +88,6 @@ RECORD_FILES = {
     "valuation_sources": "valuation_sources",
 }
 
-PROPERTY_CORE_COLUMNS = (
-    "id", "property_id", "address", "year_built", "city", "state", "zip_code",
-    "property_type", "bedrooms", "bathrooms", "sqft_total", "sqft_basement",
-    "parking", "pool", "commercial", "created_at",
-)
-
 PROPERTY_EXTENDED_COLUMNS = (
     "id", "property_id", "address", "year_built", "city", "state", "zip_code",
     "property_type", "bedrooms", "bathrooms", "sqft_total", "sqft_basement",

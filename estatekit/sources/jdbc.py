@@ -43,17 +43,3 @@ def export_and_count(spark: SparkSession, t: ListingTables, url: str,
                      properties: Mapping[str, str], batch_size: int = 10_000) -> DataFrame:
     export_tables(t, url, properties, batch_size)
     return read_back_counts(spark, [name for name, _ in t.named()], url, properties)
-
-
-def source_counts(t: ListingTables) -> DataFrame:
-    """(table_name, record_count) of the frames, to compare with the read-back."""
-    out = None
-    for name, df in t.named():
-        part = df.agg(F.count(F.lit(1)).alias("record_count")) \
-            .select(F.lit(name).alias("table_name"), "record_count")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def frames_by_name(t: ListingTables) -> Mapping[str, DataFrame]:
-    return dict(t.named())

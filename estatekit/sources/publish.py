@@ -139,13 +139,19 @@ def committed_versions(spark: SparkSession, root: str) -> set[str]:
     return set() if log is None else {r.version for r in log.select("version").collect()}
 
 
-def read_published(spark: SparkSession, root: str, table: str,
-                   version: str | None = None) -> DataFrame:
-    """Read one table of the published (or a given committed) version."""
+def committed_tables(spark: SparkSession, root: str,
+                     version: str | None = None) -> dict[str, str]:
+    """Table folders of the published (or a given committed) version."""
     commit = _commit(spark, root, version)
     if commit is None:
         raise FileNotFoundError(f"nothing is published under {root}")
-    return spark.read.parquet(commit.tables[table])
+    return dict(commit.tables)
+
+
+def read_published(spark: SparkSession, root: str, table: str,
+                   version: str | None = None) -> DataFrame:
+    """Read one table of the published (or a given committed) version."""
+    return spark.read.parquet(committed_tables(spark, root, version)[table])
 
 
 def create_tables(spark: SparkSession, root: str, extended: bool = False) -> str:
