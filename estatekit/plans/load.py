@@ -75,7 +75,8 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
     try:
         tables = normalize_all(feed, as_of, loaded_at, clean=clean)
         paths = {name: done[name] if name in done
-                 else publish.write_table(spark, root, version, name, df)
+                 else publish.write_table(spark, root, version, name, df,
+                                          log_progress=run_id is not None)
                  for name, df in tables.items()}
     finally:
         clean.unpersist()

@@ -91,10 +91,11 @@ def finished_tables(spark: SparkSession, root: str, version: str) -> dict[str, s
 
 
 def write_table(spark: SparkSession, root: str, version: str, name: str,
-                df: DataFrame) -> str:
-    """Write one table of a version and log it as finished."""
+                df: DataFrame, log_progress: bool = True) -> str:
+    """Write one table of a version; log it as finished for a later resume."""
     path = write_once(df, f"{_root(root)}/loads/{version}/{name}")
-    append_log(spark, progress_log(root, version), PROGRESS_SCHEMA, (name, path, None))
+    if log_progress:
+        append_log(spark, progress_log(root, version), PROGRESS_SCHEMA, (name, path, None))
     return path
 
 
