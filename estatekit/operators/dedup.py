@@ -1,8 +1,8 @@
 """Keep-first and copy removal, as aggregations with map-side combine.
 
-Both run as one hash or sort aggregation, so a hot key (one title on a
-third of all lines) is reduced inside every map task before the shuffle and
-never gathers its rows into a single task.
+Both run as one aggregation, so a hot key (one title on a third of all
+lines) is reduced inside every map task before the shuffle and never
+gathers its rows into a single task.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str,
 def drop_copies(df: DataFrame, key: str, count_col: str | None = None) -> DataFrame:
     """One row per ``key`` where rows equal on ``key`` are identical copies.
 
-    With ``count_col``, also report how many rows carried each key.
+    Copies are identical in every column, so grouping by all columns gives
+    one group per key; that runs as a hash aggregation (no per-task sort)
+    and combines copies map-side. With ``count_col``, also report how many
+    rows carried each key.
     """
-    others = [c for c in df.columns if c != key]
-    aggs = [F.first(c, ignorenulls=False).alias(c) for c in others]
     if count_col:
-        aggs.append(F.count(F.lit(1)).alias(count_col))
-    return df.groupBy(key).agg(*aggs)
+        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+    return df.distinct()
