@@ -23,7 +23,8 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str,
     """Add ``prefix + v`` for each of ``values``: the value on the previous
     row of the same ``keys`` in ``order`` (null on a key's first row).
 
-    ``order`` must be unique within a key. ``order_value`` is a non-negative
+    Rows of a key tied on ``order`` must be identical copies (a copy then
+    sees its twin as the previous row). ``order_value`` is a non-negative
     numeric form of ``order`` used for chunking (default: ``order`` itself);
     ``width`` is the chunk width on that scale. Keys must not be null.
     """

@@ -127,11 +127,14 @@ def batch_summary(feed: DataFrame) -> DataFrame:
 
 
 def list_price_changes(feed: DataFrame, width: int = LINE_CHUNK) -> DataFrame:
-    """Every change of a title's positive list price from one line to the next."""
+    """Every change of a title's positive list price from one line to the next.
+
+    Re-sent copies need no separate removal: a copy sorts next to its twin,
+    compares equal to it and so never reports a change.
+    """
     priced = clean_feed(feed).filter(F.col("list_price") > 0) \
         .select("source_line", "property_title", "captured_at", "list_price")
-    lines = drop_copies(priced, "source_line")
-    prev = with_previous(lines, ["property_title"], "source_line", ["list_price"], width)
+    prev = with_previous(priced, ["property_title"], "source_line", ["list_price"], width)
     changed = prev.filter(F.col("prev_list_price").isNotNull()
                           & (F.col("prev_list_price") != F.col("list_price")))
     return changed.select(
