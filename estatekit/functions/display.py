@@ -19,7 +19,12 @@ def whole_money(col: Column | str) -> Column:
 
 
 def money_text(col: Column | str) -> Column:
-    """Two decimals with comma groups from the exact binary double; null prints nan."""
+    """Two decimals with comma groups from the exact binary double; null prints nan.
+
+    2.675 prints 2.67 (its binary value is below the tie). Exact for
+    magnitudes below 1e14; beyond 17 significant digits the JVM formatter
+    rounds from a shortened value.
+    """
     return F.coalesce(F.format_number(_c(col).cast("double"), 2), F.lit("nan"))
 
 
