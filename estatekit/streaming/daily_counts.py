@@ -1,11 +1,13 @@
 """Running counts of feed lines per capture day and state.
 
-Lines are deduplicated by ``source_line`` in the stream's state (copies may
-arrive at any time, so the state keeps every line number; the RocksDB state
-store holds it on disk, partitioned by key), then counted per UTC capture
-day and cleaned state. No watermark is used: late lines count in their
-capture day and none is dropped. Each micro-batch publishes the complete
-result table as a new version.
+Each micro-batch first collapses re-sent copies with a distinct (copies are
+identical rows, so they combine inside each task before any shuffle, however
+many there are), then drops lines already seen in earlier batches with an
+anti join on ``source_line``. The new lines are staged and logged under the
+batch id, together with their partial counts per UTC capture day and
+cleaned state. The result sums the partials of all batches. No watermark is
+used: late lines count in their capture day and none is dropped. A replayed
+batch is staged again and counted once.
 """
 
 from __future__ import annotations
@@ -15,33 +17,61 @@ from pyspark.sql import functions as F
 
 from estatekit.functions.display import utc_day
 from estatekit.plans.cleaning import clean_feed
-from estatekit.sources import publish
-from estatekit.streaming.feed_stream import feed_stream, run_to_end
+from estatekit.streaming.feed_stream import feed_stream, run_to_end, stage_batch, staged_paths
 
-RESULT = "daily_state_counts"
+LINE_COLUMNS = ("source_line", "captured_at", "state", "list_price")
 
 
-def daily_state_counts(lines: DataFrame) -> DataFrame:
-    """Per (capture_day, state): lines and average positive list price."""
-    price = F.col("list_price")
+def partial_counts(lines: DataFrame) -> DataFrame:
+    """Per (capture_day, state): lines, and sum and count of positive prices."""
+    price = F.when(F.col("list_price") > 0, F.col("list_price"))
     return lines.groupBy(utc_day("captured_at").alias("capture_day"), "state").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.avg(F.when(price > 0, price)).alias("avg_list_price"))
+        F.sum(price).alias("price_sum"),
+        F.count(price).alias("price_count"))
+
+
+def combine_counts(partials: DataFrame) -> DataFrame:
+    """Final counts and average positive list price from partial counts."""
+    totals = partials.groupBy("capture_day", "state").agg(
+        F.sum("lines").alias("lines"), F.sum("price_sum").alias("price_sum"),
+        F.sum("price_count").alias("price_count"))
+    return totals.select("capture_day", "state", "lines",
+                         F.try_divide(F.col("price_sum"), F.col("price_count"))
+                         .alias("avg_list_price"))
+
+
+def daily_state_counts(lines: DataFrame) -> DataFrame:
+    """Per (capture_day, state): lines and average positive list price."""
+    return combine_counts(partial_counts(lines))
 
 
 def stream_daily_state_counts(spark: SparkSession, source_dir: str, root: str,
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Run the counting stream over all files now in ``source_dir``."""
-    results = f"{root.rstrip('/')}/results"
+    seen = f"{root.rstrip('/')}/lines"
+    partials = f"{root.rstrip('/')}/partials"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        publish.publish(spark, results, {RESULT: batch}, version=f"batch-{batch_id:012d}")
+        lines = batch.select(*LINE_COLUMNS).distinct()
+        earlier = staged_paths(spark, seen, before=batch_id)
+        if earlier:
+            known = spark.read.parquet(*earlier).select("source_line")
+            lines = lines.join(known, "source_line", "left_anti")
+        new_lines = spark.read.parquet(stage_batch(spark, lines, seen, batch_id))
+        stage_batch(spark, partial_counts(new_lines), partials, batch_id)
 
-    lines = clean_feed(feed_stream(spark, source_dir, max_files_per_trigger)) \
-        .select("source_line", "captured_at", "state", "list_price") \
-        .dropDuplicates(["source_line"])
-    writer = (daily_state_counts(lines).writeStream.outputMode("complete")
-              .foreachBatch(each_batch)
+    clean = clean_feed(feed_stream(spark, source_dir, max_files_per_trigger))
+    writer = (clean.select(*LINE_COLUMNS).writeStream.foreachBatch(each_batch)
               .option("checkpointLocation", f"{root.rstrip('/')}/checkpoint"))
     run_to_end(writer, "daily_state_counts")
-    return publish.read_published(spark, results, RESULT)
+    return current_counts(spark, partials)
+
+
+def current_counts(spark: SparkSession, partials: str) -> DataFrame:
+    """The counts over every staged batch so far."""
+    paths = staged_paths(spark, partials)
+    if not paths:
+        return spark.createDataFrame(
+            [], "capture_day date, state string, lines bigint, avg_list_price double")
+    return combine_counts(spark.read.parquet(*paths))

@@ -14,7 +14,7 @@ from estatekit.plans.normalize import RUN_AS_OF, RUN_LOADED_AT, normalize_all
 from estatekit.sources import publish
 from estatekit.sources.tables import read_dataset
 from estatekit.streaming.alerts import stream_new_listing_alerts
-from estatekit.streaming.daily_counts import daily_state_counts, stream_daily_state_counts
+from estatekit.streaming.daily_counts import stream_daily_state_counts
 from estatekit.streaming.load import stream_listing_load
 
 
@@ -58,12 +58,36 @@ def test_alerts_once_per_title_with_first_line(spark, staged):
     assert _same(got, want)
 
 
+def _rows(df):
+    return {(r.capture_day, r.state): (r.lines, r.avg_list_price) for r in df.collect()}
+
+
 def test_daily_counts_equal_batch_counts(spark, staged):
     feed, source, run = staged
-    got = stream_daily_state_counts(spark, source, run, max_files_per_trigger=2)
+    got = _rows(stream_daily_state_counts(spark, source, run, max_files_per_trigger=2))
     lines = drop_copies(clean_feed(feed).select("source_line", "captured_at", "state",
                                                 "list_price"), "source_line")
-    assert _same(got, daily_state_counts(lines))
+    want = _rows(lines.groupBy(F.to_date("captured_at").alias("capture_day"), "state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg(F.when(F.col("list_price") > 0, F.col("list_price"))).alias("avg_list_price")))
+    assert got.keys() == want.keys()
+    for key, (n, avg) in want.items():
+        assert got[key][0] == n
+        assert (avg is None and got[key][1] is None) or abs(got[key][1] - avg) <= 1e-6 * avg
+
+
+def test_daily_counts_resume_and_count_each_line_once(spark, small, scratch):
+    feed = read_dataset(spark, small, "feed")
+    source = os.path.join(scratch, "source")
+    run = os.path.join(scratch, "run")
+    parts = feed.withColumn("_half", F.abs(F.hash("batch_name")) % 2)
+    parts.filter("_half = 0").drop("_half").write.parquet(os.path.join(source, "a"))
+    stream_daily_state_counts(spark, os.path.join(source, "*"), run)
+    # The second delivery re-sends every line of the first one as well.
+    feed.write.parquet(os.path.join(source, "b"))
+    got = stream_daily_state_counts(spark, os.path.join(source, "*"), run)
+    lines = clean_feed(feed).select("source_line").distinct().count()
+    assert got.agg(F.sum("lines")).first()[0] == lines
 
 
 def test_alerts_resume_from_saved_progress(spark, small, scratch):
