@@ -15,7 +15,6 @@ because numbering is a pure function of the input.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
 from pyspark import StorageLevel

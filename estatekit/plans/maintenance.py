@@ -3,7 +3,6 @@ feed upsert of the property table."""
 
 from __future__ import annotations
 
-import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
