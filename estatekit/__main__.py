@@ -76,6 +76,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "approx_distinct_summary": approx.approx_distinct_summary_job,
     "approx_price_quantiles": approx.approx_price_quantiles_by_state_job,
     "entity_groups": entities.listing_entity_groups_job,
+    "duplicate_listing_prices": entities.duplicate_listing_prices_job,
     "list_price_model": model.list_price_model_job,
     "verification_report": verification.verification_report_job,
     "listing_csv_export": export.listing_csv_export_job,

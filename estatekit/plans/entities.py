@@ -4,7 +4,8 @@ Two titles are linked when their folded forms are equal (lower case, white
 space runs as one space, trimmed), or when any of their feed rows share a
 non-null street address and zip, both folded the same way. Groups are the
 connected components of these links; each title gets the smallest title of
-its group (byte order) and the group's size.
+its group (byte order) and the group's size. Groups whose titles currently
+list at different prices point at double listings priced apart.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from estatekit.functions.text import fold_spaces_lower
 from estatekit.operators.components import connected_components, with_component_sizes
+from estatekit.operators.dedup import keep_first
 from estatekit.plans.cleaning import clean_feed
 from estatekit.sources.tables import read_feed
 
@@ -42,3 +44,29 @@ def listing_entity_groups(feed: DataFrame) -> DataFrame:
 
 def listing_entity_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     return listing_entity_groups(read_feed(spark, folder))
+
+
+def current_prices(feed: DataFrame) -> DataFrame:
+    """Per title, the positive list price of its largest feed line."""
+    priced = clean_feed(feed).filter(F.col("list_price") > 0) \
+        .select("property_title", "source_line", "list_price") \
+        .withColumn("_desc", -F.col("source_line"))
+    return keep_first(priced, ["property_title"], "_desc", ["list_price"]) \
+        .select("property_title", "list_price")
+
+
+def duplicate_listing_prices(feed: DataFrame) -> DataFrame:
+    """Entity groups whose titles currently list at different prices:
+    priced titles, distinct prices and the low and high price per group."""
+    groups = listing_entity_groups(feed).filter(F.col("group_size") >= 2)
+    priced = groups.join(current_prices(feed), "property_title")
+    per_group = priced.groupBy("group_key").agg(
+        F.count(F.lit(1)).alias("priced_titles"),
+        F.count_distinct("list_price").alias("distinct_prices"),
+        F.min("list_price").alias("low_price"),
+        F.max("list_price").alias("high_price"))
+    return per_group.filter(F.col("distinct_prices") >= 2)
+
+
+def duplicate_listing_prices_job(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicate_listing_prices(read_feed(spark, folder))

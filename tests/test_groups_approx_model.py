@@ -129,3 +129,25 @@ def test_verification_report_has_every_section(spark, small):
                         "valuation", "rehab", "quality"}
     counts = [r for r in rows if r.report == "record_counts"]
     assert [r.position for r in counts] == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_duplicate_listing_prices_match_brute_force(spark, request, which):
+    feed = read_feed(spark, request.getfixturevalue(which))
+    rows = clean_feed(feed).select("property_title", "street_address", "zip", "source_line",
+                                   "list_price").collect()
+    groups = _brute_groups([(r.property_title, r.street_address, r.zip) for r in rows])
+    latest = {}
+    for r in rows:
+        if r.list_price is not None and r.list_price > 0:
+            if r.property_title not in latest or r.source_line > latest[r.property_title][0]:
+                latest[r.property_title] = (r.source_line, r.list_price)
+    per_group = {}
+    for title, (key, size) in groups.items():
+        if size >= 2 and title in latest:
+            per_group.setdefault(key, []).append(latest[title][1])
+    want = {k: (len(v), len(set(v)), min(v), max(v)) for k, v in per_group.items()
+            if len(set(v)) >= 2}
+    got = {r.group_key: (r.priced_titles, r.distinct_prices, r.low_price, r.high_price)
+           for r in entities.duplicate_listing_prices(feed).collect()}
+    assert got == want
