@@ -34,6 +34,7 @@ def drop_copies(df: DataFrame, key: str, count_col: str | None = None) -> DataFr
     and combines copies map-side. With ``count_col``, also report how many
     rows carried each key.
     """
+    columns = [key] + [c for c in df.columns if c != key]
     if count_col:
-        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
-    return df.distinct()
+        return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_col))
+    return df.select(*columns).distinct()
