@@ -1,0 +1,135 @@
+"""Quality rules: text statistics and boilerplate lines counted across documents.
+
+A line that many different documents of one host carry is boilerplate. Lines
+are normalised (A-Z folded, digits made equal, spacing ignored), hashed, and
+counted by the distinct documents of the host that hold them. Copies of one
+text count as a single document, told by the smallest hash of their 8-word
+windows, so a text that was copied often is not taken for boilerplate. Lines
+above both limits are removed; a document that they made up almost entirely is
+rejected.
+
+Each row is a document of its own, also with repeated or null ids. A null text
+has no words and fails the base rules; a null host is a host of its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from estatekit.llm import text as tx
+from estatekit.llm.work import read_table, staged
+
+WINDOW = 8
+#: A line is boilerplate when more documents of its host hold it than both limits allow.
+MOST_DOCUMENTS = 10
+MOST_SHARE = 0.005
+#: Share of its words that a document may lose to boilerplate.
+MOST_LOST = 0.8
+
+NORMAL = tx.LOWER.copy()
+NORMAL[48:58] = 48
+SYMBOLS = np.zeros(256, dtype=bool)
+SYMBOLS[list(b"#*$%&|<>")] = True
+STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def per_row(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many flags are set between consecutive bounds."""
+    sums = np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))
+    return np.diff(sums[bounds])
+
+
+def measure(part: tx.Slice) -> dict[str, np.ndarray | list]:
+    data, rows = part.data, part.rows
+    found, normal = tx.words(part), tx.words(part, NORMAL)
+    spaces = tx.IS_SPACE[data]
+    out = {"n_words": np.diff(found.bounds), "n_symbols": per_row(SYMBOLS[data], part.bounds),
+           "word_chars": per_row(~spaces & ((data & 0xC0) != 0x80), part.bounds)}
+
+    # Lines that hold a word, with their first and last words.
+    starts, ends = tx.edges(data != 10, part.bounds)
+    first, last = np.searchsorted(found.starts, starts), np.searchsorted(found.starts, ends)
+    used = last > first
+    starts, ends, first, last = starts[used], ends[used], first[used], last[used]
+    row = np.searchsorted(part.bounds, starts, side="right") - 1
+    salt = tx.mix(np.arange(1, rows + 1, dtype=np.uint64))
+    exact = tx.run_hashes(tx.prefix_sums(tx.BYTE_VALUES[data]), starts, ends) ^ salt[row]
+    originals = row[np.unique(exact, return_index=True)[1]]
+    out["n_dup_lines"] = np.bincount(row, minlength=rows) - np.bincount(originals, minlength=rows)
+    out["lines"] = tx.signed(tx.run_hashes(tx.prefix_sums(normal.hashes), first, last))
+    out["line_words"], out["line_bounds"] = last - first, np.searchsorted(row, np.arange(rows + 1))
+
+    # Words inside windows that the same text repeats.
+    windows, at = tx.ngrams(found, WINDOW)
+    of = found.row[at]
+    _, where, times = np.unique(windows ^ salt[of], return_inverse=True, return_counts=True)
+    repeated = at[times[where] > 1]
+    change = np.zeros(len(found.hashes) + WINDOW + 1, dtype=np.int64)
+    change[repeated] += 1
+    change[repeated + WINDOW] -= 1
+    out["n_repeat_words"] = per_row(np.cumsum(change)[:len(found.hashes)] > 0, found.bounds)
+
+    # What copies of a text have in common: the smallest window hash, or all words of a short text.
+    body = tx.run_hashes(tx.prefix_sums(found.hashes), found.bounds[:-1], found.bounds[1:])
+    if len(at):
+        held, begin = np.unique(of, return_index=True)
+        body[held] = np.minimum.reduceat(windows, begin)
+    out["body"] = tx.signed(body)
+    return out
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in tx.slices(batch.column("text")):
+            got, rows = measure(part), batch.slice(part.first, part.rows)
+            lists = {k: pa.ListArray.from_arrays(pa.array(got["line_bounds"], pa.int32()), pa.array(got[k], pa.int64()))
+                     for k in ("lines", "line_words")}
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": rows.column("doc_id"), "host": rows.column("host"), "text_key": rows.column("text_key"),
+                **{k: pa.array(got[k], pa.int64()) for k in (*STATS, "body")}, **lists})
+
+
+def judge(documents: DataFrame, host: str = "source", most_documents: int = MOST_DOCUMENTS,
+          most_share: float = MOST_SHARE, most_lost: float = MOST_LOST) -> DataFrame:
+    """One row per document: doc_id, statistics, base_failed, kept, boilerplate_words, host, text_key.
+
+    ``text_key`` is a hash of the text: the verdict is the same for every row
+    with equal text and host.
+    """
+    given = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
+                             F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+                             F.xxhash64("text").alias("text_key"), "text")
+    columns = "doc_id long, host string, text_key long, " + ", ".join(f"{k} long" for k in (*STATS, "body"))
+    docs = staged(given.mapInArrow(_measure, f"{columns}, lines array<long>, line_words array<long>")
+                  .withColumn("row", F.monotonically_increasing_id()), "quality-lines")
+
+    lines = docs.select("row", "host", "body", F.inline(F.arrays_zip("lines", "line_words")))
+    hosts = docs.select("host", "body").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
+    frequent = lines.select("host", "lines", "body").distinct().groupBy("host", "lines") \
+        .agg(F.count(F.lit(1)).alias("held_by")).filter(F.col("held_by") > most_documents) \
+        .join(hosts, "host").filter(F.col("held_by") > most_share * F.col("documents")).select("host", "lines")
+    lost = lines.join(frequent, ["host", "lines"]).groupBy("row").agg(F.sum("line_words").alias("lost"))
+
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    lost_words = F.coalesce(F.col("lost"), F.lit(0))
+    return docs.join(lost, "row", "left").select(
+        "doc_id", *STATS, failed.alias("base_failed"),
+        (~failed & (lost_words <= most_lost * F.col("n_words"))).alias("kept"),
+        lost_words.alias("boilerplate_words"), "host", "text_key")
+
+
+def keep_good(documents: DataFrame, host: str = "source") -> DataFrame:
+    """The documents that pass, with their own columns."""
+    bad = judge(documents, host).filter(~F.col("kept")).select("host", "text_key").distinct() \
+        .toDF("_bad_host", "_bad_text")
+    return documents.join(bad, (F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_bad_host"))
+                          & (F.xxhash64("text") == F.col("_bad_text")), "left_anti")
+
+
+def quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    return judge(read_table(spark, folder)).drop("host", "text_key")
