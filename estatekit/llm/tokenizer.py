@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 900_000
 LONGEST_CACHED = 48
 CHUNK_CHARS = 1 << 20
 
@@ -36,22 +36,33 @@ class Encoder:
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype("<u2" if self.code == "H" else "<u4")
         self.cache: dict[str, bytes | None] = {}
+        self.marks = dict(zip(",.", self._encode([",", "."])))
 
     def _encode(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [array(self.code, e.ids).tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> dict[str, bytes | None]:
-        """Encode the words that are new; None marks those whose spacing is unusual."""
+        """Encode the words that are new; None marks those whose spacing is unusual.
+
+        A comma or full stop after a letter is always encoded by itself, so
+        "word," needs no encoding of its own once "word" is known.
+        """
         if len(self.cache) > CACHED_WORDS:
             self.cache = {}
         known = self.cache
         new = [w for w in words if w not in known]
-        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        stems = {w: w[:-1] if w[-1] in self.marks and w[-2:-1].isalpha() else w
+                 for w in new if w and not w[0].isspace() and not w[-1].isspace()}
+        fresh = [w for w in set(stems.values()) if w not in known]
+        ids = dict(zip(fresh, self._encode([" " + w for w in fresh])))
         found = dict.fromkeys(new)
-        found.update(zip(plain, self._encode([" " + w for w in plain])))
-        known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_CACHED)
-        return {w: ids for w, ids in found.items() if len(w) > LONGEST_CACHED}
+        for word, stem in stems.items():
+            body = ids[stem] if stem in ids else known[stem]
+            found[word] = body if stem is word else body + self.marks[word[-1]]
+        found.update(ids)
+        known.update((w, x) for w, x in found.items() if len(w) <= LONGEST_CACHED)
+        return {w: x for w, x in found.items() if len(w) > LONGEST_CACHED}
 
     def _chunk(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
