@@ -91,7 +91,7 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
+def slices(column: pa.Array, limit: int = SLICE_BYTES, most_rows: int = 1 << 30) -> Iterator[Slice]:
     """Cut a text column into slices; a null text counts as empty."""
     column = column.fill_null("").cast(pa.large_string())
     if not len(column):
@@ -102,7 +102,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     first = 0
     while first < len(column):
         last = int(np.searchsorted(bounds, bounds[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), first + most_rows, len(column))
         yield Slice(first, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
         first = last
 
