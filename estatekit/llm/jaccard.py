@@ -14,7 +14,10 @@ documents (pigeonhole). So documents are only compared when a segment agrees:
    that no pair is lost by chance.
 2. Tasks send the segment hashes as packed arrays, one row per batch and
    partition. Each partition sorts its hashes and links documents with an equal
-   one to the smallest of them; no pairs within a group are listed.
+   one to the smallest of them; no pairs within a group are listed. With u
+   usable segments and at most d differences, a partner agrees in u - d of
+   them, so documents with fewer agreeing segments than that have no partner
+   and leave here. This keeps phrases that many texts share from joining them.
 3. Documents connected by such candidates are compared exactly: first each with
    the first of its group, which settles most; then only the documents left over
    with all others of the group, in blocks of bounded size.
@@ -48,6 +51,8 @@ ROWS_PER_SLICE = 1 << (64 - TOKEN_BITS)
 MASK = np.uint64((1 << TOKEN_BITS) - 1)
 ATTEMPTS = 3
 FLUSH = 2_000_000
+#: Segments beyond the least number; so many more must agree.
+MARGIN = 4
 #: Tokens in one side of a block that is compared in one task.
 BLOCK_TOKENS = 1 << 21
 
@@ -108,7 +113,8 @@ def allocation(pair: int) -> tuple[int, bool]:
                 units = m * (2 - 2 * none - one if deletions else 1 - none)
                 units = min(2, n) if deletions and m == 1 else units
                 spread = 0 if m == 1 else 2.5 * sqrt(m * (none + (one if deletions else 0)))
-                fits &= units - spread >= most_different(n, top) + 1
+                more = 0 if deletions else MARGIN + n // 100
+                fits &= units - spread >= most_different(n, top) + 1 + more
             if fits:
                 load = top / m
                 single = m * load * exp(-load) * (1 + load if deletions else 1)
@@ -118,9 +124,16 @@ def allocation(pair: int) -> tuple[int, bool]:
     return best[1], best[2]
 
 
-def signatures(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Segment hashes of all sets, and the row of each."""
+def units_of(rows: np.ndarray, units: np.ndarray, total: int) -> np.ndarray:
+    out = np.zeros(total, dtype=np.int64)
+    out[rows] = units
+    return out
+
+
+def signatures(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segment hashes of all sets, the row of each, and how many must agree for a partner."""
     sizes = np.diff(bounds)
+    agreeing = np.full(len(sizes), 1 << 30, dtype=np.int64)
     out, rows = [], []
     for step in (0, 1):
         band = np.searchsorted(BANDS, np.maximum(sizes, 1), side="right") - 1 + step
@@ -153,13 +166,16 @@ def signatures(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
             out.append(tx.mix((sums[at] - value) ^ name[at])[less])
             rows.append(left[of[less]])
             units = np.bincount(owner, np.minimum(held, 1 + deletions[left][owner]), len(left))
+            if attempt == 0:
+                spare = np.where(deletions, 1, units_of(left, units, len(sizes)) - needed + 1)
+                agreeing = np.minimum(agreeing, np.maximum(spare, 1))
             left = left[units < needed[left]]
         n = sizes[left]
         pick = np.repeat(bounds[left] - (np.cumsum(n) - n), n) + np.arange(n.sum())
         of = np.repeat(left, n)
         out.append(tx.mix(tokens[pick] ^ tx.mix((band[of] * 64).astype(np.uint64))))
         rows.append(of)
-    return np.concatenate(out), np.concatenate(rows)
+    return np.concatenate(out), np.concatenate(rows), agreeing
 
 
 def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,19 +188,21 @@ def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_shingles": np.diff(bounds), "key": tx.signed(set_keys(tokens, bounds))})
 
 
-def _pack(hashes: np.ndarray, keys: np.ndarray, partitions: int) -> pa.RecordBatch:
+def _pack(hashes: np.ndarray, keys: np.ndarray, agreeing: np.ndarray, partitions: int) -> pa.RecordBatch:
     """One row per partition: its hashes, and the runs of them that belong to one set."""
     to = hashes % np.uint64(partitions)
     order = np.argsort(to.astype(np.uint32), kind="stable")
     to, short, keys = to[order], (hashes[order] >> np.uint64(32)).astype(np.uint32), keys[order]
+    agreeing = agreeing[order].astype(np.uint32)
     parts, first = np.unique(to, return_index=True)
     ends = np.append(first[1:], len(to))
-    columns: dict[str, list[bytes]] = {"hashes": [], "keys": [], "runs": []}
+    columns: dict[str, list[bytes]] = {"hashes": [], "keys": [], "runs": [], "agreeing": []}
     for a, b in zip(first, ends):
         own = keys[a:b]
         begin = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
         columns["hashes"].append(short[a:b].tobytes())
         columns["keys"].append(own[begin].tobytes())
+        columns["agreeing"].append(agreeing[a:b][begin].tobytes())
         columns["runs"].append(np.diff(np.append(begin, b - a)).astype(np.uint32).tobytes())
     return pa.RecordBatch.from_pydict({"part": pa.array(parts.astype(np.int32), pa.int32()),
                                        **{k: pa.array(v, pa.binary()) for k, v in columns.items()}})
@@ -192,7 +210,7 @@ def _pack(hashes: np.ndarray, keys: np.ndarray, partitions: int) -> pa.RecordBat
 
 def _signatures(partitions: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        waiting: list[tuple[np.ndarray, ...]] = []
         size = 0
         for batch in batches:
             seen = np.zeros(0, np.uint64)
@@ -205,8 +223,8 @@ def _signatures(partitions: int):
                 seen = np.concatenate((seen, keys[new]))
                 n = np.diff(bounds)
                 tokens, bounds = tokens[np.repeat(new, n)], np.concatenate(([0], np.cumsum(n[new])))
-                hashes, row = signatures(tokens, bounds)
-                waiting.append((hashes, keys[new][row]))
+                hashes, row, agreeing = signatures(tokens, bounds)
+                waiting.append((hashes, keys[new][row], agreeing[row]))
                 size += len(hashes)
                 if size > FLUSH:
                     yield _pack(*map(np.concatenate, zip(*waiting)), partitions)
@@ -218,25 +236,37 @@ def _signatures(partitions: int):
 
 
 def _collide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link every set to the smallest one that shares a segment hash with it."""
-    hashes, keys = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint64)]
+    """Link every set to the smallest one that shares a segment hash with it (that one too)."""
+    arrays: dict[str, list[np.ndarray]] = {"hashes": [], "keys": [], "agreeing": []}
     for batch in batches:
-        for h, k, runs in zip(*(batch.column(c) for c in ("hashes", "keys", "runs"))):
-            hashes.append(np.frombuffer(h.as_buffer(), np.uint32))
-            keys.append(np.repeat(np.frombuffer(k.as_buffer(), np.uint64), np.frombuffer(runs.as_buffer(), np.uint32)))
-    h, k = np.concatenate(hashes), np.concatenate(keys)
+        for h, k, needed, runs in zip(*(batch.column(c) for c in ("hashes", "keys", "agreeing", "runs"))):
+            runs = np.frombuffer(runs.as_buffer(), np.uint32)
+            arrays["hashes"].append(np.frombuffer(h.as_buffer(), np.uint32))
+            arrays["keys"].append(np.repeat(np.frombuffer(k.as_buffer(), np.uint64), runs))
+            arrays["agreeing"].append(np.repeat(np.frombuffer(needed.as_buffer(), np.uint32), runs))
+    if not arrays["hashes"]:
+        return
+    h, k, needed = (np.concatenate(x) for x in arrays.values())
     order = np.argsort(h, kind="stable")
-    h, k = h[order], k[order]
-    again = np.concatenate((h[1:] == h[:-1], [False])) if len(h) else np.zeros(0, bool)
-    several = again | np.concatenate(([False], again[:-1])) if len(h) else again
-    h, k = h[several], k[several]
-    if not len(h):
+    order = order[(again := np.concatenate((h[order][1:] == h[order][:-1], [False]))) | np.concatenate(([False], again[:-1]))]
+    if not len(order):
         return
+    h, k, needed = h[order], k[order], needed[order]
     begin = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
-    center = np.repeat(np.minimum.reduceat(k, begin), np.diff(np.append(begin, len(h))))
-    other = k != center
-    pairs = np.unique(np.stack((k[other], center[other]), axis=1), axis=0)
-    yield pa.RecordBatch.from_pydict({"node": tx.signed(pairs[:, 0].copy()), "link": tx.signed(pairs[:, 1].copy())})
+    times = np.diff(np.append(begin, len(h)))
+    center, last = np.minimum.reduceat(k, begin), np.maximum.reduceat(k, begin)
+    several = np.repeat(center != last, times)  # copies of one set in several batches are no pair
+    if not several.any():
+        return
+    k, center, needed, h = k[several], np.repeat(center, times)[several], needed[several], h[several]
+    order = np.lexsort((h, center, k))
+    k, center, needed, h = k[order], center[order], needed[order], h[order]
+    new = np.concatenate(([True], (k[1:] != k[:-1]) | (center[1:] != center[:-1])))
+    once = new | np.concatenate(([True], h[1:] != h[:-1]))
+    first = np.flatnonzero(new)
+    yield pa.RecordBatch.from_pydict({
+        "node": tx.signed(k[first]), "link": tx.signed(center[first]),
+        "hits": np.add.reduceat(once.astype(np.int64), first), "needed": needed[first].astype(np.int64)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,7 +289,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
             common = len(np.intersect1d(a, b, assume_unique=True))
             flags.append(bool(similar(np.int64(common), len(a), len(b))))
-        yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in ("grp", "node", "n", "tokens")},
+        yield pa.RecordBatch.from_pydict({**{c: batch.column(c) for c in ("grp", "node", "n")},
                                           "settled": pa.array(flags, pa.bool_())})
 
 
@@ -294,7 +324,7 @@ def _with_own(edges: DataFrame) -> DataFrame:
     return edges.unionAll(edges.select(F.col("link").alias("node"), "link").distinct())
 
 
-def _left_over(judged: DataFrame) -> DataFrame:
+def _left_over(judged: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that documents unlike the first of their group have with the others."""
     block = F.greatest(F.lit(1), F.ceil(F.col("size") / BLOCK_TOKENS)).cast("int")
     sizes = judged.groupBy("grp").agg(F.sum(F.when(F.col("settled"), F.col("n")).otherwise(0)).alias("sure"),
@@ -311,7 +341,7 @@ def _left_over(judged: DataFrame) -> DataFrame:
                 F.lit(True).alias("sure"), F.col("own").alias("a"), s.alias("b"))),
             F.transform(across_open, lambda o: F.struct(
                 F.lit(False).alias("sure"), F.least(F.col("own"), o).alias("a"), F.greatest(F.col("own"), o).alias("b")))))
-    return rows.select("grp", "node", "settled", "tokens", F.explode(task).alias("task")) \
+    return rows.join(sets.select("node", "tokens"), "node").select("grp", "node", "settled", "tokens", F.explode(task).alias("task")) \
         .groupBy("grp", "task").applyInArrow(_links, "node long, link long")
 
 
@@ -325,9 +355,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     sizes = staged(docs.mapInArrow(_sizes, "doc_id long, text_key long, n_shingles long, key long"), "shingle-sizes")
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = docs.select("text").mapInArrow(_signatures(partitions), "part int, hashes binary, keys binary, runs binary") \
-        .repartition(partitions, "part").mapInArrow(_collide, "node long, link long").distinct()
-    groups = staged(connected_components(_with_own(staged(pairs, "shared-segments"))), "candidate-groups") \
+    pairs = docs.select("text").mapInArrow(_signatures(partitions), "part int, hashes binary, keys binary, runs binary, agreeing binary") \
+        .repartition(partitions, "part").mapInArrow(_collide, "node long, link long, hits long, needed long")
+    pairs = staged(pairs, "shared-segments")
+    partnered = pairs.groupBy("node").agg(F.sum("hits").alias("hits"), F.min("needed").alias("needed")) \
+        .filter(F.col("hits") >= F.col("needed")).select("node")
+    # The component's name is its smallest document, so it can serve as the group's first.
+    groups = staged(connected_components(pairs.join(partnered, "node").select("node", "link")), "candidate-groups") \
         .select("node", F.col("component").alias("grp"))
 
     first = sizes.filter(F.col("n_shingles") > 0).groupBy("key").agg(F.min("doc_id").alias("id"))
@@ -336,9 +370,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
                   .mapInArrow(_sets, "grp long, node long, n long, tokens binary"), "candidate-sets")
     centers = sets.filter(F.col("node") == F.col("grp")).select("grp", F.col("tokens").alias("center"))
     judged = staged(sets.join(centers, "grp").mapInArrow(
-        _settle, "grp long, node long, n long, tokens binary, settled boolean"), "settled-sets")
+        _settle, "grp long, node long, n long, settled boolean"), "settled-sets")
 
-    links = judged.filter("settled").select("node", F.col("grp").alias("link")).unionAll(_left_over(judged))
+    links = judged.filter("settled").select("node", F.col("grp").alias("link")).unionAll(_left_over(judged, sets))
     nodes = connected_components(_with_own(staged(links.distinct(), "similar-links")))
     marked = sizes.join(nodes, F.when(F.col("n_shingles") > 0, F.col("key")) == F.col("node"), "left") \
         .withColumn("label", F.when(F.col("n_shingles") > 0, F.coalesce("component", "key")))
