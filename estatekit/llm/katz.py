@@ -38,8 +38,8 @@ from estatekit.llm.work import read_table, shared_folder
 
 #: Counts up to this one are discounted; larger ones are trusted.
 DISCOUNTED = 5
-LEAST_COUNT = 8
-BLOCK_TOKENS = 3_000_000
+LEAST_COUNT = 12
+BLOCK_TOKENS = 2_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 ANSWER = "block long, part int, counts binary, contexts binary, totals array<long>"
 TOTALS = -1
@@ -59,7 +59,7 @@ class Block:
         before = np.concatenate((np.searchsorted(self.words, [END]), self.tokens[:-1]))
         common = counts >= LEAST_COUNT
         at = np.flatnonzero(common[before] & common[self.tokens])
-        codes, where = np.unique(before[at] * len(self.words) + self.tokens[at], return_inverse=True)
+        codes, where = np.unique(before[at].astype(np.int64) * len(self.words) + self.tokens[at], return_inverse=True)
         learned = np.bincount(where, self.learn[at], len(codes)).astype(np.uint32)
         return codes, learned, at, where
 
@@ -68,7 +68,8 @@ def _block(number: int, ids: list, found: list[tx.Words], learn: np.ndarray) ->
     hashes = np.concatenate([np.insert(f.hashes, f.bounds[1:], END) for f in found])
     sizes = np.concatenate([np.diff(f.bounds) for f in found]) + 1
     words, tokens = np.unique(hashes, return_inverse=True)
-    return Block(number, pa.concat_arrays(ids), np.concatenate(([0], np.cumsum(sizes))), words, tokens, np.repeat(learn, sizes))
+    return Block(number, pa.concat_arrays(ids), np.concatenate(([0], np.cumsum(sizes))), words,
+                 tokens.astype(np.int32), np.repeat(learn > 0, sizes))
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -181,14 +182,13 @@ def _ask_pairs(partitions: int, folder: str):
             own = np.flatnonzero(np.concatenate(([True], before[1:] != before[:-1])))
             runs = np.diff(np.append(own, len(codes)))
             ends = np.append(own, len(codes))
-            rows = []
             for p, a, b in _cuts(block.words[before[own]], partitions):
                 span = slice(ends[a], ends[b])
-                rows.append((p, block.number, block.words[before[own[a:b]]].tobytes(), runs[a:b].astype(np.uint32).tobytes(),
-                             block.words[after[span]].tobytes(), counts[after[span]].astype(np.uint32).tobytes(), learned[span].tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.int64(), *[pa.binary()] * 5))],
-                names=["part", "block", "contexts", "runs", "words", "counts", "learned"])
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([p], pa.int32()), "block": pa.array([block.number], pa.int64()),
+                    "contexts": [block.words[before[own[a:b]]].tobytes()], "runs": [runs[a:b].astype(np.uint32).tobytes()],
+                    "words": [block.words[after[span]].tobytes()], "counts": [counts[after[span]].astype(np.uint32).tobytes()],
+                    "learned": [learned[span].tobytes()]})
 
     return run
 
