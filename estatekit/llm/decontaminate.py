@@ -104,14 +104,15 @@ def _tile(coverage: float, least: int):
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for k, (doc, item_id, text, item) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "item_id", "text", "item")))):
+            for doc, key, item_id, text, item in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_key", "item_id", "text", "item"))):
                 pair = [tx.words(next(tx.slices(pa.array([x]), len(x) * 4 + 1)), tx.LOWER).hashes for x in (item, text)]
                 found = tiles(*pair, least)
                 covered = sum(n for *_, n in found) / max(1, len(pair[0]))
                 if covered >= coverage:
-                    rows.append((doc, item_id, covered, len(found), sorted((b, b + n) for _, b, n in found)))
+                    rows.append((doc, item_id, covered, len(found), sorted((b, b + n) for _, b, n in found), key))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array([r[0] for r in rows], pa.int64()), "item_id": pa.array([r[1] for r in rows], pa.int64()),
+                "doc_id": pa.array([r[0] for r in rows], pa.int64()), "text_key": pa.array([r[5] for r in rows], pa.int64()),
+                "item_id": pa.array([r[1] for r in rows], pa.int64()),
                 "coverage": pa.array([r[2] for r in rows], pa.float64()), "n_tiles": pa.array([r[3] for r in rows], pa.int64()),
                 "word_spans": pa.array([[{"start": a, "end": b} for a, b in r[4]] for r in rows],
                                        pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
@@ -121,7 +122,7 @@ def _tile(coverage: float, least: int):
 
 def find_contaminated(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE,
                       least: int = MIN_TILE) -> DataFrame:
-    """(doc_id, item_id, coverage, n_tiles, word_spans) for each item that a document holds."""
+    """(doc_id, text_key, item_id, coverage, n_tiles, word_spans) for each item that a document holds."""
     schema = "id long, key long, seed long, n long"
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text")
     texts = items.groupBy("key").agg(F.min("text").alias("text"))
@@ -145,12 +146,20 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, coverage: floa
         F.col("id").eqNullSafe(F.col("pair_id")) & (F.col("own_key") == F.col("doc_key")))
     return with_text.join(texts.withColumnRenamed("text", "item"), "key") \
         .join(items.select(F.col("id").alias("item_id"), "key"), "key") \
-        .select(F.col("id").alias("doc_id"), "item_id", "text", "item") \
+        .select(F.col("id").alias("doc_id"), F.col("own_key").alias("text_key"), "item_id", "text", "item") \
         .mapInArrow(_tile(coverage, least),
-                    "doc_id long, item_id long, coverage double, n_tiles long, "
+                    "doc_id long, text_key long, item_id long, coverage double, n_tiles long, "
                     "word_spans array<struct<start:bigint,end:bigint>>")
 
 
+def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that hold no benchmark item, with their own columns."""
+    found = find_contaminated(documents, benchmark).select(
+        F.col("doc_id").alias("_found"), F.col("text_key").alias("_found_text")).distinct()
+    return documents.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col("_found"))
+                          & (F.xxhash64("text") == F.col("_found_text")), "left_anti")
+
+
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, with each item and its coverage."""
-    return find_contaminated(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+    return find_contaminated(read_table(spark, folder), read_table(spark, folder, "benchmark")).drop("text_key")
