@@ -43,7 +43,6 @@ from pyspark.sql import functions as F
 
 from estatekit.llm import text as tx
 from estatekit.llm.work import read_table, staged
-from estatekit.operators.components import connected_components
 
 SHINGLE = 5
 TOKEN_BITS = 52
@@ -324,6 +323,25 @@ def _with_own(edges: DataFrame) -> DataFrame:
     return edges.unionAll(edges.select(F.col("link").alias("node"), "link").distinct())
 
 
+def connected(edges: DataFrame) -> DataFrame:
+    """(node, component) of edges node - link, named by the component's smallest node.
+
+    Each round gives every link the smallest label of its nodes, every node the
+    smallest of its links, and then that label's own label. Labels only fall, so
+    their sum tells when nothing changed. Every round is a written table.
+    """
+    labels, before = edges.select("node", F.col("node").alias("component")).distinct(), None
+    while True:
+        by_link = edges.join(labels, "node").groupBy("link").agg(F.min("component").alias("component"))
+        by_node = staged(edges.join(by_link, "link").groupBy("node").agg(F.min("component").alias("component")), "labels")
+        onward = by_node.select(F.col("node").alias("component"), F.col("component").alias("next"))
+        labels = staged(by_node.join(onward, "component").select("node", F.col("next").alias("component")), "labels")
+        total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
+        if total == before:
+            return labels
+        before = total
+
+
 def _left_over(judged: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that documents unlike the first of their group have with the others."""
     block = F.greatest(F.lit(1), F.ceil(F.col("size") / BLOCK_TOKENS)).cast("int")
@@ -357,11 +375,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = docs.select("text").mapInArrow(_signatures(partitions), "part int, hashes binary, keys binary, runs binary, agreeing binary") \
         .repartition(partitions, "part").mapInArrow(_collide, "node long, link long, hits long, needed long")
-    pairs = staged(pairs, "shared-segments")
+    pairs = staged(pairs.groupBy("node", "link").agg(
+        F.sum("hits").alias("hits"), F.min("needed").alias("needed")), "shared-segments")
     partnered = pairs.groupBy("node").agg(F.sum("hits").alias("hits"), F.min("needed").alias("needed")) \
         .filter(F.col("hits") >= F.col("needed")).select("node")
     # The component's name is its smallest document, so it can serve as the group's first.
-    groups = staged(connected_components(pairs.join(partnered, "node").select("node", "link")), "candidate-groups") \
+    groups = connected(staged(pairs.join(partnered, "node").select("node", "link"), "candidate-links")) \
         .select("node", F.col("component").alias("grp"))
 
     first = sizes.filter(F.col("n_shingles") > 0).groupBy("key").agg(F.min("doc_id").alias("id"))
@@ -373,7 +392,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         _settle, "grp long, node long, n long, settled boolean"), "settled-sets")
 
     links = judged.filter("settled").select("node", F.col("grp").alias("link")).unionAll(_left_over(judged, sets))
-    nodes = connected_components(_with_own(staged(links.distinct(), "similar-links")))
+    nodes = connected(_with_own(staged(links.distinct(), "similar-links")))
     marked = sizes.join(nodes, F.when(F.col("n_shingles") > 0, F.col("key")) == F.col("node"), "left") \
         .withColumn("label", F.when(F.col("n_shingles") > 0, F.coalesce("component", "key")))
     smallest = marked.filter(F.col("label").isNotNull()).groupBy(F.col("label").alias("of")) \
