@@ -43,7 +43,7 @@ GRAM = 40
 STEP = 32
 POSITION = np.uint64((1 << 28) - 1)
 #: Short texts per task, and per task of one shared part.
-TASK_ROWS = 10_000
+TASK_ROWS = 4_000
 PART_ROWS = 2_000
 
 
@@ -195,7 +195,7 @@ def _shared_parts(length: int):
     return run
 
 
-FOUND = "key long, first int, seen long"
+FOUND = "key long, first int, last int, seen long"
 
 
 def _repeats(table: pa.Table) -> pa.Table:
@@ -233,10 +233,13 @@ def _repeats(table: pa.Table) -> pa.Table:
     for column in values.T:
         seen = tx.mix(seen * np.uint64(0x9E3779B97F4A7C15) + column)
     keys = [int(k) if not s else None for k, s in zip(key[open_], sure[open_])]
+    # Neighbouring repeats of one short text are one row.
+    begin, end = tx.edges(sure, np.append(first_of_row, len(starts)))
     return pa.table({
-        "key": pa.array([*key[sure].tolist(), *keys], pa.int64()),
-        "first": pa.array([*place[sure].tolist(), *place[open_].tolist()], pa.int32()),
-        "seen": pa.array([*[None] * int(sure.sum()), *tx.signed(seen).tolist()], pa.int64())})
+        "key": pa.array([*key[begin].tolist(), *keys], pa.int64()),
+        "first": pa.array([*place[begin].tolist(), *place[open_].tolist()], pa.int32()),
+        "last": pa.array([*place[end - 1].tolist(), *place[open_].tolist()], pa.int32()),
+        "seen": pa.array([*[None] * len(begin), *tx.signed(seen).tolist()], pa.int64())})
 
 
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,12 +287,12 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     parts = staged(parts.join(common, "common"), "repeated-parts")
     tasks = max(partitions, parts.count() // TASK_ROWS + 1)
     deal = F.pmod(F.xxhash64("common", F.pmod(F.xxhash64("key", "first"), F.col("tasks"))), F.lit(tasks))
-    found = staged(parts.groupBy(deal.alias("task")).applyInArrow(_repeats, FOUND), "repeated-starts")
+    found = staged(parts.withColumn("task", deal).repartition(tasks, "task").groupBy("task").applyInArrow(_repeats, FOUND), "repeated-starts")
     dealt = found.filter("seen IS NOT NULL")
     elsewhere = dealt.groupBy("seen").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("seen")
-    starts = found.filter("seen IS NULL").select("key", "first") \
-        .unionAll(dealt.filter("key IS NOT NULL").join(elsewhere, "seen").select("key", "first"))
-    spans = whole.unionAll(starts.select("key", "first", F.col("first") + length)) \
+    starts = found.filter("seen IS NULL").select("key", "first", "last") \
+        .unionAll(dealt.filter("key IS NOT NULL").join(elsewhere, "seen").select("key", "first", "last"))
+    spans = whole.unionAll(starts.select("key", "first", F.col("last") + length)) \
         .groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     return docs.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
