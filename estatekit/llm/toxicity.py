@@ -7,7 +7,7 @@ the labels 0 and 1. Table and softmax are trained together in numpy. A
 misspelling or a new ending that was never seen still shares most sequences
 with the words it came from.
 
-Features that fewer documents hold weigh more in the average, so a few words
+Features that fewer texts of label 0 hold weigh more in the average, so a few words
 count in a long text. Training uses at most ``SAMPLE`` labelled rows of each
 label, chosen by a hash of their doc_id, and at most ``SAMPLE_BYTES`` of text in
 all; the driver's memory is bounded by these two. Every document is scored.
@@ -98,9 +98,10 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int =
     idx, val, sizes = np.concatenate(ids), np.concatenate(counts), np.concatenate(sizes)
     ends = np.cumsum(sizes)
     held_by = np.bincount(idx, minlength=BUCKETS)
-    # Squared inverse document frequency.
-    weight = np.where(held_by >= LEAST_TEXTS, np.log((len(labels) + 1) / (held_by + 1)) ** 2 + 1e-3, 0).astype(np.float32)
     row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    # Squared inverse document frequency among texts of label 0, so that no share of label 1 hides its own words.
+    usual = np.bincount(idx[(labels == 0)[row]], minlength=BUCKETS)
+    weight = np.where(held_by >= LEAST_TEXTS, np.log(((labels == 0).sum() + 1) / (usual + 1)) ** 2 + 1e-3, 0).astype(np.float32)
     val *= weight[idx]
     total = np.bincount(row, val, len(sizes))
     neutral = NEUTRAL * float(np.median(total)) + 1e-3
@@ -119,8 +120,9 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int =
         second += 0.01 * (slope * slope - second)
         value -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-7)
 
+    batches = max(1, len(labels) // 256, min(20, len(labels) // 16))  # few rows still get enough steps
     for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 256)):
+        for rows in np.array_split(rng.permutation(len(labels)), batches):
             step += 1
             n = sizes[rows]
             pick = np.repeat(ends[rows] - np.cumsum(n), n) + np.arange(n.sum())
