@@ -27,14 +27,21 @@ from estatekit.plans.normalize import (RUN_AS_OF, RUN_LOADED_AT, Day, Instant, r
                                       NORMALIZE_REHAB_ESTIMATES_SQL,
                                       NORMALIZE_VALUATIONS_SQL, normalize_all)
 from estatekit.schemas import LOAD_TABLES
-from estatekit.session import new_work_dir
+from estatekit.session import file_status, new_work_dir
 from estatekit.sources import publish
 from estatekit.sources.tables import read_feed
 
 
 def run_identity(feed: DataFrame, as_of, loaded_at) -> str:
-    """A stable run id for one input and one set of parameters."""
-    files = sorted(feed.inputFiles())
+    """A stable run id for one input and one set of parameters.
+
+    A file counts by name, length and modification time, so a replaced feed is
+    a new run.
+    """
+    files = []
+    for name in sorted(feed.inputFiles()):
+        status = file_status(feed.sparkSession, name)
+        files.append(f"{name} {status.getLen()} {status.getModificationTime()}")
     text = "\n".join(files + [str(as_of), str(loaded_at)])
     return "run-" + hashlib.sha1(text.encode()).hexdigest()[:16]
 
@@ -65,6 +72,8 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
     as_of, loaded_at = resolve_clock(as_of, loaded_at)
     version = run_id or publish.new_version()
     if run_id and version in publish.committed_versions(spark, root):
+        if publish.published_version(spark, root) != version:  # another load came between
+            publish.commit_version(spark, root, version, publish.committed_tables(spark, root, version))
         return audit_counts(spark, root, version)
     done = publish.finished_tables(spark, root, version) if run_id else {}
     clean = clean_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
