@@ -96,6 +96,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = EPOCHS, seed: int =
         counts.append(times.astype(np.float32))
         sizes.append(np.bincount(keys >> BUCKET_BITS, minlength=part.rows))
     idx, val, sizes = np.concatenate(ids), np.concatenate(counts), np.concatenate(sizes)
+    del ids, counts  # as large as the arrays made of them
     ends = np.cumsum(sizes)
     held_by = np.bincount(idx, minlength=BUCKETS)
     row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
