@@ -41,10 +41,32 @@ DISCOUNTED = 5
 LEAST_COUNT = 12
 BLOCK_TOKENS = 2_000_000
 END = np.uint64(0x5851F42D4C957F2D)
-ANSWER = "block long, part int, counts binary, contexts binary, totals array<long>"
+#: ``detail`` holds the numbers given to words, or the totals of pairs' contexts.
+ANSWER = "block long, part int, counts binary, detail binary, totals array<long>"
 TOTALS = -1
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Compress numbers with all their lowest bytes first, then the next ones, and so on."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(planes.ravel()).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unsqueeze(packed: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def ascending(values: np.ndarray) -> bytes:
+    """Compress ascending numbers by their steps."""
+    return squeeze(np.diff(values, prepend=np.uint64(0)))
+
+
+def from_steps(packed: bytes) -> np.ndarray:
+    return np.cumsum(unsqueeze(packed, np.uint64), dtype=np.uint64)
+
+
 @dataclass
 class Block:
     number: int
@@ -145,6 +167,15 @@ def _answers(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
+def _by_part(batches: Iterator[pa.RecordBatch]) -> list[tuple[int, list[dict]]]:
+    """What blocks ask of each part; several parts can meet in one task."""
+    parts: dict[int, list[dict]] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            parts.setdefault(row["part"], []).append(row)
+    return sorted(parts.items())
+
+
 def _ask_words(partitions: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -152,29 +183,35 @@ def _ask_words(partitions: int):
             cuts = _cuts(block.words, partitions)
             yield pa.RecordBatch.from_pydict({
                 "part": pa.array([p for p, *_ in cuts], pa.int32()), "block": pa.array([block.number] * len(cuts), pa.int64()),
-                "words": [block.words[a:b].tobytes() for _, a, b in cuts],
-                "learned": [learned[a:b].tobytes() for _, a, b in cuts]})
+                "words": [ascending(block.words[a:b]) for _, a, b in cuts],
+                "learned": [squeeze(learned[a:b]) for _, a, b in cuts]})
 
     return run
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [r for batch in batches for r in batch.to_pylist()]
-    if not rows:
-        return
-    words = [np.frombuffer(r["words"], np.uint64) for r in rows]
-    distinct, where = np.unique(np.concatenate(words), return_inverse=True)
-    counts = np.bincount(where, np.concatenate([np.frombuffer(r["learned"], np.uint32) for r in rows])).astype(np.uint32)
-    ends = np.cumsum([len(w) for w in words])
-    for r, w, end in zip(rows, words, ends):
-        yield _answers([(r["block"], r["part"], counts[where[end - len(w):end]].tobytes(), None, None)])
-    yield _answers([(TOTALS, rows[0]["part"], None, None, [int(counts.sum()), int((counts > 0).sum()), *_histogram(counts)])])
+def _count_words(partitions: int):
+    """Answer each block with its words' counts, and a short number of each common word for its pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, rows in _by_part(batches):
+            words = [from_steps(r["words"]) for r in rows]
+            distinct, where = np.unique(np.concatenate(words), return_inverse=True)
+            counts = np.bincount(where, np.concatenate([unsqueeze(r["learned"], np.uint32) for r in rows])).astype(np.uint32)
+            common = counts >= LEAST_COUNT
+            numbers = np.where(common, np.cumsum(common) * partitions + part, 0).astype(np.uint64)
+            ends = np.cumsum([len(w) for w in words])
+            for r, w, end in zip(rows, words, ends):
+                own = where[end - len(w):end]
+                yield _answers([(r["block"], part, squeeze(counts[own]), squeeze(numbers[own]), None)])
+            yield _answers([(TOTALS, part, None, None, [int(counts.sum()), int((counts > 0).sum()), *_histogram(counts)])])
+
+    return run
 
 
 def _ask_pairs(partitions: int, folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            counts, _ = answers(folder, block.number, len(block.words))
+            counts, detail = answers(folder, block.number, len(block.words))
+            numbers = np.concatenate(detail)
             codes, learned, _, _ = block.pairs(counts)
             if not len(codes):
                 continue
@@ -186,45 +223,46 @@ def _ask_pairs(partitions: int, folder: str):
                 span = slice(ends[a], ends[b])
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([p], pa.int32()), "block": pa.array([block.number], pa.int64()),
-                    "contexts": [block.words[before[own[a:b]]].tobytes()], "runs": [runs[a:b].astype(np.uint32).tobytes()],
-                    "words": [block.words[after[span]].tobytes()], "counts": [counts[after[span]].astype(np.uint32).tobytes()],
-                    "learned": [learned[span].tobytes()]})
+                    "contexts": [ascending(numbers[before[own[a:b]]])], "runs": [squeeze(runs[a:b].astype(np.uint32))],
+                    "words": [squeeze(numbers[after[span]])], "counts": [squeeze(counts[after[span]].astype(np.uint32))],
+                    "learned": [squeeze(learned[span])]})
 
     return run
 
 
 def _count_pairs(unigrams: Unigrams):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for batch in batches for r in batch.to_pylist()]
-        if not rows:
-            return
-        def joined(column: str, kind: type) -> np.ndarray:
-            return np.concatenate([np.frombuffer(r[column], kind) for r in rows])
-        contexts, context = np.unique(joined("contexts", np.uint64), return_inverse=True)
-        of = np.repeat(context, joined("runs", np.uint32))
-        pairs, first, where = np.unique(tx.mix(joined("words", np.uint64) + contexts[of] * np.uint64(0x9E3779B97F4A7C15)),
-                                        return_index=True, return_inverse=True)
-        counts = np.bincount(where, joined("learned", np.uint32)).astype(np.int64)
-        # Of each context: how many words followed it r times, the sum of larger counts, and the words' own probability.
-        capped = np.minimum(counts, DISCOUNTED + 1)
-        table = np.zeros((len(contexts), DISCOUNTED + 3))
-        owner = of[first]
-        np.add.at(table, (owner, capped), np.where(capped > DISCOUNTED, counts, 1))
-        own = unigrams.probability(joined("counts", np.uint32)[first].astype(np.int64))
-        table[:, -1] = np.bincount(owner, own * (counts > 0), len(contexts))
-        at = to = 0
-        for r in rows:
-            n, k = len(r["words"]) // 8, len(r["contexts"]) // 8
-            yield _answers([(r["block"], r["part"], counts[where[at:at + n]].astype(np.uint32).tobytes(),
-                             table[context[to:to + k]].tobytes(), None)])
-            at, to = at + n, to + k
-        yield _answers([(TOTALS, rows[0]["part"], None, None, [0, 0, *_histogram(counts)])])
+        for part, rows in _by_part(batches):
+            asked = [from_steps(r["contexts"]) for r in rows]
+            words = [unsqueeze(r["words"], np.uint64) for r in rows]
+
+            def joined(column: str) -> np.ndarray:
+                return np.concatenate([unsqueeze(r[column], np.uint32) for r in rows])
+
+            contexts, context = np.unique(np.concatenate(asked), return_inverse=True)
+            of = np.repeat(context, joined("runs"))
+            pairs, first, where = np.unique(tx.mix(np.concatenate(words) + contexts[of] * np.uint64(0x9E3779B97F4A7C15)),
+                                            return_index=True, return_inverse=True)
+            counts = np.bincount(where, joined("learned")).astype(np.int64)
+            # Of each context: how many words followed it r times, the sum of larger counts, and the words' own probability.
+            capped = np.minimum(counts, DISCOUNTED + 1)
+            table = np.zeros((len(contexts), DISCOUNTED + 3))
+            owner = of[first]
+            np.add.at(table, (owner, capped), np.where(capped > DISCOUNTED, counts, 1))
+            own = unigrams.probability(joined("counts")[first].astype(np.int64))
+            table[:, -1] = np.bincount(owner, own * (counts > 0), len(contexts))
+            at = to = 0
+            for r, w, c in zip(rows, words, asked):
+                yield _answers([(r["block"], part, squeeze(counts[where[at:at + len(w)]].astype(np.uint32)),
+                                 squeeze(table[context[to:to + len(c)]].T.ravel().view(np.uint64)), None)])
+                at, to = at + len(w), to + len(c)
+            yield _answers([(TOTALS, part, None, None, [0, 0, *_histogram(counts)])])
 
     return run
 
 
-def answers(folder: str, block: int, expected: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stored answers to one block, in the order it asked."""
+def answers(folder: str, block: int, expected: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The stored answers to one block, in the order it asked: counts, and each part's details."""
     import pyarrow.parquet as pq
     from pyarrow.fs import FileSelector, FileSystem
 
@@ -233,13 +271,12 @@ def answers(folder: str, block: int, expected: int) -> tuple[np.ndarray, np.ndar
     for info in files.get_file_info(FileSelector(path, allow_not_found=True)):
         if info.base_name.endswith(".parquet"):
             with files.open_input_file(info.path) as source:
-                rows += pq.ParquetFile(source).read(columns=["part", "counts", "contexts"]).to_pylist()
+                rows += pq.ParquetFile(source).read(columns=["part", "counts", "detail"]).to_pylist()
     rows.sort(key=lambda r: r["part"])
-    counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.uint32).astype(np.int64)
+    counts = np.concatenate([np.zeros(0, np.int64), *[unsqueeze(r["counts"], np.uint32) for r in rows]]).astype(np.int64)
     if len(counts) != expected:
         raise RuntimeError("the texts came in another order than before; read them from files")
-    contexts = np.frombuffer(b"".join(r["contexts"] or b"" for r in rows), np.float64)
-    return counts, contexts.reshape(-1, DISCOUNTED + 3)
+    return counts, [unsqueeze(r["detail"], np.uint64) for r in rows]
 
 
 def _score(words_folder: str, pairs_folder: str, unigrams: Unigrams, factors: np.ndarray):
@@ -250,10 +287,11 @@ def _score(words_folder: str, pairs_folder: str, unigrams: Unigrams, factors: np
             own = unigrams.probability(counts)
             before = np.concatenate((np.searchsorted(block.words, [END]), block.tokens[:-1]))
             codes, _, at, where = block.pairs(counts)
-            seen, contexts = answers(pairs_folder, block.number, len(codes))
+            seen, detail = answers(pairs_folder, block.number, len(codes))
             weight = np.ones(len(block.words))
             scale = np.ones(len(block.words))
             if len(codes):
+                contexts = np.concatenate([d.view(np.float64).reshape(DISCOUNTED + 3, -1) for d in detail], axis=1).T
                 asked = np.unique(codes // len(block.words))
                 r = np.arange(1, DISCOUNTED + 1)
                 total = np.maximum(counts[asked], 1)
@@ -297,7 +335,7 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn.alias("learn"))
 
     asked = texts.mapInArrow(_ask_words(partitions), "part int, block long, words binary, learned binary")
-    totals = _stored(asked, _count_words, f"{folder}/words", partitions)
+    totals = _stored(asked, _count_words(partitions), f"{folder}/words", partitions)
     unigrams = Unigrams.of(totals[2:], int(totals[0]), int(totals[1]))
     asked = texts.mapInArrow(_ask_pairs(partitions, f"{folder}/words"), "part int, block long, contexts binary, runs binary, "
                                                                         "words binary, counts binary, learned binary")
