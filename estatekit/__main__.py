@@ -19,8 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from estatekit.plans import (approx, cleaning, entities, export, feed, load, maintenance,
-                             market, model, normalize, quality, reports, summary,
-                             valuations, verification)
+                             market, model, normalize, quality, renovation, reports,
+                             summary, valuations, verification)
 from estatekit.session import build_session
 from estatekit.sources.tables import read_feed
 
@@ -73,6 +73,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rent_yield_by_state": market.rent_yield_by_state_job,
     "stale_valuations": market.stale_valuations_job,
     "hoa_monthly_dues": market.hoa_monthly_dues_job,
+    "apply_rehab_updates": renovation.apply_rehab_updates_job,
+    "rehab_scope_audit": renovation.rehab_scope_audit_job,
+    "renovation_resale_margin": renovation.renovation_resale_margin_job,
     "approx_distinct_summary": approx.approx_distinct_summary_job,
     "approx_price_quantiles": approx.approx_price_quantiles_by_state_job,
     "entity_groups": entities.listing_entity_groups_job,
