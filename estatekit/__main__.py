@@ -100,6 +100,7 @@ def main(argv: list[str] | None = None) -> int:
     run_load.add_argument("--target", required=True)
     run_load.add_argument("--as-of")
     run_load.add_argument("--loaded-at")
+    run_load.add_argument("--strict", action="store_true", help="publish only if the load gate passes")
     run = sub.add_parser("run", help="run a folder job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--folder", required=True)
@@ -113,7 +114,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session()
     if args.command == "load":
         counts = load.run_load(spark, read_feed(spark, args.feed_folder), args.target,
-                               args.as_of, args.loaded_at)
+                               args.as_of, args.loaded_at, strict=args.strict)
         counts.show(truncate=False)
         return 0
     result = JOBS[args.job](spark, args.folder)

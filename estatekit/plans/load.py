@@ -3,9 +3,10 @@
 The job checks its input before touching any table, builds the four tables
 lazily from the cleaned feed, writes them under a new version folder
 (parent first) and only then commits the version, so readers see either the
-previous load or the new one. Each table's write reads only the feed
-columns it needs; the cleaned feed is persisted (memory, spilling to disk)
-for the four writes and recomputed from the feed if an executor is lost.
+previous load or the new one. The cleaned feed is persisted (memory, spilling
+to disk) for the four writes and recomputed from the feed if an executor is
+lost. A number too large for its column would be stored as null, so such a feed
+is refused before anything is written.
 
 A run can be restarted with the same ``run_id``: tables that a stopped
 attempt logged as finished are kept, the rest are written again to new
@@ -21,15 +22,21 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatekit.functions.numbers import int_above, positive, to_cents
 from estatekit.plans.cleaning import clean_feed, require_title
 from estatekit.plans.normalize import (RUN_AS_OF, RUN_LOADED_AT, Day, Instant, resolve_clock,
                                       NORMALIZE_HOA_DETAILS_SQL, NORMALIZE_PROPERTIES_SQL,
                                       NORMALIZE_REHAB_ESTIMATES_SQL,
                                       NORMALIZE_VALUATIONS_SQL, normalize_all)
-from estatekit.schemas import LOAD_TABLES
+from estatekit.plans.quality import LoadRejected, enforce_gate
+from estatekit.schemas import LOAD_TABLES, VALUATION_LABELS
 from estatekit.session import file_status, new_work_dir
 from estatekit.sources import publish
-from estatekit.sources.tables import read_feed
+from estatekit.sources.tables import ListingTables, read_feed
+
+# Numbers the load stores: integers above a floor, and positive amounts.
+INTEGER_FLOORS = {"year_built": 1800, "bed": 0, "bath": 0, "sqft_total": 0, "sqft_basement": 0}
+AMOUNTS = ("hoa", "underwriting_rehab", "rehab_calculation", *[column for column, *_ in VALUATION_LABELS])
 
 
 def run_identity(feed: DataFrame, as_of, loaded_at) -> str:
@@ -59,14 +66,29 @@ def audit_counts(spark: SparkSession, root: str, version: str | None = None) ->
     return out
 
 
+def refuse_oversized(clean: DataFrame) -> None:
+    """Raise ``LoadRejected``, naming columns and counts, if a number does not fit its column.
+
+    Every cleaned line counts, also relistings whose attributes are not stored.
+    """
+    stored = {c: int_above(c, floor) for c, floor in INTEGER_FLOORS.items()}
+    stored |= {c: to_cents(positive(c), 10 if c == "hoa" else 12) for c in AMOUNTS}
+    found = clean.agg(*[F.count_if((F.col(c) > INTEGER_FLOORS.get(c, 0)) & kept.isNull()).alias(c)
+                        for c, kept in stored.items()]).first().asDict()
+    oversized = [f"{c}={n}" for c, n in found.items() if n]
+    if oversized:
+        raise LoadRejected("load refused, numbers too large for their column: " + ", ".join(oversized))
+
+
 def run_load(spark: SparkSession, feed: DataFrame, root: str,
              as_of: Day = None, loaded_at: Instant = None,
-             run_id: str | None = None) -> DataFrame:
+             run_id: str | None = None, strict: bool = False) -> DataFrame:
     """Load the feed into the four tables under ``root`` and report the counts.
 
     With ``run_id`` the run resumes a stopped attempt of the same id (tables
     it logged as finished are kept); without it every run writes a fresh
-    version.
+    version. With ``strict`` the written tables must also pass the load gate
+    (keys, references, column sizes); otherwise the previous load stays published.
     """
     require_title(feed)
     as_of, loaded_at = resolve_clock(as_of, loaded_at)
@@ -79,8 +101,8 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
     clean = clean_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
     # Build the cache once before the writes: their independent stages would
     # otherwise each compute the cleaning while the cache is still empty.
-    clean.count()
     try:
+        refuse_oversized(clean)
         tables = normalize_all(feed, as_of, loaded_at, clean=clean)
         paths = {name: done[name] if name in done
                  else publish.write_table(spark, root, version, name, df,
@@ -88,6 +110,8 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
                  for name, df in tables.items()}
     finally:
         clean.unpersist()
+    if strict:
+        enforce_gate(ListingTables(*[spark.read.parquet(paths[name]) for name in LOAD_TABLES]))
     publish.commit_version(spark, root, version, paths)
     return audit_counts(spark, root, version)
 

@@ -10,6 +10,8 @@ from estatekit.operators.integrity import (digit_violations, duplicate_values,
                                            length_violations, null_violations,
                                            orphans, union_all)
 from estatekit.schemas import DIGIT_LIMITS, RECORD_FILES, TEXT_LIMITS
+from estatekit.session import new_work_dir
+from estatekit.sources import publish
 from estatekit.sources.tables import ListingTables, read_tables
 
 
@@ -98,6 +100,22 @@ def enforce_gate(t: ListingTables) -> DataFrame:
     return t.properties.sparkSession.createDataFrame(rows, gate.schema)
 
 
+def publish_checked(t: ListingTables, root: str) -> DataFrame:
+    """Write the four tables under ``root`` and publish them only if every check passes.
+
+    Returns the gate's rows for the written tables; after a failed check the
+    previous load stays published.
+    """
+    spark = t.properties.sparkSession
+    version = publish.new_version()
+    paths = publish.write_version(spark, root, version, dict(t.named()))
+    gate = load_gate(ListingTables(*[spark.read.parquet(paths[name]) for name, _ in t.named()]))
+    rows = gate.collect()
+    if all(r.passed for r in rows):
+        publish.commit_version(spark, root, version, paths)
+    return spark.createDataFrame(rows, gate.schema)
+
+
 def null_key_violations_job(spark: SparkSession, folder: str) -> DataFrame:
     return null_key_violations(read_tables(spark, folder))
 
@@ -119,7 +137,7 @@ def orphan_children_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_load_gate_job(spark: SparkSession, folder: str) -> DataFrame:
-    return load_gate(read_tables(spark, folder))
+    return publish_checked(read_tables(spark, folder), new_work_dir(spark, "checked-load"))
 
 
 # Reference SQL (DuckDB dialect) over views named like the stored tables.
