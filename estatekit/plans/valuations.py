@@ -3,19 +3,18 @@ regional trends, renovation budgets and the undervaluation screen.
 
 Valuation rows are reduced per key (and per date or month) before any join
 with properties, so a hot property adds one row per key to the join, not
-every reading. The value history compares dates with the chunked lag of
-``operators.sequence``.
+every reading. In the value history a property and type hold one row per date
+by then, which bounds each window.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estatekit.operators.reshape import max_pivot
-from estatekit.operators.sequence import with_previous
 from estatekit.plans.summary import PROPERTY_SUMMARY_SQL, property_summary
 from estatekit.sources.tables import ListingTables, read_tables
 
@@ -30,11 +29,8 @@ PIVOT_OUTPUTS = (
 # Price columns compared by the source spread (rent is not a price).
 SPREAD_COLUMNS = ("list_price", "zestimate", "redfin_value", "arv")
 
-# Chunk width in days for ordered comparisons over valuation dates.
-DATE_CHUNK_DAYS = 366
 
-
-def valuation_history(t: ListingTables, width_days: int = DATE_CHUNK_DAYS) -> DataFrame:
+def valuation_history(t: ListingTables) -> DataFrame:
     """Per (property, type, date): the day's largest value, readings and the
     value at the latest earlier date."""
     v = t.valuations
@@ -42,11 +38,8 @@ def valuation_history(t: ListingTables, width_days: int = DATE_CHUNK_DAYS) -> Da
                     & F.col("valuation_date").isNotNull() & (F.col("estimated_value") > 0))
     daily = rows.groupBy("property_id", "valuation_type", "valuation_date").agg(
         F.max("estimated_value").alias("value"), F.count(F.lit(1)).alias("readings"))
-    days = F.datediff(F.col("valuation_date"), F.lit("1970-01-01").cast("date"))
-    prev = with_previous(daily, ["property_id", "valuation_type"], "valuation_date",
-                         ["value"], width_days, order_value=days)
-    return prev.select("property_id", "valuation_type", "valuation_date", "value", "readings",
-                       F.col("prev_value").alias("prev_value"))
+    dates = Window.partitionBy("property_id", "valuation_type").orderBy("valuation_date")
+    return daily.withColumn("prev_value", F.lag("value").over(dates))
 
 
 def valuation_pivot(t: ListingTables) -> DataFrame:

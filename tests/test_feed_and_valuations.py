@@ -25,8 +25,6 @@ FEED_CASES = [
 
 TABLE_CASES = [
     ("valuation_history", V.valuation_history, V.VALUATION_HISTORY_SQL),
-    ("valuation_history_narrow", lambda t: V.valuation_history(t, width_days=20),
-     V.VALUATION_HISTORY_SQL),
     ("valuation_pivot", V.valuation_pivot, V.VALUATION_PIVOT_SQL),
     ("valuation_source_spread", V.valuation_source_spread, V.VALUATION_SOURCE_SPREAD_SQL),
     ("state_value_trend", V.state_value_trend, V.STATE_VALUE_TREND_SQL),
