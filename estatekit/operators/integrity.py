@@ -8,21 +8,25 @@ joins, which adaptive execution splits when one key is hot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatekit.functions.numbers import integer_digits
 
+def row_violations(df: DataFrame, table: str, rules: Mapping[str, Column],
+                   id_col: str = "id") -> DataFrame:
+    """(table_name, column_name, id) for each column whose rule a row breaks.
 
-def null_violations(df: DataFrame, table: str, columns: Sequence[str],
-                    id_col: str = "id") -> DataFrame:
-    """(table_name, column_name, id) for each row where a column is null."""
-    parts = [df.filter(F.col(c).isNull()).select(
-        F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-        F.col(id_col).cast("long").alias("id")) for c in columns]
-    return union_all(parts)
+    ``rules`` gives the condition that marks each column's value as wrong. All
+    of a table's rules are checked in one scan.
+    """
+    broken = F.array_compact(F.array(*[F.when(wrong, F.lit(c)) for c, wrong in rules.items()]))
+    return df.filter(reduce(or_, rules.values())).select(
+        F.lit(table).alias("table_name"), F.explode(broken).alias("column_name"),
+        F.col(id_col).cast("long").alias("id"))
 
 
 def duplicate_values(df: DataFrame, table: str, column: str) -> DataFrame:
@@ -34,22 +38,6 @@ def duplicate_values(df: DataFrame, table: str, column: str) -> DataFrame:
         F.col(column).cast("string").alias("key_value"), "occurrences")
 
 
-def length_violations(df: DataFrame, table: str, column: str, limit: int,
-                      id_col: str = "id") -> DataFrame:
-    """Rows whose text is longer than ``limit`` characters."""
-    return df.filter(F.length(column) > limit).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.col(id_col).cast("long").alias("id"))
-
-
-def digit_violations(df: DataFrame, table: str, column: str, digits: int,
-                     id_col: str = "id") -> DataFrame:
-    """Rows whose number has more than ``digits`` integer digits."""
-    return df.filter(integer_digits(column) > digits).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.col(id_col).cast("long").alias("id"))
-
-
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-null key equals no parent key, byte for byte."""
     return child.filter(F.col(key).isNotNull()).join(

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.functions.folding import fold_key
-from estatekit.operators.integrity import (digit_violations, duplicate_values,
-                                           length_violations, null_violations,
-                                           orphans, union_all)
+from estatekit.functions.numbers import integer_digits
+from estatekit.operators.integrity import duplicate_values, orphans, row_violations, union_all
 from estatekit.schemas import DIGIT_LIMITS, RECORD_FILES, TEXT_LIMITS
 from estatekit.session import new_work_dir
 from estatekit.sources import publish
@@ -19,13 +18,9 @@ class LoadRejected(RuntimeError):
     """The tables break a key, reference or size rule and are not published."""
 
 
-def _by_name(t: ListingTables) -> dict[str, DataFrame]:
-    return dict(t.named())
-
-
 def null_key_violations(t: ListingTables) -> DataFrame:
     """Rows with a null id or property_id, in any of the four tables."""
-    return union_all([null_violations(df, name, ["id", "property_id"])
+    return union_all([row_violations(df, name, {c: F.col(c).isNull() for c in ("id", "property_id")})
                       for name, df in t.named()])
 
 
@@ -53,12 +48,14 @@ def folded_key_collisions(t: ListingTables) -> DataFrame:
 
 def domain_violations(t: ListingTables) -> DataFrame:
     """Values longer or wider than their declared column sizes."""
-    frames = _by_name(t)
-    parts = [length_violations(frames[table], table, col, limit)
-             for table, col, limit in TEXT_LIMITS if col in frames[table].columns]
-    parts += [digit_violations(frames[table], table, col, digits)
-              for table, col, digits in DIGIT_LIMITS if col in frames[table].columns]
-    return union_all(parts)
+    rules: dict[str, dict[str, Column]] = {}
+    for table, column, limit in TEXT_LIMITS:
+        rules.setdefault(table, {})[column] = F.length(column) > limit
+    for table, column, digits in DIGIT_LIMITS:
+        rules.setdefault(table, {})[column] = integer_digits(column) > digits
+    return union_all([
+        row_violations(df, name, {c: wrong for c, wrong in rules[name].items() if c in df.columns})
+        for name, df in t.named()])
 
 
 def orphan_children(t: ListingTables) -> DataFrame:

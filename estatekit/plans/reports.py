@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from estatekit.functions.display import (bed_bath, exact_share, first_chars,
                                          location, percent_text, whole_money)
-from estatekit.plans.summary import PROPERTY_SUMMARY_SQL, property_summary
+from estatekit.plans.summary import (PROPERTY_SUMMARY_SQL, hoa_pairs, rehab_pairs,
+                                     valued_properties)
 from estatekit.sources.tables import ListingTables, dataset_path, read_tables
 
 log = logging.getLogger(__name__)
@@ -48,8 +49,25 @@ def _grouping(name: str, collation: str | None) -> Column:
     return F.collate(F.col(name), collation) if collation else F.col(name)
 
 
-def _by_value(df: DataFrame, first: list[Column], rest: list[str], n: int) -> DataFrame:
-    return df.orderBy(*first, *[F.col(c).asc_nulls_last() for c in rest]).limit(n)
+def _first_rows(rows: DataFrame, joins: list[DataFrame], keep: Column, first: Column,
+                shown: dict[str, Column], n: int, joined: tuple[str, ...] = ()) -> DataFrame:
+    """The first ``n`` summary rows by ``first``, then by the shown columns.
+
+    ``joins`` are child rows still missing from ``rows``. A left join keeps every
+    row, so the first ``n`` results come from the first ``n`` rows, and only their
+    keys are joined. The shown columns start with the key, so rows that tie have
+    the same children. ``joined`` names shown columns (the last ones) that need
+    the joins.
+    """
+    def leading(df: DataFrame, names: list[str]) -> DataFrame:
+        return df.filter(keep).orderBy(first, *[shown[c].asc_nulls_last() for c in names]).limit(n)
+
+    if joins:
+        rows = leading(rows, [c for c in shown if c not in joined])
+        keys = rows.select("property_id").distinct()
+        for child in joins:
+            rows = rows.join(child.join(keys, "property_id", "left_semi"), "property_id", "left")
+    return leading(rows, list(shown)).select(*[c.alias(name) for name, c in shown.items()])
 
 
 # --- counts and integrity -------------------------------------------------
@@ -119,25 +137,35 @@ def listing_cards(t: ListingTables, n: int = 8, summary: DataFrame | None = None
     (so '900' outranks '1,000,000'), for output that must match a report
     which sorted its display column.
     """
-    view = summary if summary is not None else property_summary(t)
-    cards = view.filter(F.col("address").isNotNull()).select(
-        F.col("list_price").alias("_price"),
-        "property_id",
-        first_chars("address", 35).alias("address"),
-        location("city", "state").alias("location"),
-        "property_type", "year_built",
-        bed_bath("bedrooms", "bathrooms").alias("bed_bath"),
-        whole_money("sqft_total").alias("sqft"),
-        whole_money("list_price").alias("list_price"),
-        whole_money("expected_rent").alias("monthly_rent"),
-        whole_money("zestimate").alias("zestimate"),
-        whole_money("hoa_dues").alias("hoa_dues"),
-        whole_money("rehab_estimate").alias("rehab_cost"),
-    )
-    rest = ["property_id", "address", "location", "property_type", "year_built", "bed_bath",
-            "sqft", "list_price", "monthly_rent", "zestimate", "hoa_dues", "rehab_cost"]
-    first = F.col("list_price") if sort_as_text else F.col("_price")
-    return _by_value(cards, [first.desc_nulls_last()], rest, n).drop("_price")
+    shown = {
+        "property_id": F.col("property_id"),
+        "address": first_chars("address", 35),
+        "location": location("city", "state"),
+        "property_type": F.col("property_type"),
+        "year_built": F.col("year_built"),
+        "bed_bath": bed_bath("bedrooms", "bathrooms"),
+        "sqft": whole_money("sqft_total"),
+        "list_price": whole_money("list_price"),
+        "monthly_rent": whole_money("expected_rent"),
+        "zestimate": whole_money("zestimate"),
+        "hoa_dues": whole_money("hoa_dues"),
+        "rehab_cost": whole_money("rehab_estimate"),
+    }
+    rows, joins = (summary, []) if summary is not None else \
+        (valued_properties(t), [hoa_pairs(t), rehab_pairs(t)])
+    price = shown["list_price"] if sort_as_text else F.col("list_price")
+    return _first_rows(rows, joins, F.col("address").isNotNull(), price.desc_nulls_last(),
+                       shown, n, joined=("hoa_dues", "rehab_cost"))
+
+
+def _summary_weights(t: ListingTables) -> DataFrame:
+    """Properties with their values and ``weight``: how many summary rows each gives."""
+    def pairs(child: DataFrame, name: str) -> DataFrame:
+        return child.groupBy("property_id").agg(F.count(F.lit(1)).alias(name))
+
+    rows = valued_properties(t).join(pairs(hoa_pairs(t), "_hoa"), "property_id", "left") \
+        .join(pairs(rehab_pairs(t), "_rehab"), "property_id", "left")
+    return rows.withColumn("weight", F.coalesce("_hoa", F.lit(1)) * F.coalesce("_rehab", F.lit(1)))
 
 
 def properties_by_state(t: ListingTables, min_count: int = 5, n: int = 10,
@@ -145,17 +173,24 @@ def properties_by_state(t: ListingTables, min_count: int = 5, n: int = 10,
                         collation: str | None = None) -> DataFrame:
     """States with at least ``min_count`` summary rows, busiest first.
 
-    With ``collation`` the states are grouped under that collation and shown
-    by their smallest exact spelling.
+    Without a given summary its rows are counted, not built. With ``collation``
+    the states are grouped under that collation and shown by their smallest
+    exact spelling.
     """
-    view = summary if summary is not None else property_summary(t)
-    state = F.col("state")
-    groups = view.filter(state.isNotNull() & (state != "")).groupBy(
+    rows = summary.withColumn("weight", F.lit(1).cast("long")) if summary is not None \
+        else _summary_weights(t)
+    state, weight = F.col("state"), F.col("weight")
+
+    def average(name: str) -> Column:
+        value = F.col(name)
+        return F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))
+
+    groups = rows.filter(state.isNotNull() & (state != "")).groupBy(
         _grouping("state", collation).alias("_key")).agg(
         F.min(F.col("state").cast("string")).alias("state"),
-        F.count(F.lit(1)).alias("property_count"),
-        F.avg("list_price").alias("_avg_price"),
-        F.avg("expected_rent").alias("_avg_rent"),
+        F.sum(weight).alias("property_count"),
+        average("list_price").alias("_avg_price"),
+        average("expected_rent").alias("_avg_rent"),
     ).filter(F.col("property_count") >= min_count)
     top = groups.orderBy(F.col("property_count").desc(), "state").limit(n)
     return top.select("state", "property_count",
@@ -166,53 +201,55 @@ def properties_by_state(t: ListingTables, min_count: int = 5, n: int = 10,
 def top_value_properties(t: ListingTables, n: int = 5,
                          summary: DataFrame | None = None) -> DataFrame:
     """The highest list-priced summary rows."""
-    view = summary if summary is not None else property_summary(t)
-    rows = view.filter(F.col("list_price").isNotNull()).select(
-        F.col("list_price").alias("_price"), "property_id",
-        first_chars("address", 30).alias("address"),
-        location("city", "state").alias("location"),
-        whole_money("list_price").alias("list_price"),
-        whole_money("zestimate").alias("zestimate"),
-        whole_money("expected_rent").alias("monthly_rent"),
-    )
-    rest = ["property_id", "address", "location", "list_price", "zestimate", "monthly_rent"]
-    return _by_value(rows, [F.col("_price").desc()], rest, n).drop("_price")
+    shown = {
+        "property_id": F.col("property_id"),
+        "address": first_chars("address", 30),
+        "location": location("city", "state"),
+        "list_price": whole_money("list_price"),
+        "zestimate": whole_money("zestimate"),
+        "monthly_rent": whole_money("expected_rent"),
+    }
+    rows, joins = (summary, []) if summary is not None else \
+        (valued_properties(t), [hoa_pairs(t), rehab_pairs(t)])
+    price = F.col("list_price")
+    return _first_rows(rows, joins, price.isNotNull(), price.desc(), shown, n)
 
 
 def best_rental_yields(t: ListingTables, min_price: float = 50000, min_rent: float = 500,
                        n: int = 5, summary: DataFrame | None = None) -> DataFrame:
     """Highest gross annual rental yield above a price and a rent floor."""
-    view = summary if summary is not None else property_summary(t)
     price, rent = F.col("list_price"), F.col("expected_rent")
     annual = F.round(F.try_divide(rent * F.lit(1200), price), 2).cast("decimal(38,2)")
-    rows = view.filter((price > F.lit(min_price)) & (rent > F.lit(min_rent))).select(
-        "property_id",
-        first_chars("address", 30).alias("address"),
-        location("city", "state").alias("location"),
-        whole_money(price).alias("list_price"),
-        whole_money(rent).alias("monthly_rent"),
-        annual.alias("annual_yield_pct"),
-    )
-    rest = ["property_id", "address", "location", "list_price", "monthly_rent"]
-    return _by_value(rows, [F.col("annual_yield_pct").desc()], rest, n)
+    shown = {
+        "property_id": F.col("property_id"),
+        "address": first_chars("address", 30),
+        "location": location("city", "state"),
+        "list_price": whole_money(price),
+        "monthly_rent": whole_money(rent),
+        "annual_yield_pct": annual,
+    }
+    rows, joins = (summary, []) if summary is not None else \
+        (valued_properties(t), [hoa_pairs(t), rehab_pairs(t)])
+    return _first_rows(rows, joins, (price > F.lit(min_price)) & (rent > F.lit(min_rent)),
+                       annual.desc(), shown, n)
 
 
 def high_rehab_burden(t: ListingTables, n: int = 5,
                       summary: DataFrame | None = None) -> DataFrame:
     """Summary rows whose renovation estimate is the largest share of price."""
-    view = summary if summary is not None else property_summary(t)
     price, est = F.col("list_price"), F.col("rehab_estimate")
     pct = F.round(F.try_divide(est * F.lit(100), price), 1).cast("decimal(38,1)")
-    rows = view.filter((est > 0) & (price > 0)).select(
-        "property_id",
-        first_chars("address", 25).alias("address"),
-        location("city", "state").alias("location"),
-        whole_money(price).alias("list_price"),
-        whole_money(est).alias("rehab_cost"),
-        pct.alias("rehab_pct"),
-    )
-    rest = ["property_id", "address", "location", "list_price", "rehab_cost"]
-    return _by_value(rows, [F.col("rehab_pct").desc()], rest, n)
+    shown = {
+        "property_id": F.col("property_id"),
+        "address": first_chars("address", 25),
+        "location": location("city", "state"),
+        "list_price": whole_money(price),
+        "rehab_cost": whole_money(est),
+        "rehab_pct": pct,
+    }
+    rows, joins = (summary, []) if summary is not None else \
+        (valued_properties(t).join(rehab_pairs(t), "property_id"), [hoa_pairs(t)])
+    return _first_rows(rows, joins, (est > 0) & (price > 0), pct.desc(), shown, n)
 
 
 # --- property profiles ------------------------------------------------------

@@ -38,25 +38,38 @@ def summary_pivot_outputs(rent_label: str = DEFAULT_RENT_LABEL) -> list[tuple[st
     ]
 
 
-def property_summary(t: ListingTables, rent_label: str = DEFAULT_RENT_LABEL) -> DataFrame:
-    """One row per distinct property row x HOA pair x rehab pair."""
+def valued_properties(t: ListingTables, rent_label: str = DEFAULT_RENT_LABEL) -> DataFrame:
+    """Distinct property rows, each with its largest value of every valuation type."""
     props = t.properties.select(*SUMMARY_PROPERTY_COLUMNS, "created_at").distinct()
     values = max_pivot(
         t.valuations.filter(F.col("property_id").isNotNull()),
         "property_id", "valuation_type", "estimated_value",
         summary_pivot_outputs(rent_label),
     )
-    hoa = (t.hoa.filter(F.col("property_id").isNotNull())
-           .select("property_id", F.col("dues").alias("hoa_dues"),
-                   F.col("frequency").alias("hoa_frequency"))
-           .distinct())
-    rehab = (t.rehab.filter(F.col("property_id").isNotNull())
-             .select("property_id", F.col("estimate_amount").alias("rehab_estimate"),
-                     F.col("scope").alias("rehab_scope"))
-             .distinct())
-    joined = (props.join(values, "property_id", "left")
-              .join(hoa, "property_id", "left")
-              .join(rehab, "property_id", "left"))
+    return props.join(values, "property_id", "left")
+
+
+def hoa_pairs(t: ListingTables) -> DataFrame:
+    """The distinct dues and frequency of each property key."""
+    return (t.hoa.filter(F.col("property_id").isNotNull())
+            .select("property_id", F.col("dues").alias("hoa_dues"),
+                    F.col("frequency").alias("hoa_frequency"))
+            .distinct())
+
+
+def rehab_pairs(t: ListingTables) -> DataFrame:
+    """The distinct renovation estimate and scope of each property key."""
+    return (t.rehab.filter(F.col("property_id").isNotNull())
+            .select("property_id", F.col("estimate_amount").alias("rehab_estimate"),
+                    F.col("scope").alias("rehab_scope"))
+            .distinct())
+
+
+def property_summary(t: ListingTables, rent_label: str = DEFAULT_RENT_LABEL) -> DataFrame:
+    """One row per distinct property row x HOA pair x rehab pair."""
+    joined = (valued_properties(t, rent_label)
+              .join(hoa_pairs(t), "property_id", "left")
+              .join(rehab_pairs(t), "property_id", "left"))
     return joined.select(*SUMMARY_COLUMNS)
 
 
