@@ -1,15 +1,14 @@
 """The load job: feed in, four typed tables out, published together.
 
-The job checks its input before touching any table, builds the four tables
-lazily from the cleaned feed, writes them under a new version folder
-(parent first) and only then commits the version, so readers see either the
-previous load or the new one. The cleaned feed is persisted (memory, spilling
-to disk) for the four writes and recomputed from the feed if an executor is
-lost. A number too large for its column would be stored as null, so such a feed
+The job checks its input before touching any table, writes the columns it
+needs of the cleaned feed once to the version's folder, builds the four tables
+from there (parent first) and only then commits the version, so readers see
+either the previous load or the new one. A lost executor costs only the tasks
+it was running. A number too large for its column would be stored as null, so such a feed
 is refused before anything is written.
 
-A run can be restarted with the same ``run_id``: tables that a stopped
-attempt logged as finished are kept, the rest are written again to new
+A run can be restarted with the same ``run_id``: tables (the cleaned rows
+included) that a stopped attempt logged as finished are kept, the rest are written again to new
 attempt folders (nothing is overwritten), and the ids come out the same
 because numbering is a pure function of the input.
 """
@@ -18,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +35,9 @@ from estatekit.sources.tables import ListingTables, read_feed
 # Numbers the load stores: integers above a floor, and positive amounts.
 INTEGER_FLOORS = {"year_built": 1800, "bed": 0, "bath": 0, "sqft_total": 0, "sqft_basement": 0}
 AMOUNTS = ("hoa", "underwriting_rehab", "rehab_calculation", *[column for column, *_ in VALUATION_LABELS])
+TEXTS = ("property_title", "address", "city", "state", "zip", "property_type", "parking", "hoa_flag")
+#: Where a version keeps the cleaned rows its tables are built from.
+CLEANED = "cleaned_feed"
 
 
 def run_identity(feed: DataFrame, as_of, loaded_at) -> str:
@@ -98,18 +99,16 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
             publish.commit_version(spark, root, version, publish.committed_tables(spark, root, version))
         return audit_counts(spark, root, version)
     done = publish.finished_tables(spark, root, version) if run_id else {}
-    clean = clean_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    # Build the cache once before the writes: their independent stages would
-    # otherwise each compute the cleaning while the cache is still empty.
-    try:
-        refuse_oversized(clean)
-        tables = normalize_all(feed, as_of, loaded_at, clean=clean)
-        paths = {name: done[name] if name in done
-                 else publish.write_table(spark, root, version, name, df,
-                                          log_progress=run_id is not None)
-                 for name, df in tables.items()}
-    finally:
-        clean.unpersist()
+
+    def written(name: str, df: DataFrame) -> str:
+        return done[name] if name in done else publish.write_table(
+            spark, root, version, name, df, log_progress=run_id is not None)
+
+    rows = clean_feed(feed).select("source_line", *TEXTS, *INTEGER_FLOORS, *AMOUNTS)
+    clean = spark.read.schema(rows.schema).parquet(written(CLEANED, rows))
+    refuse_oversized(clean)
+    paths = {name: written(name, df)
+             for name, df in normalize_all(feed, as_of, loaded_at, clean=clean).items()}
     if strict:
         enforce_gate(ListingTables(*[spark.read.parquet(paths[name]) for name in LOAD_TABLES]))
     publish.commit_version(spark, root, version, paths)

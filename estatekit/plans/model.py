@@ -4,7 +4,9 @@ The model learns log list price from the property's attributes with Spark
 ML: a linear regression over the other sources' figures for the property
 (log Zestimate, Redfin estimate, after-repair value and monthly rent), the
 build year, bedroom and bathroom counts and areas (each with a missing-value
-indicator) and one-hot state and property type. It is
+indicator) and one-hot state and property type. Each of these keeps its most
+frequent values; rarer ones share a category, so misspellings cannot make the
+model grow. It is
 fit from distributed aggregates, so training cost grows linearly with the
 rows and the model itself stays small. Listings whose price is at least
 ``discount`` below the model's estimate are flagged.
@@ -13,18 +15,21 @@ rows and the model itself stays small. Listings whose price is at least
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.plans.valuations import valuation_pivot
+from estatekit.session import written_once
 from estatekit.sources.tables import ListingTables, read_tables
 
 NUMERIC_FEATURES = ("year_built", "bedrooms", "bathrooms", "sqft_total", "sqft_basement")
 VALUE_FEATURES = ("zestimate", "redfin_value", "arv", "monthly_rent")
 CATEGORY_FEATURES = ("state", "property_type")
 DEFAULT_DISCOUNT = 0.30
+#: Values of a category that get a feature of their own, most frequent first.
+MOST_CATEGORIES = 500
 
 
 def priced_properties(t: ListingTables) -> DataFrame:
@@ -54,10 +59,14 @@ def model_features(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def price_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep")
-                for c in CATEGORY_FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"i_{c}" for c in CATEGORY_FEATURES],
+def price_pipeline(most_categories: int = MOST_CATEGORIES) -> Pipeline:
+    """Indexes follow frequency, so all above ``most_categories`` are the rare values."""
+    indexer = StringIndexer(inputCols=[f"c_{c}" for c in CATEGORY_FEATURES],
+                            outputCols=[f"i_{c}" for c in CATEGORY_FEATURES],
+                            handleInvalid="keep")
+    grouped = ", ".join(f"least(i_{c}, {most_categories}D) AS g_{c}" for c in CATEGORY_FEATURES)
+    rare = SQLTransformer(statement=f"SELECT *, {grouped} FROM __THIS__")
+    encoder = OneHotEncoder(inputCols=[f"g_{c}" for c in CATEGORY_FEATURES],
                             outputCols=[f"o_{c}" for c in CATEGORY_FEATURES],
                             handleInvalid="keep")
     numeric = NUMERIC_FEATURES + VALUE_FEATURES
@@ -67,7 +76,7 @@ def price_pipeline() -> Pipeline:
     regression = LinearRegression(featuresCol="features", labelCol="log_price",
                                   predictionCol="log_estimate", regParam=0.01,
                                   solver="normal")
-    return Pipeline(stages=[*indexers, encoder, assembler, regression])
+    return Pipeline(stages=[indexer, rare, encoder, assembler, regression])
 
 
 def fit_price_model(training: DataFrame) -> PipelineModel:
@@ -84,7 +93,7 @@ def estimate_prices(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def underpriced_listings(t: ListingTables, discount: float = DEFAULT_DISCOUNT) -> DataFrame:
     """Every priced property with the model's estimate; flagged when its
     price is at least ``discount`` below the estimate."""
-    priced = priced_properties(t)
+    priced = written_once(priced_properties(t), "priced-properties")
     model = fit_price_model(priced)
     scored = estimate_prices(model, priced)
     ratio = F.col("list_price").cast("double") / F.col("estimated_price")

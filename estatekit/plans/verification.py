@@ -3,8 +3,8 @@ and reports, one row per reported line.
 
 Each report stays a DataFrame; its rows become JSON text under a section
 and report name with their position in the report. The union runs as one
-job, and the property summary is built once and shared by the reports that
-use it.
+job. The property summary is written once, and the reports that use it read
+the columns they need.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from estatekit.plans import reports as R
 from estatekit.plans.summary import property_summary
+from estatekit.session import written_once
 from estatekit.sources.tables import ListingTables, dataset_path, read_tables
 
 
@@ -32,7 +33,7 @@ def verification_report(spark: SparkSession, t: ListingTables,
     ``locations`` (table name to folder) lets the overview size each table
     with one file-system summary.
     """
-    view = property_summary(t)
+    view = written_once(property_summary(t), "property-summary")
     parts = [
         ("overview", "table_overview", R.table_overview(spark, t, locations)),
         ("counts", "record_counts", R.record_counts(t)),
