@@ -1,20 +1,21 @@
 """Removing passages of several lines that other documents hold too.
 
-Each text is cut into chunks of whole lines. A hash rolling over two lines at a
-time decides where chunks end, so the same passage is cut alike wherever it
-stands and an inserted line shifts only the chunk around it. Chunks of at least
-two lines that occur again, anywhere in the corpus, are removed except for the
-first one (by doc_id, then position).
+Every two consecutive lines are looked up by their hash. Where a pair occurs
+again, anywhere in the corpus, both its lines are removed except for the first
+occurrence (by doc_id, then position). A longer passage is a run of such pairs,
+so it goes from its first line to its last, whatever stands around it. A pair
+that overlaps its own first occurrence, as in a run of equal lines, stays. A
+single line never counts as a passage. Lines without a byte are skipped.
 
 Hashes only propose repeats. Before anything is removed, the smallest and the
 largest bytes of each proposed group are compared: they are equal only if all
-its chunks are. Groups that fail this are left alone.
+its pairs are. Groups that fail this are left alone.
 
 ``whole_copies``: a text that would lose more than this share of its bytes is
 a copy of another document rather than one that quotes it. Leave such texts
 whole (share below 1) where documents are compared as a whole later.
 
-A null or empty text has no chunks. Rows with equal doc_id and text are one
+A null or empty text has no pairs. Rows with equal doc_id and text are one
 document and are treated alike. Other columns are carried through.
 """
 
@@ -30,36 +31,34 @@ from pyspark.sql import functions as F
 from estatekit.llm import text as tx
 from estatekit.llm.work import read_table, staged
 
-#: One line in so many ends a chunk.
-LINES_PER_CHUNK = 2
-CHUNK = "struct<start:bigint,end:bigint,next:bigint,hash:bigint>"
+PAIR = ("start", "end", "next", "hash")
 
 
-def chunks(part: tx.Slice) -> tuple[np.ndarray, ...]:
-    """Row, start, end, start of the next chunk and hash of every chunk of two lines or more."""
+def line_pairs(part: tx.Slice) -> tuple[np.ndarray, ...]:
+    """Row, start, end, start of the line after and hash of every two consecutive lines."""
     starts, ends = tx.edges(part.data != 10, part.bounds)
     row = np.searchsorted(part.bounds, starts, side="right") - 1
+    first = np.flatnonzero(row[1:] == row[:-1])
+    after = np.minimum(np.append(starts, len(part.data))[first + 2], part.bounds[row[first] + 1])
     sums = tx.prefix_sums(tx.BYTE_VALUES[part.data])
-    line = tx.run_hashes(sums, starts, ends)
-    rolling = tx.mix(line + np.roll(line, 1) * np.uint64(0x9E3779B97F4A7C15))
-    if not len(line):
-        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
-    new_row = np.concatenate(([True], row[1:] != row[:-1]))
-    cut = (rolling % np.uint64(LINES_PER_CHUNK) == 0) & ~new_row
-    begins = new_row | np.concatenate(([False], cut[:-1]))
-    first = np.flatnonzero(begins)
-    last = np.append(first[1:], len(line)) - 1
-    following = np.where(np.append(row[first[1:]], -1) == row[first],
-                         np.append(starts[first[1:]], 0), part.bounds[row[first] + 1])
-    several = last > first
-    first, last, following = first[several], last[several], following[several]
-    return row[first], starts[first], ends[last], following, tx.run_hashes(sums, starts[first], ends[last])
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return row[first], starts[first], ends[first + 1], after, tx.run_hashes(sums, starts[first], ends[first + 1])
+
+
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Overlapping or touching spans as one, in order."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in tx.slices(batch.column("text")):
-            row, start, end, following, h = chunks(part)
+            row, start, end, following, h = line_pairs(part)
             base = part.bounds[row]
             yield pa.RecordBatch.from_pydict({
                 "_id": batch.column("_id").take(pa.array(row + part.first)),
@@ -72,7 +71,7 @@ def _cut(whole_copies: float, wrong: set[int]):
         for batch in batches:
             texts, removed = [], []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("_repeats").to_pylist()):
-                gone = sorted((s["start"], s["next"]) for s in spans or () if s["hash"] not in wrong)
+                gone = joined([(s["start"], s["next"]) for s in spans or () if s["hash"] not in wrong])
                 body = (text or "").encode()
                 if gone and sum(b - a for a, b in gone) <= whole_copies * len(body):
                     edges = [0, *(x for span in gone for x in span), len(body)]
@@ -88,21 +87,23 @@ def _cut(whole_copies: float, wrong: set[int]):
     return cut
 
 
-def remove_repeated_chunks(documents: DataFrame, whole_copies: float = 1.0) -> DataFrame:
-    """The documents with repeated chunks cut from ``text``, and ``_removed``: how many."""
+def remove_repeated_passages(documents: DataFrame, whole_copies: float = 1.0) -> DataFrame:
+    """The documents with repeated passages cut from ``text``, and ``_removed``: how many."""
     key = F.xxhash64("text")
     found = staged(documents.select(F.col("doc_id").alias("_id"), key.alias("_key"), "text")
-                   .mapInArrow(_chunks, f"_id {documents.schema['doc_id'].dataType.simpleString()}, _key long, "
-                                        "start long, end long, next long, hash long"), "line-chunks")
-    place = F.struct(F.col("_id"), F.col("_key"), F.col("start"))
+                   .mapInArrow(_pairs, f"_id {documents.schema['doc_id'].dataType.simpleString()}, _key long, "
+                                        "start long, end long, next long, hash long"), "line-pairs")
+    place = F.struct(F.col("_id"), F.col("_key"), F.col("start"), F.col("end"))
     groups = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("final")) \
         .filter(~F.col("first").eqNullSafe(F.col("final")))
+    overlaps = F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_key") == F.col("first._key")) \
+        & (F.col("start") < F.col("first.end"))
     repeats = found.join(groups, "hash").groupBy("_id", "_key").agg(
-        F.collect_set(F.struct("start", "end", "next", "hash")).alias("_all"),
-        F.collect_set(F.when(~place.eqNullSafe(F.col("first")), F.struct("start", "end", "next", "hash"))).alias("_repeats"))
+        F.collect_set(F.struct(*PAIR)).alias("_all"),
+        F.collect_set(F.when(~overlaps, F.struct(*PAIR))).alias("_repeats"))
     marked = staged(documents.join(
         repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key")), "left").drop("_id", "_key"),
-        "marked-chunks")
+        "marked-passages")
 
     # Byte comparison: equal hashes with different bytes are practically absent, so this list is empty or tiny.
     body = F.encode("text", "UTF-8")
@@ -119,6 +120,6 @@ def remove_repeated_chunks(documents: DataFrame, whole_copies: float = 1.0) -> D
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its remaining text and how many chunks it lost."""
-    return remove_repeated_chunks(read_table(spark, folder).select("doc_id", "text")) \
+    """Every document with its remaining text and how many passages it lost."""
+    return remove_repeated_passages(read_table(spark, folder).select("doc_id", "text")) \
         .withColumnRenamed("_removed", "n_removed_chunks")

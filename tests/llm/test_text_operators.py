@@ -144,19 +144,36 @@ def test_repeated_lines(spark):
     rng = random.Random(2)
     shared = "\n".join(sentence(rng, 8) for _ in range(12))
     texts = [f"{sentence(rng, 9)}\n{shared}\n{sentence(rng, 7)}" for _ in range(4)] + [None, "", "x\ny"]
-    rows = {r.doc_id: r for r in line_dedup.remove_repeated_chunks(
+    rows = {r.doc_id: r for r in line_dedup.remove_repeated_passages(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     assert rows[0].text == texts[0] and [rows[k].text for k in (4, 5, 6)] == texts[4:]
     for k in (1, 2, 3):
-        left = rows[k].text.split("\n")
-        gone = [line for line in texts[k].split("\n") if line not in left]
-        # Chunks of two lines or more go, all of them from the passage; single lines and the text's own stay.
-        assert rows[k]._removed and len(gone) >= 2 * rows[k]._removed and set(gone) < set(shared.split("\n"))
-        assert left == [line for line in texts[k].split("\n") if line not in gone]
-    assert {r._removed for r in line_dedup.remove_repeated_chunks(
+        own = texts[k].split("\n")
+        assert rows[k]._removed == 1 and rows[k].text == f"{own[0]}\n{own[-1]}"
+    assert {r._removed for r in line_dedup.remove_repeated_passages(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 0.1).collect()} == {0}
 
 
+@pytest.mark.parametrize("lines", [2, 3, 5, 12])
+def test_short_passages_go_whole(spark, lines):
+    rng = random.Random(lines)
+    texts, left = [], []
+    for _ in range(20):
+        passage = [sentence(rng, 8) for _ in range(lines)]
+        for again in (False, True):
+            before, after = ([sentence(rng, 6) for _ in range(rng.randint(1, 4))] for _ in range(2))
+            texts.append("\n".join([*before, *passage, *after]))
+            left.append("\n".join([*before, *([] if again else passage), *after]))
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in got.orderBy("doc_id").collect()] == left
+
+
+def test_a_run_of_equal_lines_keeps_its_first_pair(spark):
+    rows = [(1, "x\nx\nx\nx\nx"), (2, "own\nx\nx\nx"), (3, "x\nother")]
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id")
+    assert [r.text for r in got.collect()] == ["x\nx\n", "own\n", "x\nother"]
+
+
 def test_toxicity_of_unseen_endings():
     rng = random.Random(3)
     def row(toxic: bool) -> str:
@@ -267,7 +284,7 @@ OPERATORS = {
     "jaccard": jaccard.similar_documents,
     "katz": lambda d: katz.score_texts(d, d["doc_id"].isNotNull()),
     "suffixes": suffix_dedup.remove_repeats,
-    "lines": line_dedup.remove_repeated_chunks,
+    "lines": line_dedup.remove_repeated_passages,
     "quality": quality_rules.judge,
     "secrets": secrets.scan_secrets,
     "benchmark": lambda d: decontaminate.keep_clean(d, d.selectExpr("doc_id AS item_id", "'a b c' AS text")),
