@@ -11,9 +11,10 @@ Hashes only propose repeats. Before anything is removed, the smallest and the
 largest bytes of each proposed group are compared: they are equal only if all
 its pairs are. Groups that fail this are left alone.
 
-``whole_copies``: a text that would lose more than this share of its bytes is
-a copy of another document rather than one that quotes it. Leave such texts
-whole (share below 1) where documents are compared as a whole later.
+``copies_whole``: for use before near duplicates are dropped. A near copy cut to
+its few own lines would no longer be recognised as one. So a text stays whole if
+it is similar, by the same measure, to the one document of smaller id that holds
+most of its repeated lines, in whichever form that one goes on. All others are cut.
 
 A null or empty text has no pairs. Rows with equal doc_id and text are one
 document and are treated alike. Other columns are carried through.
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatekit.llm import jaccard
 from estatekit.llm import text as tx
 from estatekit.llm.work import read_table, staged
 
@@ -66,20 +68,18 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "start": start - base, "end": end - base, "next": following - base, "hash": tx.signed(h)})
 
 
-def _cut(whole_copies: float, wrong: set[int]):
+def _cut(wrong: set[int]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("_repeats").to_pylist()):
                 gone = joined([(s["start"], s["next"]) for s in spans or () if s["hash"] not in wrong])
-                body = (text or "").encode()
-                if gone and sum(b - a for a, b in gone) <= whole_copies * len(body):
+                if gone:
+                    body = text.encode()
                     edges = [0, *(x for span in gone for x in span), len(body)]
                     text = b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-                    removed.append(len(gone))
-                else:
-                    removed.append(0)
                 texts.append(text)
+                removed.append(len(gone))
             columns = {n: batch.column(n) for n in batch.schema.names if n not in ("_repeats", "text")}
             yield pa.RecordBatch.from_pydict(columns | {
                 "text": pa.array(texts, pa.string()), "_removed": pa.array(removed, pa.int64())})
@@ -87,7 +87,31 @@ def _cut(whole_copies: float, wrong: set[int]):
     return cut
 
 
-def remove_repeated_passages(documents: DataFrame, whole_copies: float = 1.0) -> DataFrame:
+def _similar(one: str, other: str) -> bool:
+    tokens, bounds = jaccard.shingle_sets(next(tx.slices(pa.array([one, other]), len(one + other) * 4 + 1)))
+    r, s = tokens[:bounds[1]], tokens[bounds[1]:]
+    return bool(jaccard.similar(np.int64(len(np.intersect1d(r, s, assume_unique=True))), len(r), len(s)))
+
+
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take back the whole text where it is similar to every form of its source."""
+    for batch in batches:
+        texts, removed = [], []
+        for text, whole, n, forms in zip(*(batch.column(c).to_pylist() for c in ("text", "_whole", "_removed", "_forms"))):
+            keep = bool(forms) and all(_similar(whole, form) for form in forms)
+            texts.append(whole if keep else text)
+            removed.append(0 if keep else n)
+        columns = {n: batch.column(n) for n in batch.schema.names if n not in ("text", "_whole", "_removed", "_forms")}
+        yield pa.RecordBatch.from_pydict(columns | {
+            "text": pa.array(texts, pa.string()), "_removed": pa.array(removed, pa.int64())})
+
+
+def _schema(df: DataFrame, *without: str) -> str:
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name not in ("text", *without)]
+    return ", ".join([*kept, "text string", "_removed long"])
+
+
+def remove_repeated_passages(documents: DataFrame, copies_whole: bool = False) -> DataFrame:
     """The documents with repeated passages cut from ``text``, and ``_removed``: how many."""
     key = F.xxhash64("text")
     found = staged(documents.select(F.col("doc_id").alias("_id"), key.alias("_key"), "text")
@@ -98,25 +122,49 @@ def remove_repeated_passages(documents: DataFrame, whole_copies: float = 1.0) ->
         .filter(~F.col("first").eqNullSafe(F.col("final")))
     overlaps = F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_key") == F.col("first._key")) \
         & (F.col("start") < F.col("first.end"))
-    repeats = found.join(groups, "hash").groupBy("_id", "_key").agg(
+    held = found.join(groups, "hash")
+    if copies_whole:
+        held = staged(held, "repeated-pairs")
+    repeats = held.groupBy("_id", "_key").agg(
         F.collect_set(F.struct(*PAIR)).alias("_all"),
         F.collect_set(F.when(~overlaps, F.struct(*PAIR))).alias("_repeats"))
-    marked = staged(documents.join(
-        repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key")), "left").drop("_id", "_key"),
-        "marked-passages")
+    if copies_whole:
+        # The document of smaller id that holds most of a text's repeated lines.
+        sources = staged(held.filter(F.col("first._id") < F.col("_id"))
+                         .groupBy("_id", "_key", F.col("first._id").alias("id"), F.col("first._key").alias("key"))
+                         .agg(F.sum(F.col("end") - F.col("start")).alias("shared"))
+                         .groupBy("_id", "_key").agg(F.max(F.struct("shared", "id", "key")).alias("_source")), "passage-sources")
+        asked = sources.select(F.col("_source.id").alias("_id"), F.col("_source.key").alias("_key")).distinct() \
+            .withColumn("_asked", F.lit(True))
+        repeats = repeats.join(sources, ["_id", "_key"], "left").join(asked, ["_id", "_key"], "left")
+    marked = documents.join(
+        repeats, F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key")), "left").drop("_id")
+    marked = staged(marked if copies_whole else marked.drop("_key"), "marked-passages")
 
     # Byte comparison: equal hashes with different bytes are practically absent, so this list is empty or tiny.
     body = F.encode("text", "UTF-8")
-    held = marked.filter(F.col("_all").isNotNull()).select(body.alias("body"), F.explode("_all").alias("c")).select(
+    bodies = marked.filter(F.col("_all").isNotNull()).select(body.alias("body"), F.explode("_all").alias("c")).select(
         F.col("c.hash").alias("hash"), F.substring("body", F.col("c.start").cast("int") + 1,
                                                    (F.col("c.end") - F.col("c.start")).cast("int")).alias("bytes"))
-    wrong = held.groupBy("hash").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high")) \
+    wrong = bodies.groupBy("hash").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high")) \
         .filter(F.col("low") != F.col("high"))
     wrong = {r.hash for r in wrong.select("hash").collect()}
-    schema = [f for f in documents.schema.fields if f.name != "text"]
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    return marked.drop("_all").mapInArrow(_cut(whole_copies, wrong), f"{columns}, text string, _removed long") \
-        .select(*[F.col(f"`{c}`") for c in documents.columns], "_removed")
+    marked = marked.drop("_all")
+    if copies_whole:
+        marked = marked.withColumn("_whole", F.when(F.col("_source").isNotNull(), F.col("text")))
+    cut = marked.mapInArrow(_cut(wrong), _schema(marked, "_repeats"))
+    columns = [*[F.col(f"`{c}`") for c in documents.columns], F.col("_removed")]
+    if not copies_whole:
+        return cut.select(*columns)
+
+    cut = staged(cut, "cut-passages")
+    forms = staged(cut.filter("_asked").groupBy(F.col("doc_id").alias("_of"), F.col("_key").alias("_of_key")).agg(
+        F.min(F.array_compact(F.array("text", "_whole"))).alias("_forms")), "source-texts")
+    copies = cut.filter(F.col("_source").isNotNull()).join(
+        forms, (F.col("_source.id") == F.col("_of")) & (F.col("_source.key") == F.col("_of_key")), "left") \
+        .select(*columns, "_whole", "_forms")
+    return cut.filter(F.col("_source").isNull()).select(*columns).unionByName(
+        copies.mapInArrow(_choose, _schema(copies, "_whole", "_forms", "_removed")).select(*columns))
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,8 +150,21 @@ def test_repeated_lines(spark):
     for k in (1, 2, 3):
         own = texts[k].split("\n")
         assert rows[k]._removed == 1 and rows[k].text == f"{own[0]}\n{own[-1]}"
-    assert {r._removed for r in line_dedup.remove_repeated_passages(
-        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 0.1).collect()} == {0}
+    copies = line_dedup.remove_repeated_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), copies_whole=True)
+    assert {r.doc_id: r.text for r in copies.collect()} == {k: r.text if k else texts[0] for k, r in rows.items()}
+
+
+def test_only_near_copies_stay_whole(spark):
+    rng = random.Random(8)
+    one, two = ([sentence(rng, 12) for _ in range(20)] for _ in range(2))
+    own = [sentence(rng, 12) for _ in range(4)]
+    texts = [one, two, [*one[:19], own[0]],  # a near copy
+             [*one[3:9], *own],  # mostly a passage of a longer text
+             [*one[:10], *two[:10]]]  # put together from two texts
+    rows = [(k, "\n".join(t)) for k, t in enumerate(texts)]
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), copies_whole=True)
+    assert [r.text for r in got.orderBy("doc_id").collect()] == [*(t for _, t in rows[:3]), "\n".join(own), ""]
 
 
 @pytest.mark.parametrize("lines", [2, 3, 5, 12])
@@ -285,6 +298,7 @@ OPERATORS = {
     "katz": lambda d: katz.score_texts(d, d["doc_id"].isNotNull()),
     "suffixes": suffix_dedup.remove_repeats,
     "lines": line_dedup.remove_repeated_passages,
+    "lines and copies": lambda d: line_dedup.remove_repeated_passages(d, copies_whole=True),
     "quality": quality_rules.judge,
     "secrets": secrets.scan_secrets,
     "benchmark": lambda d: decontaminate.keep_clean(d, d.selectExpr("doc_id AS item_id", "'a b c' AS text")),
