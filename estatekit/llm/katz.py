@@ -13,8 +13,9 @@ every block in the order it asked. Answers are stored per block in shared
 storage, where the task that scans the block again finds them. So what moves
 grows with the texts, and no task ever holds the whole vocabulary.
 
-``LEAST_COUNT``: pairs of rarer words are not counted; such words are scored by
-their own frequency. Words are separated by ASCII white space, A-Z folded.
+The pairs of all learned words are counted, however rare. The more tokens there
+are, the more partitions count them, so that none outgrows its task. Words are
+separated by ASCII white space, A-Z folded.
 
 The texts are scanned three times and must come in the same order each time, as
 from files; a block whose answers do not fit stops the job. Each row is a text of
@@ -38,8 +39,9 @@ from estatekit.llm.work import read_table, shared_folder
 
 #: Counts up to this one are discounted; larger ones are trusted.
 DISCOUNTED = 5
-LEAST_COUNT = 12
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
+#: Learned tokens whose pairs one partition counts, on average.
+PART_TOKENS = 500_000
 END = np.uint64(0x5851F42D4C957F2D)
 #: ``detail`` holds the numbers given to words, or the totals of pairs' contexts.
 ANSWER = "block long, part int, counts binary, detail binary, totals array<long>"
@@ -77,10 +79,10 @@ class Block:
     learn: np.ndarray  # per token
 
     def pairs(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct pairs of common words (code, learned count), and which pair each of ``at`` is."""
+        """Distinct pairs of learned words (code, learned count), and which pair each of ``at`` is."""
         before = np.concatenate((np.searchsorted(self.words, [END]), self.tokens[:-1]))
-        common = counts >= LEAST_COUNT
-        at = np.flatnonzero(common[before] & common[self.tokens])
+        known = counts > 0
+        at = np.flatnonzero(known[before] & known[self.tokens])
         codes, where = np.unique(before[at].astype(np.int64) * len(self.words) + self.tokens[at], return_inverse=True)
         learned = np.bincount(where, self.learn[at], len(codes)).astype(np.uint32)
         return codes, learned, at, where
@@ -190,14 +192,14 @@ def _ask_words(partitions: int):
 
 
 def _count_words(partitions: int):
-    """Answer each block with its words' counts, and a short number of each common word for its pairs."""
+    """Answer each block with its words' counts, and a short number of each learned word for its pairs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, rows in _by_part(batches):
             words = [from_steps(r["words"]) for r in rows]
             distinct, where = np.unique(np.concatenate(words), return_inverse=True)
             counts = np.bincount(where, np.concatenate([unsqueeze(r["learned"], np.uint32) for r in rows])).astype(np.uint32)
-            common = counts >= LEAST_COUNT
-            numbers = np.where(common, np.cumsum(common) * partitions + part, 0).astype(np.uint64)
+            known = counts > 0
+            numbers = np.where(known, np.cumsum(known) * partitions + part, 0).astype(np.uint64)
             ends = np.cumsum([len(w) for w in words])
             for r, w, end in zip(rows, words, ends):
                 own = where[end - len(w):end]
@@ -337,6 +339,8 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     asked = texts.mapInArrow(_ask_words(partitions), "part int, block long, words binary, learned binary")
     totals = _stored(asked, _count_words(partitions), f"{folder}/words", partitions)
     unigrams = Unigrams.of(totals[2:], int(totals[0]), int(totals[1]))
+    # A multiple, so that each of these parts lies within one part of the words and its numbers ascend.
+    partitions *= 1 + unigrams.total // (partitions * PART_TOKENS)
     asked = texts.mapInArrow(_ask_pairs(partitions, f"{folder}/words"), "part int, block long, contexts binary, runs binary, "
                                                                         "words binary, counts binary, learned binary")
     factors = discounts(_stored(asked, _count_pairs(unigrams), f"{folder}/pairs", partitions)[2:])

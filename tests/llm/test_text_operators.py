@@ -114,6 +114,18 @@ def test_language_model(documents):
         assert got[k].base_score == pytest.approx(base) and -np.inf < got[k].score < 0
 
 
+@pytest.mark.parametrize("part_tokens", [1 << 30, 40])
+def test_rare_pairs_are_learned(spark, monkeypatch, part_tokens):
+    monkeypatch.setattr(katz, "PART_TOKENS", part_tokens)  # 40 spreads the pairs over more partitions than the words
+    rng = random.Random(9)
+    learned = [sentence(rng, 30) for _ in range(30)]
+    rows = [(k, t, True) for k, t in enumerate(learned)] + [(100 + k, t, False) for k, t in enumerate(learned)]
+    rows += [(200 + k, " ".join(reversed(t.split())), False) for k, t in enumerate(learned)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    got = {r.doc_id: r.score for r in katz.score_texts(docs, docs["learn"]).collect()}
+    assert all(got[k] == pytest.approx(got[100 + k]) and got[100 + k] > got[200 + k] + 10 for k in range(30))
+
+
 def test_word_probabilities_sum_to_one():
     counts = np.array([1] * 50 + [2] * 20 + [3] * 9 + [4] * 5 + [5] * 3 + [6] * 2 + [90])
     model = katz.Unigrams.of(np.array(katz._histogram(counts)), int(counts.sum()), len(counts))
