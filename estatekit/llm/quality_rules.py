@@ -96,8 +96,9 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def judge(documents: DataFrame, host: str = "source", most_documents: int = MOST_DOCUMENTS,
           most_share: float = MOST_SHARE, most_lost: float = MOST_LOST) -> DataFrame:
-    """One row per document: doc_id, statistics, base_failed, kept, boilerplate_words, host, text_key.
+    """One row per document: doc_id, statistics, base_failed, kept, boilerplate_words, boilerplate_lines, host, text_key.
 
+    ``boilerplate_lines`` numbers the document's lines that hold a word, from 0; null if it has none to remove.
     ``text_key`` is a hash of the text: the verdict is the same for every row
     with equal text and host.
     """
@@ -108,28 +109,54 @@ def judge(documents: DataFrame, host: str = "source", most_documents: int = MOST
     docs = staged(given.mapInArrow(_measure, f"{columns}, lines array<long>, line_words array<long>")
                   .withColumn("row", F.monotonically_increasing_id()), "quality-lines")
 
-    lines = docs.select("row", "host", "body", F.inline(F.arrays_zip("lines", "line_words")))
+    lines = docs.select("row", "host", "body", F.posexplode(F.arrays_zip("lines", "line_words")).alias("at", "line")) \
+        .select("row", "host", "body", "at", "line.*")
     hosts = docs.select("host", "body").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
     frequent = lines.select("host", "lines", "body").distinct().groupBy("host", "lines") \
         .agg(F.count(F.lit(1)).alias("held_by")).filter(F.col("held_by") > most_documents) \
         .join(hosts, "host").filter(F.col("held_by") > most_share * F.col("documents")).select("host", "lines")
-    lost = lines.join(frequent, ["host", "lines"]).groupBy("row").agg(F.sum("line_words").alias("lost"))
+    lost = lines.join(frequent, ["host", "lines"]).groupBy("row").agg(
+        F.sum("line_words").alias("lost"), F.collect_set("at").alias("boilerplate_lines"))
 
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     lost_words = F.coalesce(F.col("lost"), F.lit(0))
     return docs.join(lost, "row", "left").select(
         "doc_id", *STATS, failed.alias("base_failed"),
         (~failed & (lost_words <= most_lost * F.col("n_words"))).alias("kept"),
-        lost_words.alias("boilerplate_words"), "host", "text_key")
+        lost_words.alias("boilerplate_words"), "boilerplate_lines", "host", "text_key")
+
+
+def without_lines(text: str, gone: list[int]) -> str:
+    """The text without some of its lines, counting only lines that hold a word."""
+    left, at, gone = [], 0, set(gone)
+    for line in text.split("\n"):
+        holds_word = bool(line.strip(" \t\v\f\r"))
+        if not (holds_word and at in gone):
+            left.append(line)
+        at += holds_word
+    return "\n".join(left)
+
+
+def _remove_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [without_lines(text, gone) if gone else text for text, gone in
+                 zip(batch.column("text").to_pylist(), batch.column("_gone").to_pylist())]
+        columns = {n: batch.column(n) for n in batch.schema.names if n not in ("text", "_gone")}
+        yield pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, pa.string())})
 
 
 def keep_good(documents: DataFrame, host: str = "source") -> DataFrame:
-    """The documents that pass, with their own columns."""
-    bad = judge(documents, host).filter(~F.col("kept")).select("host", "text_key").distinct() \
-        .toDF("_bad_host", "_bad_text")
-    return documents.join(bad, (F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_bad_host"))
-                          & (F.xxhash64("text") == F.col("_bad_text")), "left_anti")
+    """The documents that pass, with their own columns and without boilerplate lines."""
+    changed = judge(documents, host).filter(~F.col("kept") | F.col("boilerplate_lines").isNotNull()) \
+        .groupBy(F.col("host").alias("_host"), F.col("text_key").alias("_text")) \
+        .agg(F.min("kept").alias("_kept"), F.first("boilerplate_lines").alias("_gone"))
+    left = documents.join(changed, (F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_host"))
+                          & (F.xxhash64("text") == F.col("_text")), "left") \
+        .filter(F.coalesce("_kept", F.lit(True))).drop("_host", "_text", "_kept")
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields if f.name != "text"]
+    return left.mapInArrow(_remove_lines, ", ".join([*columns, "text string"])) \
+        .select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
-    return judge(read_table(spark, folder)).drop("host", "text_key")
+    return judge(read_table(spark, folder)).drop("boilerplate_lines", "host", "text_key")

@@ -223,6 +223,15 @@ def test_boilerplate_lines(spark):
     assert all(got[100 + k].kept for k in range(30)) and got[200].base_failed
 
 
+def test_boilerplate_lines_are_removed(spark):
+    rng = random.Random(10)
+    menu, footer = sentence(rng, 15), sentence(rng, 15)
+    own = [sentence(rng, 60) for _ in range(200)]
+    rows = [(k, f"{menu} {100 + k}\n \n{t}\n\n{footer}", "site") for k, t in enumerate(own)] + [(500, f"{menu} 100\n{own[0]}", "other")]
+    left = quality_rules.keep_good(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in left.collect()} == {k: f" \n{t}\n" for k, t in enumerate(own)} | {500: rows[-1][1]}
+
+
 def test_linked_credentials(spark):
     weak, key = "wJalrXUtnFEMIK7MDENGbPxRfiCYEXAMPLEKEY12", "AKIA" + "Q7" * 8
     far = " word" * 200
