@@ -3,9 +3,10 @@
 A line that many different documents of one host carry is boilerplate. Lines
 are normalised (A-Z folded, digits made equal, spacing ignored), hashed, and
 counted by the distinct documents of the host that hold them. Copies of one
-text count as a single document, told by the smallest hash of their 8-word
-windows, so a text that was copied often is not taken for boilerplate. Lines
-above both limits are removed; a document that they made up almost entirely is
+text count as a single document, so a text that was copied often is not taken
+for boilerplate. Copies are told by their 8-word windows: the smallest hash must
+be equal in each of several orders, since documents with one large block in
+common often share a single smallest one. Lines above both limits are removed; a document that they made up almost entirely is
 rejected.
 
 Each row is a document of its own, also with repeated or null ids. A null text
@@ -25,6 +26,8 @@ from estatekit.llm import text as tx
 from estatekit.llm.work import read_table, staged
 
 WINDOW = 8
+#: Orders in which the smallest window hashes of copies are equal.
+ORDERS = 3
 #: A line is boilerplate when more documents of its host hold it than both limits allow.
 MOST_DOCUMENTS = 10
 MOST_SHARE = 0.005
@@ -74,11 +77,13 @@ def measure(part: tx.Slice) -> dict[str, np.ndarray | list]:
     change[repeated + WINDOW] -= 1
     out["n_repeat_words"] = per_row(np.cumsum(change)[:len(found.hashes)] > 0, found.bounds)
 
-    # What copies of a text have in common: the smallest window hash, or all words of a short text.
+    # What copies of a text have in common: the smallest window hashes, or all words of a short text.
     body = tx.run_hashes(tx.prefix_sums(found.hashes), found.bounds[:-1], found.bounds[1:])
     if len(at):
         held, begin = np.unique(of, return_index=True)
-        body[held] = np.minimum.reduceat(windows, begin)
+        body[held] = 0
+        for order in range(1, ORDERS + 1):
+            body[held] = tx.mix(body[held] + np.minimum.reduceat(tx.mix(windows + np.uint64(order)), begin))
     out["body"] = tx.signed(body)
     return out
 

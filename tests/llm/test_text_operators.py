@@ -232,6 +232,16 @@ def test_boilerplate_lines_are_removed(spark):
     assert {r.doc_id: r.text for r in left.collect()} == {k: f" \n{t}\n" for k, t in enumerate(own)} | {500: rows[-1][1]}
 
 
+def test_documents_with_a_large_common_block_are_no_copies(spark):
+    rng = random.Random(11)
+    rows = []
+    for site in range(10):
+        block = sentence(rng, 170)
+        rows += [(site, f"{block}\n{sentence(rng, 30)}", f"site {site}") for _ in range(40)]
+    got = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len({r.doc_id for r in got if r.kept}) <= 1
+
+
 def test_linked_credentials(spark):
     weak, key = "wJalrXUtnFEMIK7MDENGbPxRfiCYEXAMPLEKEY12", "AKIA" + "Q7" * 8
     far = " word" * 200
