@@ -4,8 +4,8 @@ Three kinds of span are secrets on their own: ``assign`` (a value given to a
 password-like name), ``access`` (a cloud access key id) and ``hex`` (a long
 hexadecimal run). Two kinds are weak and would flag much ordinary text alone:
 
-- ``secret``: a bare token of mixed letters and digits, reported only when an
-  access key id or a login lies in its scope;
+- ``secret``: a bare token of mixed letters and digits with its closing ``=``,
+  reported only when an access key id or a login lies in its scope;
 - ``login``: a user or client name, reported only when both a secret of any
   kind and an endpoint lie in its scope.
 
@@ -33,8 +33,8 @@ ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
           1, 6, "secret")
 ACCESS = (r"AKIA[A-Z0-9]{16,}", 0, 20, "id")
 HEX = (r"[0-9a-f]{24,}", 0, 24, "secret")
-MIXED = (r"(?<![A-Za-z0-9+/_=.-])(?=[A-Za-z+/_-]{0,63}[0-9])(?=[A-Z0-9+/_-]{0,63}[a-z])"
-         r"(?=[a-z0-9+/_-]{0,63}[A-Z])[A-Za-z0-9+/_-]{20,64}(?![A-Za-z0-9+/_=-])", 0, 20, "secret")
+MIXED = (r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_-]*+[0-9])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])"
+         r"[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/_=-])", 0, 20, "secret")
 LOGIN = (r"""(?i:\b(?:user(?:name)?|login|client_?id|account))["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)""",
          1, 3, "id")
 ENDPOINT = (r"""(?i:\b[a-z][a-z0-9+]{1,20}://[^\s"'<>]+|\b(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[a-z0-9.:-]+)""",

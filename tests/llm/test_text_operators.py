@@ -255,6 +255,17 @@ def test_linked_credentials(spark):
     assert got[4:6] == ["", ""] and got[6] == "assign:23:39"
 
 
+def test_forms_of_bare_secrets(spark):
+    key, short = "AKIA" + "Q7" * 8, "wJalrXUtnFEMIK7MDENGbPxRfiCYEXAMPLEKEY12"  # made up for this test
+    long = "Ab3/" * 21 + "Xy"
+    found = [f"aws_secret_access_key={short}", f"AccountKey={long}==", f"key {short}=", f"key {'x' * 70}{short}"]
+    texts = [f"{key} {t}" for t in found] + [f"{key} {short}=value", f"{key} {short}==="]
+    got = [r.spans for r in secrets.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+           .orderBy("doc_id").collect()]
+    starts = [t.index(x) for t, x in zip(texts, (short, long, short, "x" * 70))]
+    assert got == [*(f"access:0:20,secret:{a}:{len(t)}" for a, t in zip(starts, texts)), "access:0:20", "access:0:20"]
+
+
 def test_reordered_benchmark_item(spark):
     rng = random.Random(6)
     item = sentence(rng, 40).split()
