@@ -127,7 +127,7 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, coverage: floa
     items = benchmark.select(F.col("item_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text")
     texts = items.groupBy("key").agg(F.min("text").alias("text"))
     seeds = staged(texts.select(F.lit(0).cast("long").alias("id"), "key", "text").mapInArrow(
-        _seeds(least, None), schema).distinct(), "benchmark-seeds")
+        _seeds(least, None), schema).groupBy("id", "key", "seed", "n").agg(F.count(F.lit(1)).alias("times")), "benchmark-seeds")
     # At most 2**MAP_BITS rows, whatever the benchmark's size.
     bits = seeds.select(F.col("seed").bitwiseAND((1 << MAP_BITS) - 1).alias("bit")).distinct().toPandas()["bit"]
     allowed = np.zeros(1 << MAP_BITS, dtype=np.uint8)
@@ -136,9 +136,10 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, coverage: floa
 
     docs = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"), "text")
     held = docs.mapInArrow(_seeds(least, allowed), schema).select("id", F.col("key").alias("doc_key"), "seed").distinct()
-    # Covering so many words with tiles takes at least one shared sequence for every ``least`` of them.
-    pairs = held.join(seeds.select("seed", "key", "n"), "seed").groupBy("id", "doc_key", "key") \
-        .agg(F.count(F.lit(1)).alias("shared"), F.max("n").alias("n")) \
+    # Covering so many words with tiles takes at least one shared sequence for every ``least`` of them,
+    # counted as often as the item repeats it.
+    pairs = held.join(seeds.select("seed", "key", "n", "times"), "seed").groupBy("id", "doc_key", "key") \
+        .agg(F.sum("times").alias("shared"), F.max("n").alias("n")) \
         .filter(F.col("shared") * least >= F.least(coverage * F.col("n"), F.lit(4.0 * least)))
     pairs = staged(pairs, "contaminated-pairs")
     with_text = docs.withColumnRenamed("key", "own_key").join(

@@ -277,6 +277,15 @@ def test_reordered_benchmark_item(spark):
     assert {r.doc_id for r in decontaminate.keep_clean(docs, items).collect()} == {2, 3, 4}
 
 
+def test_item_of_one_repeated_phrase(spark):
+    rng = random.Random(12)
+    item = " ".join(["again and again"] * 30)
+    docs = spark.createDataFrame([(1, f"{sentence(rng, 20)} {item} {sentence(rng, 20)}"), (2, "again and again and again")],
+                                 "doc_id long, text string")
+    found = decontaminate.find_contaminated(docs, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, r.coverage) for r in found.collect()] == [(1, 5, 1.0)]
+
+
 def test_encoder_equals_the_library():
     rng = random.Random(7)
     bits = ["a", "B", " ", "  ", "\n", "\t", ",", ".", "'s", "1", "é", " ", "<|endoftext|>", "中", "x" * 60]
