@@ -18,9 +18,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatekit.plans import (approx, cleaning, entities, export, feed, load, maintenance,
-                             market, model, normalize, quality, renovation, reports,
-                             summary, valuations, verification)
+from estatekit.plans import (approx, cleaning, comparables, constrained, entities, export,
+                             feed, history, load, maintenance, market, model, normalize,
+                             quality, renovation, reports, summary, valuations, verification,
+                             versions)
 from estatekit.session import build_session
 from estatekit.sources.tables import read_feed
 
@@ -31,6 +32,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "normalize_hoa_details": normalize.normalize_hoa_details_job,
     "normalize_rehab_estimates": normalize.normalize_rehab_estimates_job,
     "normalize_valuations": normalize.normalize_valuations_job,
+    "constrained_load": constrained.constrained_listing_load_job,
+    "property_versions": versions.property_versions_job,
+    "valuation_history_load": history.valuation_history_load_job,
+    "comparable_properties": comparables.comparable_properties_job,
     "property_summary": summary.property_summary_job,
     "record_counts": reports.record_counts_job,
     "load_audit": reports.load_audit_job,

@@ -48,10 +48,15 @@ def lenient_double(col: Column | str) -> Column:
     return finite(number_core(col).try_cast("double"))
 
 
+def above(col: Column | str, floor: float) -> Column:
+    """The value when it is above ``floor``, else null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c > F.lit(floor), c)
+
+
 def int_above(col: Column | str, floor: float) -> Column:
     """Integer part of a double when it is above ``floor``, else null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c > F.lit(floor), c.try_cast("int"))
+    return above(col, floor).try_cast("int")
 
 
 def positive(col: Column | str) -> Column:

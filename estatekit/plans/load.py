@@ -4,8 +4,9 @@ The job checks its input before touching any table, writes the columns it
 needs of the cleaned feed once to the version's folder, builds the four tables
 from there (parent first) and only then commits the version, so readers see
 either the previous load or the new one. A lost executor costs only the tasks
-it was running. A number too large for its column would be stored as null, so such a feed
-is refused before anything is written.
+it was running. A feed that would store a number too large for its column is refused
+before the first of the four tables is written; ``constrained.run_constrained_load``
+sets such rows apart instead.
 
 A run can be restarted with the same ``run_id``: tables (the cleaned rows
 included) that a stopped attempt logged as finished are kept, the rest are written again to new
@@ -16,11 +17,13 @@ because numbering is a pure function of the input.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.functions.numbers import int_above, positive, to_cents
+from estatekit.operators.dedup import keep_first
 from estatekit.plans.cleaning import clean_feed, require_title
 from estatekit.plans.normalize import (RUN_AS_OF, RUN_LOADED_AT, Day, Instant, resolve_clock,
                                       NORMALIZE_HOA_DETAILS_SQL, NORMALIZE_PROPERTIES_SQL,
@@ -68,19 +71,31 @@ def audit_counts(spark: SparkSession, root: str, version: str | None = None) ->
 
 
 def refuse_oversized(clean: DataFrame) -> None:
-    """Raise ``LoadRejected``, naming columns and counts, if a number does not fit its column.
+    """Raise ``LoadRejected``, naming columns and counts, if a stored number does not fit its column.
 
-    Every cleaned line counts, also relistings whose attributes are not stored.
+    Amounts are stored from every cleaned line, property attributes only from
+    the first line of each title.
     """
-    stored = {c: int_above(c, floor) for c, floor in INTEGER_FLOORS.items()}
-    stored |= {c: to_cents(positive(c), 10 if c == "hoa" else 12) for c in AMOUNTS}
-    found = clean.agg(*[F.count_if((F.col(c) > INTEGER_FLOORS.get(c, 0)) & kept.isNull()).alias(c)
-                        for c, kept in stored.items()]).first().asDict()
+    def count(rows: DataFrame, stored: dict[str, Column]) -> dict[str, int]:
+        return rows.agg(*[F.count_if((F.col(c) > INTEGER_FLOORS.get(c, 0)) & kept.isNull()).alias(c)
+                          for c, kept in stored.items()]).first().asDict()
+
+    integers = {c: int_above(c, floor) for c, floor in INTEGER_FLOORS.items()}
+    amounts = {c: to_cents(positive(c), 10 if c == "hoa" else 12) for c in AMOUNTS}
+    found = count(clean, integers | amounts)
+    if any(found[c] for c in integers):
+        found |= count(keep_first(clean, ["property_title"], "source_line", list(integers)), integers)
     oversized = [f"{c}={n}" for c, n in found.items() if n]
     if oversized:
         raise LoadRejected("load refused, numbers too large for their column: " + ", ".join(oversized))
 
 
+def cleaned_once(feed: DataFrame, written: Callable[[str, DataFrame], str]) -> DataFrame:
+    """The cleaned columns a load needs, written once with the version's tables."""
+    rows = clean_feed(feed).select("source_line", *TEXTS, *INTEGER_FLOORS, *AMOUNTS)
+    return feed.sparkSession.read.schema(rows.schema).parquet(written(CLEANED, rows))
+
+
 def run_load(spark: SparkSession, feed: DataFrame, root: str,
              as_of: Day = None, loaded_at: Instant = None,
              run_id: str | None = None, strict: bool = False) -> DataFrame:
@@ -98,14 +113,8 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
         if publish.published_version(spark, root) != version:  # another load came between
             publish.commit_version(spark, root, version, publish.committed_tables(spark, root, version))
         return audit_counts(spark, root, version)
-    done = publish.finished_tables(spark, root, version) if run_id else {}
-
-    def written(name: str, df: DataFrame) -> str:
-        return done[name] if name in done else publish.write_table(
-            spark, root, version, name, df, log_progress=run_id is not None)
-
-    rows = clean_feed(feed).select("source_line", *TEXTS, *INTEGER_FLOORS, *AMOUNTS)
-    clean = spark.read.schema(rows.schema).parquet(written(CLEANED, rows))
+    written = publish.version_writer(spark, root, version, resume=run_id is not None)
+    clean = cleaned_once(feed, written)
     refuse_oversized(clean)
     paths = {name: written(name, df)
              for name, df in normalize_all(feed, as_of, loaded_at, clean=clean).items()}

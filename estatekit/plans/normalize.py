@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.functions.display import money_text
-from estatekit.functions.numbers import int_above, positive, to_cents
+from estatekit.functions.numbers import above, positive
 from estatekit.operators.dedup import keep_first
 from estatekit.operators.ids import line_bucket, with_dense_ids
 from estatekit.operators.reshape import labelled_unpivot
 from estatekit.plans.cleaning import CLEAN_FEED_SQL, clean_feed
 from estatekit.schemas import (DEFAULT_HOA_FREQUENCY, HOA_DETAILS, PROPERTIES,
-                               REHAB_ESTIMATES, VALUATION_LABELS, VALUATIONS)
+                               REHAB_ESTIMATES, VALUATION_LABELS, VALUATIONS, table_schema)
 from estatekit.sources.tables import read_feed
 
 # Fixed run clock of the folder jobs (``*_job``), so their results can be
@@ -40,17 +40,6 @@ def resolve_clock(as_of: Day = None, loaded_at: Instant = None) -> tuple[Day, In
     return (as_of if as_of is not None else now.date(),
             loaded_at if loaded_at is not None else now)
 
-PROPERTY_COLUMNS = (
-    "id", "property_id", "address", "year_built", "city", "state", "zip_code",
-    "property_type", "bedrooms", "bathrooms", "sqft_total", "sqft_basement",
-    "parking", "pool", "commercial", "created_at",
-)
-HOA_COLUMNS = ("id", "property_id", "dues", "frequency", "created_at")
-REHAB_COLUMNS = ("id", "property_id", "estimate_amount", "calculation_amount",
-                 "scope", "created_at")
-VALUATION_COLUMNS = ("id", "property_id", "valuation_type", "estimated_value",
-                     "source", "valuation_date", "created_at")
-
 
 def timestamp_literal(value: Instant) -> Column:
     """A timestamp literal for a UTC wall-clock time (now when None).
@@ -75,48 +64,39 @@ def date_literal(value: Day) -> Column:
     return F.to_date(F.lit(text))
 
 
-def _by_line(df: DataFrame) -> DataFrame:
-    return with_dense_ids(df, ["source_line"], [line_bucket("source_line")])
-
-
-def normalize_properties(clean: DataFrame,
-                         loaded_at: Instant = None) -> DataFrame:
-    """One row per exact title from its smallest source line, with
-    range-guarded integers (year above 1800, counts and areas above 0)."""
+def property_candidates(clean: DataFrame) -> DataFrame:
+    """One row per exact title from its smallest source line, numbers unconverted
+    (year above 1800, counts and areas above 0, else null)."""
     wanted = ["address", "year_built", "city", "state", "zip", "property_type",
               "bed", "bath", "sqft_total", "sqft_basement", "parking"]
     first = keep_first(clean, ["property_title"], "source_line", wanted)
-    shaped = first.select(
-        "source_line",
-        F.col("property_title").alias("property_id"),
-        "address",
-        int_above("year_built", 1800).alias("year_built"),
-        "city", "state",
+    return first.select("source_line", F.col("property_title").alias("property_id"), *property_attributes())
+
+
+def property_attributes() -> list[Column]:
+    """The attributes of a cleaned line under their table names, numbers unconverted."""
+    return [
+        F.col("address"),
+        above("year_built", 1800).alias("year_built"),
+        F.col("city"), F.col("state"),
         F.col("zip").alias("zip_code"),
-        "property_type",
-        int_above("bed", 0).alias("bedrooms"),
-        int_above("bath", 0).alias("bathrooms"),
-        int_above("sqft_total", 0).alias("sqft_total"),
-        int_above("sqft_basement", 0).alias("sqft_basement"),
-        "parking",
-        F.lit(None).cast("string").alias("pool"),
-        F.lit(None).cast("string").alias("commercial"),
-        timestamp_literal(loaded_at).alias("created_at"),
-    )
-    return _by_line(shaped).select(*PROPERTY_COLUMNS)
+        F.col("property_type"),
+        above("bed", 0).alias("bedrooms"),
+        above("bath", 0).alias("bathrooms"),
+        above("sqft_total", 0).alias("sqft_total"),
+        above("sqft_basement", 0).alias("sqft_basement"),
+        F.col("parking"),
+    ]
 
 
-def normalize_hoa_details(clean: DataFrame,
-                          loaded_at: Instant = None) -> DataFrame:
+def hoa_candidates(clean: DataFrame) -> DataFrame:
     """One dues row per cleaned row with positive dues; frequency defaults to Monthly."""
-    shaped = clean.filter(F.col("hoa") > 0).select(
+    return clean.filter(F.col("hoa") > 0).select(
         "source_line",
         F.col("property_title").alias("property_id"),
-        to_cents("hoa", 10).alias("dues"),
+        F.col("hoa").alias("dues"),
         F.coalesce(F.col("hoa_flag"), F.lit(DEFAULT_HOA_FREQUENCY)).alias("frequency"),
-        timestamp_literal(loaded_at).alias("created_at"),
     )
-    return _by_line(shaped).select(*HOA_COLUMNS)
 
 
 def rehab_scope(underwriting: Column, calculation: Column) -> Column:
@@ -125,8 +105,7 @@ def rehab_scope(underwriting: Column, calculation: Column) -> Column:
                     F.lit(", Calculation: $"), money_text(calculation))
 
 
-def normalize_rehab_estimates(clean: DataFrame, loaded_at: Instant = None,
-                              feed_columns: set[str] | None = None) -> DataFrame:
+def rehab_candidates(clean: DataFrame, feed_columns: set[str] | None = None) -> DataFrame:
     """One row per cleaned row with a positive estimate or calculation.
 
     With ``feed_columns`` (the raw feed's columns), a rehab column the feed
@@ -136,38 +115,74 @@ def normalize_rehab_estimates(clean: DataFrame, loaded_at: Instant = None,
     if feed_columns is not None:
         u = u if "underwriting_rehab" in feed_columns else F.lit(0.0)
         c = c if "rehab_calculation" in feed_columns else F.lit(0.0)
-    shaped = clean.filter((u > 0) | (c > 0)).select(
+    return clean.filter((u > 0) | (c > 0)).select(
         "source_line",
         F.col("property_title").alias("property_id"),
-        to_cents(positive(u), 12).alias("estimate_amount"),
-        to_cents(positive(c), 12).alias("calculation_amount"),
+        positive(u).alias("estimate_amount"),
+        positive(c).alias("calculation_amount"),
         rehab_scope(u, c).alias("scope"),
-        timestamp_literal(loaded_at).alias("created_at"),
     )
-    return _by_line(shaped).select(*REHAB_COLUMNS)
+
+
+def valuation_candidates(clean: DataFrame) -> DataFrame:
+    """Five value columns to long rows labelled (valuation_type, source), positive values only."""
+    return labelled_unpivot(
+        clean, ["source_line", "property_title"], VALUATION_LABELS,
+        ["valuation_type", "source"], value_name="estimated_value", order_name="label_order",
+    ).filter(F.col("estimated_value") > 0).withColumnRenamed("property_title", "property_id")
+
+
+def all_candidates(clean: DataFrame, feed_columns: set[str] | None = None) -> dict[str, DataFrame]:
+    """Rows for the four tables before their numbers are converted, parent first."""
+    return {
+        PROPERTIES: property_candidates(clean),
+        HOA_DETAILS: hoa_candidates(clean),
+        REHAB_ESTIMATES: rehab_candidates(clean, feed_columns),
+        VALUATIONS: valuation_candidates(clean),
+    }
+
+
+def table_rows(table: str, candidates: DataFrame, as_of: Day = None,
+               loaded_at: Instant = None, start: int = 1) -> DataFrame:
+    """Candidates as rows of ``table``: numbers converted, ids from ``start`` in
+    feed order (valuations: by value column first), stamped with the run's clock.
+
+    Integers lose their fraction and amounts are rounded to cents. A number that
+    doesn't fit its column is an error, never a null.
+    """
+    given = {"created_at": timestamp_literal(loaded_at), "valuation_date": date_literal(as_of)}
+    order, buckets = ["source_line"], [line_bucket("source_line")]
+    if table == VALUATIONS:
+        order, buckets = ["label_order", *order], [F.col("label_order"), *buckets]
+    schema = table_schema(table)
+    typed = [given.get(f.name, F.col(f.name) if f.name in candidates.columns else F.lit(None))
+             .cast(f.dataType).alias(f.name) for f in schema if f.name != "id"]
+    return with_dense_ids(candidates.select(*order, *typed), order, buckets, start=start).select(*schema.names)
+
+
+def normalize_properties(clean: DataFrame,
+                         loaded_at: Instant = None) -> DataFrame:
+    """The properties table: see ``property_candidates``."""
+    return table_rows(PROPERTIES, property_candidates(clean), loaded_at=loaded_at)
+
+
+def normalize_hoa_details(clean: DataFrame,
+                          loaded_at: Instant = None) -> DataFrame:
+    """The dues table: see ``hoa_candidates``."""
+    return table_rows(HOA_DETAILS, hoa_candidates(clean), loaded_at=loaded_at)
+
+
+def normalize_rehab_estimates(clean: DataFrame, loaded_at: Instant = None,
+                              feed_columns: set[str] | None = None) -> DataFrame:
+    """The renovation table: see ``rehab_candidates``."""
+    return table_rows(REHAB_ESTIMATES, rehab_candidates(clean, feed_columns), loaded_at=loaded_at)
 
 
 def normalize_valuations(clean: DataFrame,
                          as_of: Day = None,
                          loaded_at: Instant = None) -> DataFrame:
-    """Five value columns to long rows labelled (valuation_type, source),
-    positive values only, numbered by column order, then feed order."""
-    long = labelled_unpivot(
-        clean, ["source_line", "property_title"], VALUATION_LABELS,
-        ["valuation_type", "source"], value_name="value", order_name="label_order",
-    ).filter(F.col("value") > 0)
-    shaped = long.select(
-        "source_line", "label_order",
-        F.col("property_title").alias("property_id"),
-        "valuation_type",
-        to_cents("value", 12).alias("estimated_value"),
-        "source",
-        date_literal(as_of).alias("valuation_date"),
-        timestamp_literal(loaded_at).alias("created_at"),
-    )
-    numbered = with_dense_ids(shaped, ["label_order", "source_line"],
-                              [F.col("label_order"), line_bucket("source_line")])
-    return numbered.select(*VALUATION_COLUMNS)
+    """The valuations table: see ``valuation_candidates``."""
+    return table_rows(VALUATIONS, valuation_candidates(clean), as_of, loaded_at)
 
 
 def normalize_all(feed: DataFrame, as_of: Day = None,
@@ -176,12 +191,8 @@ def normalize_all(feed: DataFrame, as_of: Day = None,
     """The four tables of one load, parent first, keyed by stored name."""
     as_of, loaded_at = resolve_clock(as_of, loaded_at)
     rows = clean if clean is not None else clean_feed(feed)
-    return {
-        PROPERTIES: normalize_properties(rows, loaded_at),
-        HOA_DETAILS: normalize_hoa_details(rows, loaded_at),
-        REHAB_ESTIMATES: normalize_rehab_estimates(rows, loaded_at, set(feed.columns)),
-        VALUATIONS: normalize_valuations(rows, as_of, loaded_at),
-    }
+    return {name: table_rows(name, candidates, as_of, loaded_at)
+            for name, candidates in all_candidates(rows, set(feed.columns)).items()}
 
 
 def normalize_properties_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +99,17 @@ def write_table(spark: SparkSession, root: str, version: str, name: str,
     return path
 
 
+def version_writer(spark: SparkSession, root: str, version: str,
+                   resume: bool) -> Callable[[str, DataFrame], str]:
+    """A function that writes a table of a version and returns its folder.
+
+    With ``resume`` it keeps the tables that a stopped attempt at the same version finished.
+    """
+    done = finished_tables(spark, root, version) if resume else {}
+    return lambda name, df: done[name] if name in done else write_table(
+        spark, root, version, name, df, log_progress=resume)
+
+
 def write_version(spark: SparkSession, root: str, version: str,
                   tables: Mapping[str, DataFrame]) -> dict[str, str]:
     """Write every table of one load, in order; return their folders."""
