@@ -9,9 +9,9 @@ documents (pigeonhole). So documents are only compared when a segment agrees:
    same or the next band. Per pair of bands a cost model allocates the segments:
    either many segments compared whole, or fewer ones of which also every subset
    with one token deleted is listed, which forgives one difference each. Empty
-   segments are never listed. A document in which the hashing left too few
-   usable segments is hashed again, and at last listed by each single token, so
-   that no pair is lost by chance.
+   segments are never listed, nor are single tokens where the larger segments are
+   enough. A document in which the hashing left too few usable segments is hashed
+   again, and at last listed by each single token, so that no pair is lost by chance.
 2. Tasks send the segment hashes as packed arrays, one row per batch and
    partition. Each partition sorts its hashes and links documents with an equal
    one to the smallest of them; no pairs within a group are listed. With u
@@ -42,6 +42,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.llm import text as tx
+from estatekit.llm.components import connected
 from estatekit.llm.work import read_table, staged
 
 SHINGLE = 5
@@ -158,15 +159,20 @@ def signatures(tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
             held = np.bincount(at, minlength=len(sums))
             owner = np.repeat(np.arange(len(left)), m)
             name = tx.mix(salt[owner] + (np.arange(len(sums)) - base[owner]).astype(np.uint64))
-            used = held > 0
+            # Equal segments have equal sizes: where those of several tokens are enough to
+            # find every partner, single tokens, which agree by accident most, aren't listed.
+            most = 1 + deletions[left][owner]
+            several = np.bincount(owner, np.clip(held - 1, 0, most), len(left))
+            least = np.where(several < needed[left], 1, 2)
+            used = held >= least[owner]
             out.append(tx.mix(sums ^ name)[used])
             rows.append(left[owner[used]])
-            less = deletions[left][of] & (held[at] > 1)
+            less = deletions[left][of] & (held[at] > least[of])
             out.append(tx.mix((sums[at] - value) ^ name[at])[less])
             rows.append(left[of[less]])
-            units = np.bincount(owner, np.minimum(held, 1 + deletions[left][owner]), len(left))
+            units = np.bincount(owner, np.minimum(held, most), len(left))
             if attempt == 0:
-                spare = np.where(deletions, 1, units_of(left, units, len(sizes)) - needed + 1)
+                spare = np.where(deletions, 1, units_of(left, several, len(sizes)) - needed + 1)
                 agreeing = np.minimum(agreeing, np.maximum(spare, 1))
             left = left[units < needed[left]]
         n = sizes[left]
@@ -318,30 +324,6 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({"node": pa.array([a for a, _ in found], pa.int64()), "link": pa.array([b for _, b in found], pa.int64())})
 
 
-def _with_own(edges: DataFrame) -> DataFrame:
-    """Edges node - link where the linked node belongs to its own link too."""
-    return edges.unionAll(edges.select(F.col("link").alias("node"), "link").distinct())
-
-
-def connected(edges: DataFrame) -> DataFrame:
-    """(node, component) of edges node - link, named by the component's smallest node.
-
-    Each round gives every link the smallest label of its nodes, every node the
-    smallest of its links, and then that label's own label. Labels only fall, so
-    their sum tells when nothing changed. Every round is a written table.
-    """
-    labels, before = edges.select("node", F.col("node").alias("component")).distinct(), None
-    while True:
-        by_link = edges.join(labels, "node").groupBy("link").agg(F.min("component").alias("component"))
-        by_node = staged(edges.join(by_link, "link").groupBy("node").agg(F.min("component").alias("component")), "labels")
-        onward = by_node.select(F.col("node").alias("component"), F.col("component").alias("next"))
-        labels = staged(by_node.join(onward, "component").select("node", F.col("next").alias("component")), "labels")
-        total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
-        if total == before:
-            return labels
-        before = total
-
-
 def _left_over(judged: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that documents unlike the first of their group have with the others."""
     block = F.greatest(F.lit(1), F.ceil(F.col("size") / BLOCK_TOKENS)).cast("int")
@@ -349,7 +331,7 @@ def _left_over(judged: DataFrame, sets: DataFrame) -> DataFrame:
                                       F.sum(F.when(~F.col("settled"), F.col("n")).otherwise(0)).alias("size")) \
         .filter(F.col("size") > 0).withColumn("open_blocks", block) \
         .withColumn("size", F.col("sure")).withColumn("sure_blocks", block).select("grp", "open_blocks", "sure_blocks")
-    rows = judged.join(sizes, "grp")
+    rows = judged.join(staged(sizes, "group-sizes"), "grp")  # written, so that Spark can split a large group
     own = F.pmod(F.xxhash64("node"), F.when(F.col("settled"), F.col("sure_blocks")).otherwise(F.col("open_blocks")))
     rows = rows.withColumn("own", own.cast("int"))
     across_open = F.sequence(F.lit(0), F.col("open_blocks") - 1)
@@ -380,7 +362,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     partnered = pairs.groupBy("node").agg(F.sum("hits").alias("hits"), F.min("needed").alias("needed")) \
         .filter(F.col("hits") >= F.col("needed")).select("node")
     # The component's name is its smallest document, so it can serve as the group's first.
-    groups = connected(staged(pairs.join(partnered, "node").select("node", "link"), "candidate-links")) \
+    groups = connected(pairs.join(partnered, "node").select("node", "link")) \
         .select("node", F.col("component").alias("grp"))
 
     first = sizes.filter(F.col("n_shingles") > 0).groupBy("key").agg(F.min("doc_id").alias("id"))
@@ -392,11 +374,11 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         _settle, "grp long, node long, n long, settled boolean"), "settled-sets")
 
     links = judged.filter("settled").select("node", F.col("grp").alias("link")).unionAll(_left_over(judged, sets))
-    nodes = connected(_with_own(staged(links.distinct(), "similar-links")))
+    nodes = connected(links)
     marked = sizes.join(nodes, F.when(F.col("n_shingles") > 0, F.col("key")) == F.col("node"), "left") \
         .withColumn("label", F.when(F.col("n_shingles") > 0, F.coalesce("component", "key")))
-    smallest = marked.filter(F.col("label").isNotNull()).groupBy(F.col("label").alias("of")) \
-        .agg(F.min("doc_id").alias("smallest"))
+    smallest = staged(marked.filter(F.col("label").isNotNull()).groupBy(F.col("label").alias("of"))
+                      .agg(F.min("doc_id").alias("smallest")), "first-documents")
     return marked.join(smallest, F.col("label") == F.col("of"), "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "text_key")
 
