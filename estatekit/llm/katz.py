@@ -17,8 +17,9 @@ The pairs of all learned words are counted, however rare. The more tokens there
 are, the more partitions count them, so that none outgrows its task. Words are
 separated by ASCII white space, A-Z folded.
 
-The texts are scanned three times and must come in the same order each time, as
-from files; a block whose answers do not fit stops the job. Each row is a text of
+The texts are read once: their blocks are written with their numbers, and later steps
+read those, so it doesn't matter how Spark splits the files, or whether a task runs
+again. A block holds about a million tokens, or one longer text. Each row is a text of
 its own; a null text has only its end. Rows with ``learn`` false or null are
 scored but not counted. With nothing to learn from, only unknown words exist.
 """
@@ -35,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.llm import text as tx
-from estatekit.llm.work import read_table, shared_folder
+from estatekit.llm.work import read_table, shared_folder, staged
 
 #: Counts up to this one are discounted; larger ones are trusted.
 DISCOUNTED = 5
@@ -43,6 +44,8 @@ BLOCK_TOKENS = 1_000_000
 #: Learned tokens whose pairs one partition counts, on average.
 PART_TOKENS = 500_000
 END = np.uint64(0x5851F42D4C957F2D)
+#: Packed texts; ``sizes`` and ``learn`` have one entry per text.
+BLOCKS = "block long, doc_ids array<long>, sizes binary, learn binary, words binary, tokens binary"
 #: ``detail`` holds the numbers given to words, or the totals of pairs' contexts.
 ANSWER = "block long, part int, counts binary, detail binary, totals array<long>"
 TOTALS = -1
@@ -88,15 +91,18 @@ class Block:
         return codes, learned, at, where
 
 
-def _block(number: int, ids: list, found: list[tx.Words], learn: np.ndarray) -> Block:
+def _packed(number: int, ids: list, found: list[tx.Words], learn: np.ndarray) -> pa.RecordBatch:
     hashes = np.concatenate([np.insert(f.hashes, f.bounds[1:], END) for f in found])
     sizes = np.concatenate([np.diff(f.bounds) for f in found]) + 1
     words, tokens = np.unique(hashes, return_inverse=True)
-    return Block(number, pa.concat_arrays(ids), np.concatenate(([0], np.cumsum(sizes))), words,
-                 tokens.astype(np.int32), np.repeat(learn > 0, sizes))
+    return pa.RecordBatch.from_pydict({
+        "block": [number], "doc_ids": pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(pa.int64())),
+        "sizes": [squeeze(sizes.astype(np.int64))], "learn": [(learn > 0).tobytes()],
+        "words": [ascending(words)], "tokens": [squeeze(tokens.astype(np.int32))]})
 
 
-def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as numbered blocks of tokens."""
     number = TaskContext.get().partitionId() << 24
     for batch in batches:
         ids, found, learn, size = [], [], [], 0
@@ -107,13 +113,22 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             learn.append(flags[part.first:part.first + part.rows])
             size += len(found[-1].hashes)
             if size >= BLOCK_TOKENS:
-                yield _block(number, ids, found, np.concatenate(learn))
+                yield _packed(number, ids, found, np.concatenate(learn))
                 ids, found, learn, size, number = [], [], [], 0, number + 1
         if found:
-            yield _block(number, ids, found, np.concatenate(learn))
+            yield _packed(number, ids, found, np.concatenate(learn))
             number += 1
 
 
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for number, ids, sizes, learn, words, tokens in zip(*batch.columns):
+            sizes = unsqueeze(sizes.as_py(), np.int64)
+            learned = np.frombuffer(learn.as_py(), bool)
+            yield Block(number.as_py(), ids.values, np.concatenate(([0], np.cumsum(sizes))), from_steps(words.as_py()),
+                        unsqueeze(tokens.as_py(), np.int32), np.repeat(learned, sizes))
+
+
 def _cuts(words: np.ndarray, partitions: int) -> list[tuple[int, int, int]]:
     """(partition, first, end) of ascending hashes dealt out by range."""
     part = (words >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)
@@ -277,7 +292,7 @@ def answers(folder: str, block: int, expected: int) -> tuple[np.ndarray, list[np
     rows.sort(key=lambda r: r["part"])
     counts = np.concatenate([np.zeros(0, np.int64), *[unsqueeze(r["counts"], np.uint32) for r in rows]]).astype(np.int64)
     if len(counts) != expected:
-        raise RuntimeError("the texts came in another order than before; read them from files")
+        raise RuntimeError(f"block {block} asked for {expected} counts and got {len(counts)}")
     return counts, [unsqueeze(r["detail"], np.uint64) for r in rows]
 
 
@@ -334,7 +349,8 @@ def score_texts(documents: DataFrame, learn: Column) -> DataFrame:
     spark = documents.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = shared_folder(spark, "language-model")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn.alias("learn"))
+    texts = staged(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", learn.alias("learn"))
+                   .mapInArrow(_pack, BLOCKS), "text-blocks")
 
     asked = texts.mapInArrow(_ask_words(partitions), "part int, block long, words binary, learned binary")
     totals = _stored(asked, _count_words(partitions), f"{folder}/words", partitions)

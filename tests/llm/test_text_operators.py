@@ -114,6 +114,68 @@ def test_language_model(documents):
         assert got[k].base_score == pytest.approx(base) and -np.inf < got[k].score < 0
 
 
+def katz_probabilities(texts: list[list], held: list[bool]):
+    """log10 of the back-off model of the texts not held out, written from its formulas with plain counters."""
+    words, pairs = collections.Counter(), collections.Counter()
+    for tokens, out in zip(texts, held):
+        if not out:
+            words.update(tokens)
+    for tokens, out in zip(texts, held):
+        if not out:
+            pairs.update(p for p in zip([None, *tokens], tokens))
+    total = words.total()
+    limit = katz.DISCOUNTED
+
+    def factor(counts: collections.Counter):
+        n = collections.Counter(counts.values())
+        tail = (limit + 1) * n[limit + 1] / n[1] if n[1] else None
+        out = {}
+        for r in range(1, limit + 1):
+            d = ((r + 1) * n[r + 1] / (r * n[r]) - tail) / (1 - tail) if n[r] and tail is not None and tail != 1 else 0
+            out[r] = d if 0 < d < 1 else (r - 0.5) / r
+        return lambda c: out.get(c, 1.0)
+
+    of_word, of_pair = factor(words), factor(pairs)
+    unknown = sum((1 - of_word(c)) * c for c in words.values()) / total
+    single = lambda w: of_word(words[w]) * words[w] / total if words[w] else unknown
+    after = collections.defaultdict(list)
+    for (before, word), c in pairs.items():
+        after[before].append((word, c))
+
+    def chance(before, word) -> float:
+        seen = after.get(before, [])
+        mass = sum(of_pair(c) * c for _, c in seen) / max(words[before], 1)
+        most = 1 - 0.5 / (max(words[before], 1) + 1)
+        scale = most / mass if mass > most else 1.0
+        if pairs[before, word]:
+            return scale * of_pair(pairs[before, word]) * pairs[before, word] / words[before]
+        return (1 - mass * scale) / (1 - sum(single(w) for w, _ in seen)) * single(word)
+
+    return [sum(np.log10(chance(b, w)) for b, w in zip([None, *tokens], tokens)) for tokens in texts]
+
+
+def test_language_model_does_not_depend_on_file_splits(spark, scratch, monkeypatch):
+    """The split size changes between the scans, as when executors come or go."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("abcdefghijklmnop") * rng.choice([1, 1, 2]) for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6).write.parquet(f"{scratch}/texts")
+    documents = spark.read.parquet(f"{scratch}/texts")
+    stored, sizes = katz._stored, iter(["2000", "700b"])
+
+    def changes(*args):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", next(sizes))
+        return stored(*args)
+
+    monkeypatch.setattr(katz, "_stored", changes)
+    try:
+        got = {r.doc_id: r.score for r in katz.score_texts(documents, documents["doc_id"] % 7 != 0).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # An end is also the context of the next text's first word.
+    want = katz_probabilities([[*t.split(), None] for t in texts], [k % 7 == 0 for k in range(len(texts))])
+    assert [got[k] for k in range(len(texts))] == pytest.approx(want)
+
+
 @pytest.mark.parametrize("part_tokens", [1 << 30, 40])
 def test_rare_pairs_are_learned(spark, monkeypatch, part_tokens):
     monkeypatch.setattr(katz, "PART_TOKENS", part_tokens)  # 40 spreads the pairs over more partitions than the words
