@@ -148,7 +148,7 @@ def discounts(totals: np.ndarray) -> np.ndarray:
     tail = (DISCOUNTED + 1) * n[DISCOUNTED + 1] / n[1]
     with np.errstate(all="ignore"):
         factors = ((r + 1) * n[r + 1] / (r * n[r]) - tail) / (1 - tail)
-    usable = np.isfinite(factors) & (factors > 0) & (factors < 1)
+    usable = np.isfinite(factors) & (factors > 0) & (factors < 1) & (totals[r] > 0) & (totals[r + 1] > 0)
     out[1:-1] = np.where(usable, factors, (r - 0.5) / r)
     return out
 

@@ -158,6 +158,7 @@ def test_language_model_does_not_depend_on_file_splits(spark, scratch, monkeypat
     """The split size changes between the scans, as when executors come or go."""
     rng = random.Random(6)
     texts = [" ".join(rng.choice("abcdefghijklmnop") * rng.choice([1, 1, 2]) for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    texts = [f"{t} rare{int(rng.random() ** 2 * 200)}" for t in texts]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6).write.parquet(f"{scratch}/texts")
     documents = spark.read.parquet(f"{scratch}/texts")
     stored, sizes = katz._stored, iter(["2000", "700b"])
