@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.llm import text as tx
-from estatekit.llm.work import read_table, staged
+from estatekit.llm.work import read_table, set_aside, staged
 
 MIN_TILE = 5
 #: Share of an item's words that a document must hold.
@@ -157,8 +157,9 @@ def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
     found = find_contaminated(documents, benchmark).select(
         F.col("doc_id").alias("_found"), F.col("text_key").alias("_found_text")).distinct()
-    return documents.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col("_found"))
-                          & (F.xxhash64("text") == F.col("_found_text")), "left_anti")
+    packed, restored = set_aside(documents, "doc_id", "text")
+    return restored(packed.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col("_found"))
+                                & (F.xxhash64("text") == F.col("_found_text")), "left_anti"))
 
 
 def decontamination_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from estatekit.llm import text as tx
 from estatekit.llm.components import connected
-from estatekit.llm.work import read_table, staged
+from estatekit.llm.work import read_table, set_aside, staged
 
 SHINGLE = 5
 TOKEN_BITS = 52
@@ -387,8 +387,9 @@ def keep_one_each(documents: DataFrame) -> DataFrame:
     """The documents without those that a document of smaller id is linked to."""
     gone = similar_documents(documents).filter(F.col("doc_id") != F.col("component_id")) \
         .select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_text")).distinct()
-    return documents.join(gone, (F.col("doc_id").cast("long") == F.col("_gone"))
-                          & (F.xxhash64("text") == F.col("_gone_text")), "left_anti")
+    packed, restored = set_aside(documents, "doc_id", "text")
+    return restored(packed.join(gone, (F.col("doc_id").cast("long") == F.col("_gone"))
+                                & (F.xxhash64("text") == F.col("_gone_text")), "left_anti"))
 
 
 def jaccard_join_job(spark: SparkSession, folder: str) -> DataFrame:

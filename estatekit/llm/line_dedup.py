@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from estatekit.llm import jaccard
 from estatekit.llm import text as tx
-from estatekit.llm.work import read_table, staged
+from estatekit.llm.work import read_table, set_aside, staged
 
 PAIR = ("start", "end", "next", "hash")
 
@@ -111,15 +111,17 @@ def _schema(df: DataFrame, *without: str) -> str:
     return ", ".join([*kept, "text string", "_removed long"])
 
 
-def remove_repeated_passages(documents: DataFrame, copies_whole: bool = False) -> DataFrame:
-    """The documents with repeated passages cut from ``text``, and ``_removed``: how many."""
+def remove_repeated_passages(documents: DataFrame, copies_whole: bool = False, count: str | None = "n_removed") -> DataFrame:
+    """The documents with repeated passages cut from ``text``, and how many in column ``count`` (if named)."""
+    documents, restored = set_aside(documents, "doc_id", "text")
     key = F.xxhash64("text")
     found = staged(documents.select(F.col("doc_id").alias("_id"), key.alias("_key"), "text")
                    .mapInArrow(_pairs, f"_id {documents.schema['doc_id'].dataType.simpleString()}, _key long, "
                                         "start long, end long, next long, hash long"), "line-pairs")
     place = F.struct(F.col("_id"), F.col("_key"), F.col("start"), F.col("end"))
-    groups = found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("final")) \
-        .filter(~F.col("first").eqNullSafe(F.col("final")))
+    # Written, so that Spark can split the rows of a pair that very many texts hold.
+    groups = staged(found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("final"))
+                    .filter(~F.col("first").eqNullSafe(F.col("final"))), "repeated-hashes")
     overlaps = F.col("_id").eqNullSafe(F.col("first._id")) & (F.col("_key") == F.col("first._key")) \
         & (F.col("start") < F.col("first.end"))
     held = found.join(groups, "hash")
@@ -153,9 +155,10 @@ def remove_repeated_passages(documents: DataFrame, copies_whole: bool = False) -
     if copies_whole:
         marked = marked.withColumn("_whole", F.when(F.col("_source").isNotNull(), F.col("text")))
     cut = marked.mapInArrow(_cut(wrong), _schema(marked, "_repeats"))
-    columns = [*[F.col(f"`{c}`") for c in documents.columns], F.col("_removed")]
+    counted = [F.col("_removed").alias(count)] if count else []
+    columns = [*documents.columns, "_removed"]
     if not copies_whole:
-        return cut.select(*columns)
+        return restored(cut, *counted)
 
     cut = staged(cut, "cut-passages")
     forms = staged(cut.filter("_asked").groupBy(F.col("doc_id").alias("_of"), F.col("_key").alias("_of_key")).agg(
@@ -163,11 +166,10 @@ def remove_repeated_passages(documents: DataFrame, copies_whole: bool = False) -
     copies = cut.filter(F.col("_source").isNotNull()).join(
         forms, (F.col("_source.id") == F.col("_of")) & (F.col("_source.key") == F.col("_of_key")), "left") \
         .select(*columns, "_whole", "_forms")
-    return cut.filter(F.col("_source").isNull()).select(*columns).unionByName(
-        copies.mapInArrow(_choose, _schema(copies, "_whole", "_forms", "_removed")).select(*columns))
+    return restored(cut.filter(F.col("_source").isNull()).select(*columns).unionByName(
+        copies.mapInArrow(_choose, _schema(copies, "_whole", "_forms", "_removed")).select(*columns)), *counted)
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its remaining text and how many passages it lost."""
-    return remove_repeated_passages(read_table(spark, folder).select("doc_id", "text")) \
-        .withColumnRenamed("_removed", "n_removed_chunks")
+    return remove_repeated_passages(read_table(spark, folder).select("doc_id", "text"), count="n_removed_chunks")

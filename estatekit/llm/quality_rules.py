@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.llm import text as tx
-from estatekit.llm.work import read_table, staged
+from estatekit.llm.work import read_table, set_aside, staged
 
 WINDOW = 8
 #: Orders in which the smallest window hashes of copies are equal.
@@ -155,12 +155,12 @@ def keep_good(documents: DataFrame, host: str = "source") -> DataFrame:
     changed = judge(documents, host).filter(~F.col("kept") | F.col("boilerplate_lines").isNotNull()) \
         .groupBy(F.col("host").alias("_host"), F.col("text_key").alias("_text")) \
         .agg(F.min("kept").alias("_kept"), F.first("boilerplate_lines").alias("_gone"))
-    left = documents.join(changed, (F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_host"))
+    packed, restored = set_aside(documents, host, "text")
+    left = packed.join(changed, (F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_host"))
                           & (F.xxhash64("text") == F.col("_text")), "left") \
         .filter(F.coalesce("_kept", F.lit(True))).drop("_host", "_text", "_kept")
-    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields if f.name != "text"]
-    return left.mapInArrow(_remove_lines, ", ".join([*columns, "text string"])) \
-        .select(*[F.col(f"`{c}`") for c in documents.columns])
+    columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in packed.schema.fields if f.name != "text"]
+    return restored(left.mapInArrow(_remove_lines, ", ".join([*columns, "text string"])))
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,27 +49,38 @@ def find_spans(text: Column, kind: str) -> Column:
     """Leftmost non-overlapping matches of a kind, in code points.
 
     Positions are running sums over the gaps between matches and the matches
-    themselves; texts without a match skip that work.
+    themselves; texts without a match skip that work. A growing list is copied at
+    every step, so matches are taken in about as many groups as a group has matches.
     """
     pattern, group, least, _ = KINDS[kind]
     number = list(KINDS).index(kind)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("hit"), value.alias("value"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
+    steps = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+                         F.transform(whole, F.length).alias("hit"), F.transform(value, F.length).alias("value"))
+
+    def total(items: Column) -> Column:
+        return F.aggregate(items, F.lit(0), lambda at, i: at + i["gap"] + F.coalesce(i["hit"], F.lit(0)))
 
     def step(done: Column, item: Column) -> Column:
-        begin = done["at"] + F.length(item["gap"])
-        end = begin + F.coalesce(F.length(item["hit"]), F.lit(0))
-        span = F.struct(begin.cast("bigint").alias("start"), F.lit(number).alias("kind"),
-                        end.cast("bigint").alias("end"))
-        kept = F.coalesce(F.length(item["value"]) >= least, F.lit(False))
-        return F.struct(end.cast("bigint").alias("at"),
-                        F.when(kept, F.concat(done["spans"], F.array(span)))
+        begin = done["at"] + item["gap"]
+        end = begin + F.coalesce(item["hit"], F.lit(0))
+        span = F.struct(begin.cast("bigint").alias("start"), F.lit(number).alias("kind"), end.cast("bigint").alias("end"))
+        return F.struct(end.alias("at"), F.when(item["value"] >= least, F.concat(done["spans"], F.array(span)))
                         .otherwise(done["spans"]).cast(SPAN).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step)["spans"]) \
-        .otherwise(F.array().cast(SPAN))
+    def spans(group: Column) -> Column:
+        return F.aggregate(group["items"], F.struct(group["at"].alias("at"), F.array().cast(SPAN).alias("spans")), step)["spans"]
+
+    def grouped(steps: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(steps))).cast("int")
+        first = F.sequence(F.lit(1), F.size(steps), width)
+        groups = F.transform(first, lambda at: F.slice(steps, at, width))
+        begins = F.aggregate(groups, F.array(F.lit(0)), lambda at, g: F.concat(at, F.array(F.element_at(at, -1) + total(g))))
+        return F.flatten(F.transform(F.arrays_zip(groups.alias("items"), F.slice(begins, 1, F.size(groups)).alias("at")), spans))
+
+    # One element, so that the matches are found once and then named.
+    return F.when(text.rlike(pattern), F.element_at(F.transform(F.array(steps), grouped), 1)).otherwise(F.array().cast(SPAN))
 
 
 def _text(spans: Column) -> Column:

@@ -152,9 +152,15 @@ def training_rows(documents: DataFrame, labels: DataFrame, label: str, sample: i
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = SAMPLE,
         sample_bytes: int = SAMPLE_BYTES) -> Model:
+    """A model of at most ``sample`` labelled texts per label and ``sample_bytes`` bytes in all.
+
+    Texts longer than a hundredth of ``sample_bytes`` aren't learned from (all are
+    scored). Rows are taken in an order of their own, so partitions don't matter.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     rows = training_rows(documents, labels, label, sample) \
-        .filter(size <= sample_bytes // 100).select("text", "label", size.alias("size"), "doc_id")
+        .filter(size <= sample_bytes // 100).select("text", "label", size.alias("size"), "doc_id") \
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "text", "label")
     texts, known, left = [], [], sample_bytes
     for row in rows.toLocalIterator():
         left -= row.size

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import estatekit
 from estatekit.session import new_work_dir
@@ -17,6 +19,18 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def set_aside(documents: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """All columns but ``used`` in one column ``others``, and a function that restores them.
+
+    An operator's own columns then never clash with the given ones. The function
+    takes the changed frame and further columns to add.
+    """
+    names = {c: c if c in used else f"others.c{i}" for i, c in enumerate(documents.columns)}
+    others = [F.col(f"`{c}`").alias(place[7:]) for c, place in names.items() if c not in used]
+    packed = documents.select(*used, F.struct(F.lit(True).alias("row"), *others).alias("others"))
+    return packed, lambda df, *more: df.select(*[F.col(place).alias(c) for c, place in names.items()], *more)
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write a frame once to the shared work folder and read it back.
 

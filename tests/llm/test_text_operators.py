@@ -224,7 +224,7 @@ def test_repeated_lines(spark):
     assert rows[0].text == texts[0] and [rows[k].text for k in (4, 5, 6)] == texts[4:]
     for k in (1, 2, 3):
         own = texts[k].split("\n")
-        assert rows[k]._removed == 1 and rows[k].text == f"{own[0]}\n{own[-1]}"
+        assert rows[k].n_removed == 1 and rows[k].text == f"{own[0]}\n{own[-1]}"
     copies = line_dedup.remove_repeated_passages(
         spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), copies_whole=True)
     assert {r.doc_id: r.text for r in copies.collect()} == {k: r.text if k else texts[0] for k, r in rows.items()}
@@ -432,3 +432,34 @@ def test_pipeline_keeps_the_columns(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet"))
     kept = corpus_pipeline.STAGES[0][1](spark, docs, small)
     assert kept.schema == docs.schema and 0 < kept.count() < docs.count()
+
+
+def test_clashing_column_names_are_carried_through(spark):
+    """Columns named like those the operators make for themselves."""
+    names = ["_id", "_key", "_host", "_gone", "_gone_text", "_found", "_removed", "_source", "others", "c0", "a b"]
+    text = sentence(random.Random(1), 40)
+    rows = [(k, t, "host", *[f"{k}{n}" for n in names]) for k, t in enumerate([text, text, "one two", text + " more\nof it\nhere"])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    items = spark.createDataFrame([(1, "nothing like it at all in these texts")], "item_id long, text string")
+    for kept in (quality_rules.keep_good(docs), line_dedup.remove_repeated_passages(docs, copies_whole=True, count=None),
+                 line_dedup.remove_repeated_passages(docs, count=None), jaccard.keep_one_each(docs), decontaminate.keep_clean(docs, items)):
+        assert kept.columns == docs.columns
+        left = kept.collect()
+        assert left and all(r[n] == f"{r.doc_id}{n}" for r in left for n in names)
+
+
+def test_many_matches_in_one_text(spark):
+    """Hexadecimal lines made up for the test; positions stay right over many groups of matches."""
+    rng = random.Random(3)
+    text = "\n".join(f"é {rng.getrandbits(120):030x}"[:rng.choice([20, 32, 32])] for _ in range(5000))
+    want = [f"hex:{m.start()}:{m.end()}" for m in re.finditer("[0-9a-f]+", text) if m.end() - m.start() >= 24]
+    got = secrets.scan_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert got.n_hex == len(want) and got.base_spans == ",".join(want)
+
+
+def test_toxicity_does_not_depend_on_partitions(spark):
+    rows = [(k, sentence(random.Random(k), 12) + (" badword" if k % 3 == 0 else "")) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic")
+    one, other = (toxicity.fit(docs.repartition(n), labels.repartition(n + 1)) for n in (2, 7))
+    assert one.bias == other.bias and np.array_equal(one.weight, other.weight)
