@@ -173,16 +173,14 @@ def test_no_input_rows_give_empty_tables(spark):
 def test_results_do_not_depend_on_the_session_time_zone(spark, small):
     from estatekit.plans import feed as FD
     from estatekit.sources.tables import read_feed
-    from estatekit.streaming.daily_counts import daily_state_counts
+    from estatekit.streaming.daily_counts import running_counts
 
     def run():
         feed = read_feed(spark, small)
         clean = clean_feed(feed)
         return (
             sorted((tuple(r) for r in FD.late_rows(feed).collect()), key=repr),
-            sorted((tuple(r) for r in daily_state_counts(
-                clean.select("source_line", "captured_at", "state", "list_price")
-                .dropDuplicates(["source_line"])).collect()), key=repr),
+            sorted((tuple(r) for r in running_counts(clean).collect()), key=repr),
             {r.created_at for r in N.normalize_hoa_details(clean, AT).collect()},
         )
 

@@ -4,8 +4,10 @@ and resume from saved progress."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatekit.operators.dedup import drop_copies, keep_first
@@ -15,6 +17,7 @@ from estatekit.sources import publish
 from estatekit.sources.tables import read_dataset
 from estatekit.streaming.alerts import stream_new_listing_alerts
 from estatekit.streaming.daily_counts import stream_daily_state_counts
+from estatekit.streaming.feed_stream import staged_paths
 from estatekit.streaming.load import stream_listing_load
 
 
@@ -120,3 +123,21 @@ def test_stream_load_resumes_and_ends_equal_to_batch(spark, small, scratch):
     for name, df in expected.items():
         assert counts[name] == df.count()
         assert _same(publish.read_published(spark, os.path.join(run, "tables"), name), df)
+
+
+def test_alerts_are_raised_once_and_corrected_by_late_lines(spark, small, scratch):
+    """Made-up deliveries: what each batch raises, without looking at earlier alerts."""
+    feed = read_dataset(spark, small, "feed").limit(1)
+    source, run = os.path.join(scratch, "source"), os.path.join(scratch, "run")
+
+    def deliver(name, *lines):
+        rows = [feed.select(*[F.lit({"source_line": n, "property_title": t, "city": c}.get(k)).cast(feed.schema[k].dataType).alias(k)
+                              if k in ("source_line", "property_title", "city") else F.col(k) for k in feed.columns]) for n, t, c in lines]
+        reduce(DataFrame.unionAll, rows).coalesce(1).write.parquet(os.path.join(source, name))
+        stream_new_listing_alerts(spark, os.path.join(source, "*"), run)
+        newest = max(staged_paths(spark, os.path.join(run, "alerts")))
+        return sorted((r.property_title, r.source_line, r.city) for r in spark.read.parquet(newest).collect())
+
+    assert deliver("a", (10, "x", "A"), (12, "x", "B"), (11, "y", "C")) == [("x", 10, "A"), ("y", 11, "C")]
+    assert deliver("b", (10, "x", "A"), (13, "y", "D"), (14, "z", "E")) == [("z", 14, "E")]
+    assert deliver("c", (3, "y", "F"), (14, "z", "E")) == [("y", 3, "F")]
