@@ -155,8 +155,8 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame, coverage: floa
 
 def keep_clean(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns."""
-    found = find_contaminated(documents, benchmark).select(
-        F.col("doc_id").alias("_found"), F.col("text_key").alias("_found_text")).distinct()
+    found = staged(find_contaminated(documents, benchmark).select(
+        F.col("doc_id").alias("_found"), F.col("text_key").alias("_found_text")).distinct(), "contaminated")
     packed, restored = set_aside(documents, "doc_id", "text")
     return restored(packed.join(found, F.col("doc_id").cast("long").eqNullSafe(F.col("_found"))
                                 & (F.xxhash64("text") == F.col("_found_text")), "left_anti"))

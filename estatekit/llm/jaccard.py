@@ -361,12 +361,15 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         F.sum("hits").alias("hits"), F.min("needed").alias("needed")), "shared-segments")
     partnered = pairs.groupBy("node").agg(F.sum("hits").alias("hits"), F.min("needed").alias("needed")) \
         .filter(F.col("hits") >= F.col("needed")).select("node")
-    # The component's name is its smallest document, so it can serve as the group's first.
-    groups = connected(pairs.join(partnered, "node").select("node", "link")) \
-        .select("node", F.col("component").alias("grp"))
+    partnered = staged(partnered, "partnered-documents")
+    # Sets that only connect others have no partner. The smallest of those left serves as the group's first.
+    groups = staged(connected(pairs.join(partnered, "node").select("node", "link")).join(partnered, "node"), "candidate-groups")
+    firsts = staged(groups.groupBy("component").agg(F.min("node").alias("grp")), "first-candidates")
+    groups = groups.join(firsts, "component").select("node", "grp")
 
     first = sizes.filter(F.col("n_shingles") > 0).groupBy("key").agg(F.min("doc_id").alias("id"))
-    wanted = groups.join(first, F.col("node") == F.col("key")).select("id", "node", "grp")
+    # Written, so that Spark knows its size and moves the texts only where it is large.
+    wanted = staged(groups.join(first, F.col("node") == F.col("key")).select("id", "node", "grp"), "candidate-documents")
     sets = staged(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("grp", "node", "text")
                   .mapInArrow(_sets, "grp long, node long, n long, tokens binary"), "candidate-sets")
     centers = sets.filter(F.col("node") == F.col("grp")).select("grp", F.col("tokens").alias("center"))
@@ -385,8 +388,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 def keep_one_each(documents: DataFrame) -> DataFrame:
     """The documents without those that a document of smaller id is linked to."""
-    gone = similar_documents(documents).filter(F.col("doc_id") != F.col("component_id")) \
-        .select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_text")).distinct()
+    gone = staged(similar_documents(documents).filter(F.col("doc_id") != F.col("component_id"))
+                  .select(F.col("doc_id").alias("_gone"), F.col("text_key").alias("_gone_text")).distinct(), "near-copies")
     packed, restored = set_aside(documents, "doc_id", "text")
     return restored(packed.join(gone, (F.col("doc_id").cast("long") == F.col("_gone"))
                                 & (F.xxhash64("text") == F.col("_gone_text")), "left_anti"))

@@ -152,9 +152,10 @@ def _remove_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def keep_good(documents: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass, with their own columns and without boilerplate lines."""
-    changed = judge(documents, host).filter(~F.col("kept") | F.col("boilerplate_lines").isNotNull()) \
-        .groupBy(F.col("host").alias("_host"), F.col("text_key").alias("_text")) \
-        .agg(F.min("kept").alias("_kept"), F.first("boilerplate_lines").alias("_gone"))
+    # Written, so that Spark knows its size and moves the texts only where it is large.
+    changed = staged(judge(documents, host).filter(~F.col("kept") | F.col("boilerplate_lines").isNotNull())
+                     .groupBy(F.col("host").alias("_host"), F.col("text_key").alias("_text"))
+                     .agg(F.min("kept").alias("_kept"), F.first("boilerplate_lines").alias("_gone")), "changed-texts")
     packed, restored = set_aside(documents, host, "text")
     left = packed.join(changed, (F.coalesce(F.col(host).cast("string"), F.lit("")) == F.col("_host"))
                           & (F.xxhash64("text") == F.col("_text")), "left") \
