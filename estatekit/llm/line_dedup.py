@@ -68,21 +68,23 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "start": start - base, "end": end - base, "next": following - base, "hash": tx.signed(h)})
 
 
+def without(text: str, gone: list[tuple[int, int]]) -> str:
+    """The text without some spans of its bytes."""
+    body = text.encode()
+    edges = [0, *(x for span in gone for x in span), len(body)]
+    return b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
+
+
 def _cut(wrong: set[int]):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("_repeats").to_pylist()):
-                gone = joined([(s["start"], s["next"]) for s in spans or () if s["hash"] not in wrong])
-                if gone:
-                    body = text.encode()
-                    edges = [0, *(x for span in gone for x in span), len(body)]
-                    text = b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
-                texts.append(text)
-                removed.append(len(gone))
+            gone = [joined([(s["start"], s["next"]) for s in spans.as_py() or () if s["hash"] not in wrong])
+                    for spans in batch.column("_repeats")]
+            spans = pa.array([g or None for g in gone], pa.list_(pa.list_(pa.int64())))
             columns = {n: batch.column(n) for n in batch.schema.names if n not in ("_repeats", "text")}
             yield pa.RecordBatch.from_pydict(columns | {
-                "text": pa.array(texts, pa.string()), "_removed": pa.array(removed, pa.int64())})
+                "text": tx.rewritten(batch.column("text"), spans, without),
+                "_removed": pa.array([len(g) for g in gone], pa.int64())})
 
     return cut
 

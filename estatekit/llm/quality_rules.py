@@ -144,10 +144,9 @@ def without_lines(text: str, gone: list[int]) -> str:
 
 def _remove_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [without_lines(text, gone) if gone else text for text, gone in
-                 zip(batch.column("text").to_pylist(), batch.column("_gone").to_pylist())]
         columns = {n: batch.column(n) for n in batch.schema.names if n not in ("text", "_gone")}
-        yield pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, pa.string())})
+        yield pa.RecordBatch.from_pydict(columns | {
+            "text": tx.rewritten(batch.column("text"), batch.column("_gone"), without_lines)})
 
 
 def keep_good(documents: DataFrame, host: str = "source") -> DataFrame:

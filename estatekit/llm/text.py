@@ -8,12 +8,14 @@ characters space and \\t to \\r; no other character splits words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 21
 _BASE = 0x9E3779B97F4A7C15 | 5
@@ -107,6 +109,20 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES, most_rows: int = 1 << 30)
         first = last
 
 
+def rewritten(column: pa.Array, change: pa.Array, rewrite: Callable[[str, Any], str]) -> pa.Array:
+    """A text column in which ``rewrite`` changed the rows with a value in ``change``.
+
+    The other texts stay as they are in Arrow's memory, and few are Python strings at a time.
+    """
+    rows = np.flatnonzero(change.is_valid().to_numpy(zero_copy_only=False))
+    if not len(rows):
+        return column
+    texts = (rewrite(column[r].as_py(), change[r].as_py()) for r in rows.tolist())
+    mask = np.zeros(len(column), dtype=bool)
+    mask[rows] = True
+    return pc.replace_with_mask(column, pa.array(mask), pa.array(texts, column.type))
+
+
 def edges(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of true values, which never cross ``bounds``."""
     n = len(inside)
