@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE = (_BASE & ~7) | 5  # 5 modulo 8: powers repeat only after 2**62 steps
 _INVERSE = pow(_BASE, -1, 1 << 64)
