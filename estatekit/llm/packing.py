@@ -142,8 +142,12 @@ class Plan:
 
 
 def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW,
-         separator_id: int = SEPARATOR_ID) -> DataFrame:
-    """One row per piece: document, its part of the ids, and its place in a sequence."""
+         separator_id: int = SEPARATOR_ID, keep_words: bool = True) -> DataFrame:
+    """One row per piece: document, its part of the ids, and its place in a sequence.
+
+    Python workers remember the ids of words for their next task. Without
+    ``keep_words`` they free that memory after each task, for what runs next.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part = encoder(tokenizer), TaskContext.get().partitionId()
         end = np.array([separator_id], dtype=tokens.dtype).tobytes()
@@ -167,6 +171,8 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW,
                 "full_crcs": pa.array(rows["full_crcs"], pa.list_(pa.int64())),
                 "rest": pa.array(rows["rest"], pa.binary()),
                 **{k: pa.array(rows[k], pa.int64()) for k in ("rest_length", "rank", "full_before")}})
+        if not keep_words:
+            tokens.cache = {}
 
     pieces = staged(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, part int, id_bytes int, full_crcs array<long>, rest binary, "
