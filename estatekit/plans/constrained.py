@@ -71,21 +71,16 @@ def load_report(spark: SparkSession, root: str, version: str | None = None) -> D
                          OVERSIZED, ORPHANED, "loaded")
 
 
-def run_constrained_load(spark: SparkSession, feed: DataFrame, root: str, as_of: Day = None,
-                         loaded_at: Instant = None, run_id: str | None = None) -> DataFrame:
-    """Load the rows that keep all constraints, set the others apart, and report both.
+def write_constrained_load(spark: SparkSession, feed: DataFrame, root: str, version: str, as_of: Day = None,
+                           loaded_at: Instant = None, resume: bool = False) -> dict[str, str]:
+    """Write the tables of a load, refused rows included, without publishing them; return their folders.
 
-    With ``run_id`` a stopped attempt of the same id is resumed, and a finished
-    one is only reported again.
+    ``publish.commit_version`` publishes them. With ``resume`` the tables that a
+    stopped attempt at the same version finished are kept.
     """
     require_title(feed)
     as_of, loaded_at = resolve_clock(as_of, loaded_at)
-    version = run_id or publish.new_version()
-    if run_id and version in publish.committed_versions(spark, root):
-        if publish.published_version(spark, root) != version:
-            publish.commit_version(spark, root, version, publish.committed_tables(spark, root, version))
-        return load_report(spark, root, version)
-    written = publish.version_writer(spark, root, version, resume=run_id is not None)
+    written = publish.version_writer(spark, root, version, resume=resume)
     candidates = all_candidates(cleaned_once(feed, written), set(feed.columns))
     judged = {name: rows.withColumn(OVERSIZED, oversized_columns(name, rows)) for name, rows in candidates.items()}
 
@@ -107,6 +102,22 @@ def run_constrained_load(spark: SparkSession, feed: DataFrame, root: str, as_of:
     paths = {REFUSED: written(REFUSED, reduce(DataFrame.unionByName, refused))}
     for name, rows in kept.items():
         paths[name] = written(name, table_rows(name, rows, as_of, loaded_at))
+    return paths
+
+
+def run_constrained_load(spark: SparkSession, feed: DataFrame, root: str, as_of: Day = None,
+                         loaded_at: Instant = None, run_id: str | None = None) -> DataFrame:
+    """Load the rows that keep all constraints, set the others apart, and report both.
+
+    With ``run_id`` a stopped attempt of the same id is resumed, and a finished
+    one is only reported again.
+    """
+    version = run_id or publish.new_version()
+    if run_id and publish.is_stored(spark, root, version):
+        if publish.published_version(spark, root) != version:
+            publish.commit_version(spark, root, version, publish.committed_tables(spark, root, version))
+        return load_report(spark, root, version)
+    paths = write_constrained_load(spark, feed, root, version, as_of, loaded_at, resume=run_id is not None)
     publish.commit_version(spark, root, version, paths)
     return load_report(spark, root, version)
 

@@ -109,7 +109,7 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
     require_title(feed)
     as_of, loaded_at = resolve_clock(as_of, loaded_at)
     version = run_id or publish.new_version()
-    if run_id and version in publish.committed_versions(spark, root):
+    if run_id and publish.is_stored(spark, root, version):
         if publish.published_version(spark, root) != version:  # another load came between
             publish.commit_version(spark, root, version, publish.committed_tables(spark, root, version))
         return audit_counts(spark, root, version)

@@ -11,7 +11,8 @@ table's write finishes, one progress row names its folder. After all of a
 load's tables are written, one commit row names the version and its table
 folders. Readers take the newest committed version, so until the commit is
 written they keep seeing the complete previous load. A stopped run's
-folders, never logged, are never read, and nothing is ever deleted.
+folders, never logged, are never read. Publishing deletes nothing;
+``retention.expire_loads`` removes loads that are no longer needed.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +41,18 @@ PROGRESS_SCHEMA = T.StructType([
 ])
 
 
+class WrittenTable(NamedTuple):
+    """A table folder that this process made, and when it began to write it."""
+
+    version: str
+    path: str
+    begun: dt.datetime
+
+
+#: Folders made by ``write_once`` in this process, with their times.
+_made_here: dict[str, dt.datetime] = {}
+
+
 def _root(root: str) -> str:
     return root.rstrip("/")
 
@@ -52,10 +66,27 @@ def new_version() -> str:
 def write_once(df: DataFrame, folder: str) -> str:
     """Write a frame to a new attempt folder under ``folder``; return its path."""
     path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+    _made_here[path] = dt.datetime.now(dt.timezone.utc)
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def tables_written_here(root: str) -> list[WrittenTable]:
+    """Table folders under ``root`` that this process wrote, or began to, and didn't delete."""
+    start = f"{_root(root)}/loads/"
+    return [WrittenTable(path[len(start):].split("/")[0], path, begun)
+            for path, begun in _made_here.items() if path.startswith(start)]
+
+
+def delete_written_here(spark: SparkSession, table: WrittenTable) -> None:
+    """Delete one table folder that this process made; any other is an error."""
+    if table.path not in _made_here:
+        raise PermissionError(f"{table.path} was not written by this process")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table.path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del _made_here[table.path]
+
+
 def append_log(spark: SparkSession, log: str, schema: T.StructType, values: tuple) -> None:
     """Append one row to an append-only Parquet log (a null timestamp means now)."""
     cols = []
@@ -83,11 +114,11 @@ def progress_log(root: str, version: str) -> str:
 
 
 def finished_tables(spark: SparkSession, root: str, version: str) -> dict[str, str]:
-    """Tables of a version whose write finished, with their folders."""
+    """Tables of a version whose write finished and that are still stored, with their folders."""
     log = read_log(spark, progress_log(root, version), PROGRESS_SCHEMA)
     if log is None:
         return {}
-    return {r.table: r.path for r in log.orderBy("written_at").collect()}
+    return {r.table: r.path for r in log.orderBy("written_at").collect() if path_exists(spark, r.path)}
 
 
 def write_table(spark: SparkSession, root: str, version: str, name: str,
@@ -146,9 +177,19 @@ def published_version(spark: SparkSession, root: str) -> str | None:
     return commit.version if commit else None
 
 
-def committed_versions(spark: SparkSession, root: str) -> set[str]:
+def commits(spark: SparkSession, root: str) -> list[Row]:
+    """The last commit of every version that was ever published (one short row per load)."""
     log = read_log(spark, f"{_root(root)}/commits", COMMIT_SCHEMA)
-    return set() if log is None else {r.version for r in log.select("version").collect()}
+    if log is None:
+        return []
+    return log.groupBy("version").agg(F.max("committed_at").alias("committed_at"),
+                                      F.max_by("tables", "committed_at").alias("tables")).collect()
+
+
+def is_stored(spark: SparkSession, root: str, version: str) -> bool:
+    """True if a version was published and all its tables are still there."""
+    commit = _commit(spark, root, version)
+    return commit is not None and all(path_exists(spark, path) for path in commit.tables.values())
 
 
 def committed_tables(spark: SparkSession, root: str,
