@@ -265,11 +265,12 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256 and the bytes ``kept``."""
+    # Sides that are aggregates on the join key are written first: Spark then splits a hot key's rows over tasks.
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"), "text")
     anchors = staged(docs.select("key", "text").mapInArrow(
         _anchors(length), "key long, low int, high int, anchor int, gram long, around long"), "anchors")
-    again = anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
+    again = staged(anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram"), "repeated-grams")
     repeated = staged(anchors.join(again, "gram"), "repeated-anchors")
 
     around = staged(repeated.groupBy("gram", "around").agg(
@@ -277,23 +278,23 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = repeated.join(around.filter("n > 1").select("gram", "around"), ["gram", "around"]) \
         .select("key", "low", (F.col("high") + length).alias("high"))
     mixed = around.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("gram")
-    places = around.join(mixed, "gram").select("one.*").groupBy("key") \
-        .agg(F.collect_list(F.struct("low", "high", "anchor")).alias("places"))
+    places = staged(around.join(mixed, "gram").select("one.*").groupBy("key")
+                    .agg(F.collect_list(F.struct("low", "high", "anchor")).alias("places")), "places")
     parts = staged(docs.select("key", "text").join(places, "key").mapInArrow(
         _shared_parts(length), "key long, common long, first int, starts int, left binary, right binary"), "shared-parts")
 
-    common = parts.groupBy("common").agg(F.count(F.lit(1)).alias("n")).filter("n > 1") \
-        .select("common", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("tasks"))
+    common = staged(parts.groupBy("common").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+                    .select("common", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("tasks")), "common-parts")
     parts = staged(parts.join(common, "common"), "repeated-parts")
     tasks = max(partitions, parts.count() // TASK_ROWS + 1)
     deal = F.pmod(F.xxhash64("common", F.pmod(F.xxhash64("key", "first"), F.col("tasks"))), F.lit(tasks))
     found = staged(parts.withColumn("task", deal).repartition(tasks, "task").groupBy("task").applyInArrow(_repeats, FOUND), "repeated-starts")
     dealt = found.filter("seen IS NOT NULL")
-    elsewhere = dealt.groupBy("seen").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("seen")
+    elsewhere = staged(dealt.groupBy("seen").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("seen"), "seen-elsewhere")
     starts = found.filter("seen IS NULL").select("key", "first", "last") \
         .unionAll(dealt.filter("key IS NOT NULL").join(elsewhere, "seen").select("key", "first", "last"))
-    spans = whole.unionAll(starts.select("key", "first", F.col("last") + length)) \
-        .groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    spans = staged(whole.unionAll(starts.select("key", "first", F.col("last") + length))
+                   .groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("spans")), "spans")
     return docs.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
