@@ -32,12 +32,8 @@ def spread(df: DataFrame) -> DataFrame:
     cleaning that follows is CPU-bound; a round-robin spread lets every core
     work. With many input splits (the normal case at scale) this is a no-op.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if splits < target else df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
