@@ -13,7 +13,7 @@ from estatekit.plans.cleaning import CLEAN_FEED_SQL, clean_feed
 from estatekit.plans.normalize import RUN_LOADED_AT, Instant, sql_int_above, timestamp_literal
 from estatekit.schemas import (EXTENDED_TYPES, PROPERTY_ATTRIBUTES,
                                PROPERTY_EXTENDED_COLUMNS, RECORD_FILES)
-from estatekit.session import new_work_dir
+from estatekit.session import new_work_dir, written_once
 from estatekit.sources import publish
 from estatekit.sources.tables import ListingTables, read_feed, read_tables
 
@@ -62,8 +62,9 @@ def cascade_delete(t: ListingTables, predicate: Column) -> ListingTables:
     every child row whose key equals a deleted key byte for byte; null keys
     and orphans stay.
     """
-    deleted = t.properties.filter(predicate & F.col("property_id").isNotNull()) \
-        .select("property_id").distinct()
+    # Written, so that the keys are found once and Spark can split one that many child rows share.
+    deleted = written_once(t.properties.filter(predicate & F.col("property_id").isNotNull())
+                           .select("property_id").distinct(), "deleted-keys")
 
     def keep(df: DataFrame) -> DataFrame:
         return df.join(deleted, "property_id", "left_anti").select(*df.columns)
