@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estatekit.schemas import LOAD_TABLES, table_schema
-from estatekit.session import path_exists
+from estatekit.session import path_exists, write_parquet
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
@@ -67,7 +67,7 @@ def write_once(df: DataFrame, folder: str) -> str:
     """Write a frame to a new attempt folder under ``folder``; return its path."""
     path = f"{folder.rstrip('/')}/attempt-{uuid.uuid4().hex}"
     _made_here[path] = dt.datetime.now(dt.timezone.utc)
-    df.write.mode("errorifexists").parquet(path)
+    write_parquet(df, path)
     return path
 
 

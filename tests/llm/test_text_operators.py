@@ -16,12 +16,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from estatekit.llm import (decontaminate, jaccard, katz, line_dedup, packing, quality_rules,
                            records, secrets, suffix_dedup, toxicity)
 from estatekit.llm.text import LOWER, slices, words
 from estatekit.llm.tokenizer import Encoder, default_tokenizer
-from estatekit.llm.work import shared_folder
+from estatekit.llm.work import shared_folder, staged
 
 SCHEMA = "doc_id long, text string, source string, row int, part int, hash string, n int, label string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -102,6 +103,18 @@ def test_similar_sets_always_share_a_segment(size):
         assert agreeing >= max(1, needed.max())
 
 
+def test_written_steps_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffle_files()
+    assert staged(spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count(), "counts").count() == 100
+    left = shuffle_files() - before
+    # Counting the written rows makes one small shuffle of its own.
+    assert len({name.split("shuffle_")[1].split("_")[0] for name in left}) <= 1
+
+
 def test_language_model(documents):
     learn = documents["doc_id"] % 4 != 0
     got = {r.doc_id: r for r in katz.score_texts(documents, learn).collect()}
