@@ -103,6 +103,13 @@ def test_similar_sets_always_share_a_segment(size):
         assert agreeing >= max(1, needed.max())
 
 
+def test_segments_link_only_where_forty_bits_agree():
+    same, other = 0x1234567890ABCDEF, 0x1234567891ABCDEF
+    for second, found in ((same, 2), (other, 0)):
+        packed = jaccard._pack(np.array([same, second], np.uint64), np.array([7, 9], np.uint64), np.ones(2, np.int64), 1)
+        assert sum(len(b) for b in jaccard._collide(iter([packed]))) == found
+
+
 def test_written_steps_leave_no_shuffle_files(spark):
     def shuffle_files() -> set[str]:
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
