@@ -87,8 +87,10 @@ def write_constrained_load(spark: SparkSession, feed: DataFrame, root: str, vers
     # Written, as three steps need it: Spark can then also split a title that many child rows share.
     properties = spark.read.schema(judged[PROPERTIES].schema).parquet(written("judged_properties", judged[PROPERTIES]))
     judged[PROPERTIES] = properties
-    # Every child's title has a candidate property, so only refused ones leave orphans.
+    # Every child's title has a candidate property, so only refused ones leave orphans. They are
+    # written apart: Spark then knows how few they are, and leaves the child rows in place.
     missing = properties.filter(F.size(OVERSIZED) > 0).select(F.col("property_id").alias("missing"))
+    missing = spark.read.schema(missing.schema).parquet(written("refused_properties", missing))
     kept, refused = {}, []
     for name, rows in judged.items():
         sound = F.size(OVERSIZED) == 0

@@ -155,9 +155,11 @@ def table_rows(table: str, candidates: DataFrame, as_of: Day = None,
     if table == VALUATIONS:
         order, buckets = ["label_order", *order], [F.col("label_order"), *buckets]
     schema = table_schema(table)
-    typed = [given.get(f.name, F.col(f.name) if f.name in candidates.columns else F.lit(None))
-             .cast(f.dataType).alias(f.name) for f in schema if f.name != "id"]
-    return with_dense_ids(candidates.select(*order, *typed), order, buckets, start=start).select(*schema.names)
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name in candidates.columns]
+    numbered = with_dense_ids(candidates.select(*order, *typed), order, buckets, start=start)
+    # Columns with one value for all rows come last, so that numbering doesn't move them.
+    return numbered.select(*[F.col(f.name) if f.name in numbered.columns else
+                             given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def normalize_properties(clean: DataFrame,

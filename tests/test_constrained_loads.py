@@ -78,6 +78,13 @@ def test_refused_rows_are_set_apart_with_their_full_values(spark, scratch):
     assert publish.read_published(spark, scratch, HOA_DETAILS).count() == 1
 
 
+def test_refused_titles_are_stored_apart_for_the_child_tables(spark, scratch):
+    paths = constrained.write_constrained_load(spark, feed_of(spark, LINES), scratch, "v", RUN_AS_OF, RUN_LOADED_AT)
+    folder = paths[PROPERTIES].split(f"/{PROPERTIES}/")[0]
+    stored = spark.read.parquet(f"{folder}/refused_properties/*")
+    assert sorted(r.missing for r in stored.collect()) == ["big", "x" * 256, "zip"]
+
+
 def test_a_stopped_constrained_load_goes_on(spark, scratch, monkeypatch):
     run = lambda: constrained.run_constrained_load(spark, feed_of(spark, LINES), scratch, RUN_AS_OF, RUN_LOADED_AT, run_id="one")
     write, written = publish.write_table, []
