@@ -6,10 +6,12 @@ its nodes, (2) gives each node the smallest label over its links, and
 (3) jumps every label to its own label's label, which halves chain lengths.
 Every step is a grouped minimum (combined map-side, so a hot link stays
 cheap) or an equi-join on a key with one row per value on one side, which
-adaptive execution splits when a component is huge. Each round is written
-to the session's checkpoint folder, so lineage stays short and a lost
-executor only repeats the current round. Rounds continue until no label
-changes: there is no cap that could cut a long chain short.
+adaptive execution splits when a component is huge. Links that only one node
+has connect nothing and take no part in the rounds, nor do nodes without any
+other link. Each round is written to the session's work folder, so lineage
+stays short and a lost executor only repeats the current round. Rounds
+continue until no label changes: there is no cap that could cut a long chain
+short.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatekit.session import checkpoint_root
+from estatekit.session import written_once
 
 
 def connected_components(edges: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
@@ -26,11 +28,12 @@ def connected_components(edges: DataFrame, node: str = "node", link: str = "link
     ``edges`` holds (node, link) pairs; nodes with no link are not listed.
     Node values must be non-null and comparable.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    pairs = edges.select(F.col(node).alias("n"), F.col(link).alias("k")) \
-        .filter(F.col("n").isNotNull() & F.col("k").isNotNull()).distinct().checkpoint()
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    given = edges.select(F.col(node).alias("n"), F.col(link).alias("k")) \
+        .filter(F.col("n").isNotNull() & F.col("k").isNotNull())
+    shared = written_once(given.groupBy("k").agg(F.min("n").alias("first"), F.max("n").alias("last"))
+                          .filter(F.col("first") != F.col("last")).select("k"), "shared-links")
+    pairs = written_once(given.join(shared, "k").distinct().select("n", "k"), "linked-nodes")
+    labels = written_once(pairs.select("n").distinct().withColumn("label", F.col("n")), "labels")
 
     while True:
         per_link = pairs.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
@@ -38,15 +41,15 @@ def connected_components(edges: DataFrame, node: str = "node", link: str = "link
         spread = labels.join(per_node, "n", "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
         target = spread.select(F.col("n").alias("t"), F.col("label").alias("tl"))
-        jumped = spread.join(target, spread["label"] == target["t"], "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("tl"), F.col("label"))).alias("label")
-        ).checkpoint()
+        jumped = written_once(spread.join(target, spread["label"] == target["t"], "left").select(
+            "n", F.least(F.col("label"), F.coalesce(F.col("tl"), F.col("label"))).alias("label")), "labels")
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "n") \
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
             break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    alone = F.coalesce(F.col("label"), F.col("n")).alias("component")
+    return given.select("n").distinct().join(labels, "n", "left").select(F.col("n").alias(node), alone)
 
 
 def with_component_sizes(components: DataFrame, component: str = "component",
