@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from estatekit.operators import components
 from estatekit.operators.components import connected_components
 from estatekit.plans import approx, entities, model, verification
 from estatekit.plans.cleaning import clean_feed
@@ -74,6 +75,20 @@ def test_components_follow_long_chains(spark):
     assert result["z1"] == result["z2"] == "z1"
 
 
+def test_links_of_a_single_node_take_no_part_in_the_rounds(spark, monkeypatch):
+    rows, write = {}, components.written_once
+
+    def counted(df, purpose):
+        written = write(df, purpose)
+        rows.setdefault(purpose, written.count())
+        return written
+
+    monkeypatch.setattr(components, "written_once", counted)
+    edges = spark.createDataFrame([("a", "1"), ("b", "1"), ("b", "2"), ("c", "3"), ("c", "3")], "node string, link string")
+    assert {r.node: r.component for r in connected_components(edges).collect()} == {"a": "a", "b": "a", "c": "c"}
+    assert rows == {"shared-links": 1, "linked-nodes": 2, "labels": 2}
+
+
 def test_approx_distinct_within_five_percent(spark, medium):
     feed = read_feed(spark, medium)
     clean = clean_feed(feed)
