@@ -90,21 +90,27 @@ def refuse_oversized(clean: DataFrame) -> None:
         raise LoadRejected("load refused, numbers too large for their column: " + ", ".join(oversized))
 
 
+def load_columns(feed: DataFrame) -> DataFrame:
+    """The feed's cleaned rows with the columns a load needs."""
+    return clean_feed(feed).select("source_line", *TEXTS, *INTEGER_FLOORS, *AMOUNTS)
+
+
 def cleaned_once(feed: DataFrame, written: Callable[[str, DataFrame], str]) -> DataFrame:
     """The cleaned columns a load needs, written once with the version's tables."""
-    rows = clean_feed(feed).select("source_line", *TEXTS, *INTEGER_FLOORS, *AMOUNTS)
+    rows = load_columns(feed)
     return feed.sparkSession.read.schema(rows.schema).parquet(written(CLEANED, rows))
 
 
 def run_load(spark: SparkSession, feed: DataFrame, root: str,
              as_of: Day = None, loaded_at: Instant = None,
-             run_id: str | None = None, strict: bool = False) -> DataFrame:
+             run_id: str | None = None, strict: bool = False, cleaned: bool = False) -> DataFrame:
     """Load the feed into the four tables under ``root`` and report the counts.
 
     With ``run_id`` the run resumes a stopped attempt of the same id (tables
     it logged as finished are kept); without it every run writes a fresh
     version. With ``strict`` the written tables must also pass the load gate
     (keys, references, column sizes); otherwise the previous load stays published.
+    With ``cleaned`` the feed is a stored result of ``load_columns``.
     """
     require_title(feed)
     as_of, loaded_at = resolve_clock(as_of, loaded_at)
@@ -114,7 +120,7 @@ def run_load(spark: SparkSession, feed: DataFrame, root: str,
             publish.commit_version(spark, root, version, publish.committed_tables(spark, root, version))
         return audit_counts(spark, root, version)
     written = publish.version_writer(spark, root, version, resume=run_id is not None)
-    clean = cleaned_once(feed, written)
+    clean = feed if cleaned else cleaned_once(feed, written)
     refuse_oversized(clean)
     paths = {name: written(name, df)
              for name, df in normalize_all(feed, as_of, loaded_at, clean=clean).items()}

@@ -1,10 +1,9 @@
 """Continuous load of the listing feed into the four published tables.
 
-Each micro-batch is first staged as Parquet and logged under its batch id
-(a batch replayed after a failure is staged again and counted once), then
-the four tables are
-rebuilt from every staged row and published as one version named after the
-batch. Because ids and first lines depend on the whole feed order, a late
+Each micro-batch is first cleaned, staged as Parquet and logged under its batch
+id (a batch replayed after a failure is staged again and counted once), then the
+four tables are rebuilt from every staged row and published as one version named
+after the batch. No row is cleaned again for later batches. Because ids and first lines depend on the whole feed order, a late
 line can renumber later rows; rebuilding from the staged rows keeps the
 result equal to a batch load of the same input, in any batching. The
 checkpoint keeps stream progress, so a restart neither loses nor repeats
@@ -23,11 +22,10 @@ from estatekit.streaming.feed_stream import feed_stream, run_to_end, stage_batch
 
 
 def staged_rows(spark: SparkSession, staged: str) -> DataFrame:
-    """All feed rows staged so far, each micro-batch once."""
+    """All cleaned rows staged so far, each micro-batch once."""
+    none = load.load_columns(spark.createDataFrame([], FEED_SCHEMA))
     paths = staged_paths(spark, staged)
-    if not paths:
-        return spark.createDataFrame([], FEED_SCHEMA)
-    return spark.read.schema(FEED_SCHEMA).parquet(*paths)
+    return spark.read.schema(none.schema).parquet(*paths) if paths else none
 
 
 def stream_listing_load(spark: SparkSession, source_dir: str, root: str,
@@ -39,9 +37,9 @@ def stream_listing_load(spark: SparkSession, source_dir: str, root: str,
     tables = f"{root.rstrip('/')}/tables"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        stage_batch(spark, batch, staged, batch_id)
+        stage_batch(spark, load.load_columns(batch), staged, batch_id)
         load.run_load(spark, staged_rows(spark, staged), tables, as_of, loaded_at,
-                      run_id=f"stream-batch-{batch_id:012d}")
+                      run_id=f"stream-batch-{batch_id:012d}", cleaned=True)
 
     writer = (feed_stream(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(each_batch)

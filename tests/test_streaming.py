@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatekit.operators.dedup import drop_copies, keep_first
+from estatekit.plans import load
 from estatekit.plans.cleaning import clean_feed
 from estatekit.plans.normalize import RUN_AS_OF, RUN_LOADED_AT, normalize_all
 from estatekit.sources import publish
@@ -50,6 +51,14 @@ def test_stream_load_equals_batch_load(spark, staged):
         assert _same(stored, df)
 
 
+def test_a_stream_load_cleans_each_row_once(spark, staged, monkeypatch):
+    _, source, run = staged
+    cleaned, columns = [], load.load_columns
+    monkeypatch.setattr(load, "load_columns", lambda feed: cleaned.append(feed.count()) or columns(feed))
+    stream_listing_load(spark, source, run, RUN_AS_OF, RUN_LOADED_AT, max_files_per_trigger=2)
+    assert sum(cleaned) == spark.read.parquet(source).count()
+
+
 def test_alerts_once_per_title_with_first_line(spark, staged):
     feed, source, run = staged
     got = stream_new_listing_alerts(spark, source, run, max_files_per_trigger=2)
