@@ -8,7 +8,9 @@ Every step is a grouped minimum (combined map-side, so a hot link stays
 cheap) or an equi-join on a key with one row per value on one side, which
 adaptive execution splits when a component is huge. Links that only one node
 has connect nothing and take no part in the rounds, nor do nodes without any
-other link. Each round is written to the session's work folder, so lineage
+other link: such a node is a component of its own. Shared links are looked up by
+their hash, which is shorter; a link taken for a shared one by accident changes
+nothing. Each round is written to the session's work folder, so lineage
 stays short and a lost executor only repeats the current round. Rounds
 continue until no label changes: there is no cap that could cut a long chain
 short.
@@ -23,16 +25,17 @@ from estatekit.session import written_once
 
 
 def connected_components(edges: DataFrame, node: str = "node", link: str = "link") -> DataFrame:
-    """(node, component) where component is the smallest node of the component.
+    """(node, component, size): the smallest node of the component, and its number of nodes.
 
-    ``edges`` holds (node, link) pairs; nodes with no link are not listed.
-    Node values must be non-null and comparable.
+    ``edges`` holds (node, link) pairs, which may repeat; nodes with no link are
+    not listed. Node values must be non-null and comparable.
     """
     given = edges.select(F.col(node).alias("n"), F.col(link).alias("k")) \
         .filter(F.col("n").isNotNull() & F.col("k").isNotNull())
-    shared = written_once(given.groupBy("k").agg(F.min("n").alias("first"), F.max("n").alias("last"))
-                          .filter(F.col("first") != F.col("last")).select("k"), "shared-links")
-    pairs = written_once(given.join(shared, "k").distinct().select("n", "k"), "linked-nodes")
+    hashed = given.withColumn("h", F.xxhash64("k"))
+    shared = written_once(hashed.groupBy("h").agg(F.min("n").alias("first"), F.max("n").alias("last"))
+                          .filter(F.col("first") != F.col("last")).select("h"), "shared-links")
+    pairs = written_once(hashed.join(shared, "h").select("n", "k").distinct(), "linked-nodes")
     labels = written_once(pairs.select("n").distinct().withColumn("label", F.col("n")), "labels")
 
     while True:
@@ -48,13 +51,6 @@ def connected_components(edges: DataFrame, node: str = "node", link: str = "link
         labels = jumped
         if changed == 0:
             break
-    alone = F.coalesce(F.col("label"), F.col("n")).alias("component")
-    return given.select("n").distinct().join(labels, "n", "left").select(F.col("n").alias(node), alone)
-
-
-def with_component_sizes(components: DataFrame, component: str = "component",
-                         size: str = "size") -> DataFrame:
-    """Add the number of nodes of each component (one row per component is
-    joined back, never a window over a whole component)."""
-    sizes = components.groupBy(component).agg(F.count(F.lit(1)).alias(size))
-    return components.join(sizes, component)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return given.select("n").distinct().join(labels.join(sizes, "label"), "n", "left").select(
+        F.col("n").alias(node), F.coalesce("label", "n").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatekit.functions.text import fold_spaces_lower
-from estatekit.operators.components import connected_components, with_component_sizes
+from estatekit.operators.components import connected_components
 from estatekit.operators.dedup import keep_first
 from estatekit.plans.cleaning import clean_feed
 from estatekit.sources.tables import read_feed
 
 
 def title_links(feed: DataFrame) -> DataFrame:
-    """(title, link) pairs: each title's folded form and its folded address keys."""
+    """(title, link) pairs, repeats included: each title's folded form and its folded address keys."""
     clean = clean_feed(feed).select("property_title", "street_address", "zip")
     by_title = clean.select(
         F.col("property_title").alias("node"),
@@ -31,15 +31,14 @@ def title_links(feed: DataFrame) -> DataFrame:
         F.col("property_title").alias("node"),
         F.concat(F.lit("a:"), fold_spaces_lower("street_address"), F.lit("\u0000"),
                  fold_spaces_lower("zip")).alias("link"))
-    return by_title.unionByName(by_address).distinct()
+    return by_title.unionByName(by_address)
 
 
 def listing_entity_groups(feed: DataFrame) -> DataFrame:
     """One row per distinct title with its group key and group size."""
     groups = connected_components(title_links(feed), node="node", link="link")
-    sized = with_component_sizes(groups, "component", "group_size")
-    return sized.select(F.col("node").alias("property_title"),
-                        F.col("component").alias("group_key"), "group_size")
+    return groups.select(F.col("node").alias("property_title"), F.col("component").alias("group_key"),
+                         F.col("size").alias("group_size"))
 
 
 def listing_entity_groups_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,6 +89,12 @@ def test_links_of_a_single_node_take_no_part_in_the_rounds(spark, monkeypatch):
     assert rows == {"shared-links": 1, "linked-nodes": 2, "labels": 2}
 
 
+def test_components_count_their_nodes_once(spark):
+    edges = spark.createDataFrame([("a", "1"), ("b", "1"), ("b", "1"), ("b", "2"), ("c", "3"), ("c", "3")], "node string, link string")
+    assert {(r.node, r.component, r["size"]) for r in connected_components(edges).collect()} == \
+        {("a", "a", 2), ("b", "a", 2), ("c", "c", 1)}
+
+
 def test_approx_distinct_within_five_percent(spark, medium):
     feed = read_feed(spark, medium)
     clean = clean_feed(feed)
