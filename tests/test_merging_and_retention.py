@@ -13,6 +13,7 @@ from decimal import Decimal
 import pytest
 
 from estatekit.functions.folding import fold_key_text
+from estatekit.plans import comparison
 from estatekit.plans.comparison import compare_loads
 from estatekit.plans.merging import merge_published
 from estatekit.schemas import (HOA_DETAILS, LOAD_TABLES, PROPERTIES, PROPERTY_ATTRIBUTES, RECORD_FILES, REHAB_ESTIMATES,
@@ -72,6 +73,22 @@ def test_comparison_counts_repeats_but_not_order(spark):
     assert {r[0]: tuple(r)[1:] for r in compare_loads(new, old).collect()} == want | swapped
 
 
+def test_only_properties_of_both_loads_have_their_rows_compared(spark, monkeypatch):
+    rows, write = {}, comparison.written_once
+
+    def counted(df, purpose):
+        written = write(df, purpose)
+        rows[purpose] = written.count()
+        return written
+
+    monkeypatch.setattr(comparison, "written_once", counted)
+    old = load_of(spark, {"a": "A", "b": "A"}, [("a", 1), ("b", 1)], [])
+    new = load_of(spark, {"b": "A", "c": "A", "d": "A"}, [("b", 2), ("c", 1), ("d", 1)], [])
+    assert {tuple(r) for r in compare_loads(old, new).collect()} == \
+        {("a", "removed", ""), ("b", "changed", "hoa_details"), ("c", "added", ""), ("d", "added", "")}
+    assert rows == {"compared-properties": 4, "shared-properties": 1, "differing-tables": 1}
+
+
 def stored_files(root: str) -> set[str]:
     """Versions with a table folder (their short progress logs stay)."""
     return {os.path.relpath(folder, f"{root}/loads").split(os.sep)[0]
