@@ -103,6 +103,18 @@ def test_similar_sets_always_share_a_segment(size):
         assert agreeing >= max(1, needed.max())
 
 
+def test_frequent_phrases_bring_only_similar_sets_together():
+    rng = np.random.default_rng(3)
+    phrase, *own = (np.unique(rng.integers(0, 1 << 52, n, dtype=np.uint64)) for n in (40, *[160] * 50))
+    sets = [np.union1d(phrase, x) for x in own] + [np.union1d(phrase, own[0][20:])]
+    bounds = np.cumsum([0, *map(len, sets)])
+    hashes, rows, needed = jaccard.signatures(np.concatenate(sets), bounds, phrase)
+    shared = np.unique(hashes, return_counts=True)
+    assert shared[1].max() == 2
+    both = hashes[np.isin(hashes, shared[0][shared[1] == 2])]
+    assert set(rows[np.isin(hashes, both)]) == {0, 50} and len(both) >= 2 * needed.max()
+
+
 def test_segments_link_only_where_forty_bits_agree():
     same, other = 0x1234567890ABCDEF, 0x1234567891ABCDEF
     for second, found in ((same, 2), (other, 0)):
