@@ -122,6 +122,16 @@ def test_segments_link_only_where_forty_bits_agree():
         assert sum(len(b) for b in jaccard._collide(iter([packed]))) == found
 
 
+def test_long_texts_reach_workers_in_small_batches(spark):
+    def size(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    texts = staged(spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text")), "long-texts")
+    sizes = [r.size for r in texts.coalesce(1).mapInArrow(size, "size long").collect()]
+    assert sum(sizes) >= 30_000_000 and max(sizes) < 8_000_000
+
+
 def test_written_steps_leave_no_shuffle_files(spark):
     def shuffle_files() -> set[str]:
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
