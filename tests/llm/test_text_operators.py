@@ -22,7 +22,7 @@ from estatekit.llm import (decontaminate, jaccard, katz, line_dedup, packing, qu
                            records, secrets, suffix_dedup, toxicity)
 from estatekit.llm.text import LOWER, slices, words
 from estatekit.llm.tokenizer import Encoder, default_tokenizer
-from estatekit.llm.work import shared_folder, staged
+from estatekit.llm.work import shared_folder, staged, told_apart
 
 SCHEMA = "doc_id long, text string, source string, row int, part int, hash string, n int, label string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -132,6 +132,14 @@ def test_long_texts_reach_workers_in_small_batches(spark):
     assert sum(sizes) >= 30_000_000 and max(sizes) < 8_000_000
 
 
+def test_few_rows_are_left_for_a_join(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"))
+    maybe, never = (part.select("id").collect() for part in told_apart(rows, F.col("id"), rows.filter("id IS NULL OR id % 100 = 0")))
+    asked = {None, *range(100, 20_000, 100)}
+    assert asked <= {r.id for r in maybe} and len(maybe) < 300
+    assert len(maybe) + len(never) == 20_000
+
+
 def test_written_steps_leave_no_shuffle_files(spark):
     def shuffle_files() -> set[str]:
         files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
